@@ -1,0 +1,54 @@
+"""Jobs that build and store the journey and Sankey tables.
+
+Each job reads the daily shards with the declared schema, restricts them to
+the shard range (pruned at the scan), builds its table and replaces the stored
+table atomically. A failed or stopped run leaves the previous table readable;
+a rerun over the same shards stores the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickpath.operators.journey import journey_rows, order_journey, sankey_rows
+from clickpath.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules
+from clickpath.sources.events import read_event_shards, restrict_shard_dates
+from clickpath.sources.tables import read_table, replace_table
+
+
+def shard_events(spark: SparkSession, events_path: str, start: str, end: str) -> DataFrame:
+    """The daily export restricted to the inclusive shard range [start, end]."""
+    return restrict_shard_dates(read_event_shards(spark, events_path), start, end)
+
+
+def build_journey_table(
+    spark: SparkSession,
+    events_path: str,
+    target: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    rules: Rules = DEFAULT_RULES,
+    name: str | None = None,
+) -> DataFrame:
+    """Build the journey table from the daily shards and store it at `target`.
+
+    Rows are stored ordered by session id and time. Returns the stored table.
+    """
+    journey = order_journey(journey_rows(shard_events(spark, events_path, start, end), rules))
+    replace_table(journey, target, {"start": start, "end": end}, name=name)
+    return read_table(spark, target)
+
+
+def build_sankey_table(
+    spark: SparkSession,
+    events_path: str,
+    target: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    rules: Rules = DEFAULT_RULES,
+    name: str | None = None,
+) -> DataFrame:
+    """Build the Sankey edge table from the daily shards and store it at `target`."""
+    sankey = sankey_rows(shard_events(spark, events_path, start, end), rules)
+    replace_table(sankey, target, {"start": start, "end": end}, name=name)
+    return read_table(spark, target)

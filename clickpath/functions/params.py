@@ -14,23 +14,24 @@ PAGE_TITLE_KEY = "page_title"
 PAGE_LOCATION_KEY = "page_location"
 
 
-def param_matches(key: str, params: str | Column = "event_params") -> Column:
-    """Elements of the parameter array whose key equals `key` exactly."""
-    params = F.col(params) if isinstance(params, str) else params
-    return F.filter(params, lambda p: p["key"] == F.lit(key))
-
-
-def event_param(key: str, kind: str = "int_value", params: str | Column = "event_params") -> Column:
+def event_param(key: str, kind: str = "int_value", params: str = "event_params") -> Column:
     """Scalar lookup of one parameter value; NULL when the key is absent.
 
     A key that occurs twice on one event is ambiguous, so the job fails with an
     error naming the key instead of picking one of the values silently.
+
+    The lookup goes through the parallel arrays `event_params.key` and
+    `event_params.value.<kind>`, so Parquet reads only those two leaf columns
+    (nested schema pruning); a lambda over the whole struct would read every
+    parameter string, URLs included.
     """
-    matches = param_matches(key, params)
+    keys = F.col(f"{params}.key")
+    values = F.col(f"{params}.value.{kind}")
+    position = F.array_position(keys, F.lit(key)).cast("int")
     return F.when(
-        F.size(matches) > 1,
+        F.size(F.filter(keys, lambda k: k == F.lit(key))) > 1,
         F.raise_error(F.lit(f"event has more than one '{key}' parameter")),
-    ).otherwise(F.get(matches, 0)["value"][kind])
+    ).when(position > 0, F.element_at(values, position))
 
 
 def session_id() -> Column:

@@ -69,8 +69,7 @@ def discovery_key_ranks(funnel: DataFrame, numbered: DataFrame) -> DataFrame:
         marked,
         by=["session_id"],
         order=[F.col("ts").asc()],
-        max_of="anchor_max",
-        running_max="carry",
+        running_max={"carry": "anchor_max"},
     )
     unanchored = carried.where(F.col("anchor_max").isNull()).select(
         *KEY, F.coalesce(F.col("carry"), F.lit(0)).cast("long").alias("lvl_1_rank")
@@ -156,8 +155,7 @@ def last_touch_rows(funnel: DataFrame, discovery: DataFrame) -> DataFrame:
         line,
         by=sess,
         order=[F.col("ts").asc(), F.col("side").asc()],
-        max_of="touch",
-        running_max="last_touch",
+        running_max={"last_touch": "touch"},
     )
     credited = scanned.where(F.col("side") == 1).select(
         *sess, "ts", (F.col("last_touch") % 8).cast("int").alias("rule")

@@ -8,7 +8,7 @@ whole job. The scan here is exact and splits hot keys instead:
 1. range-partition by (key, order): a hot key is cut into contiguous slices,
    each slice in its own partition, slices in key order;
 2. run the window inside each (partition, key) slice;
-3. summarise each slice (row count, maximum) - one row per slice;
+3. summarise each slice (row count, maxima) - one row per slice;
 4. prefix-sum / prefix-max the slice summaries per key (a key has at most as
    many slices as there are partitions);
 5. add each slice's offset back to its rows.
@@ -33,55 +33,62 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _same_key(left: DataFrame, right: DataFrame, by: list[str]) -> Column:
-    conds = [left[_PID] == right["_s" + _PID]]
-    conds += [left[c].eqNullSafe(right["_s_" + c]) for c in by]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def ordered_scan(
     df: DataFrame,
     by: list[str],
     order: list[Column],
     row_number: str | None = None,
-    max_of: str | None = None,
-    running_max: str | None = None,
+    running_max: dict[str, str] | None = None,
+    previous_max: dict[str, str] | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add a per-group row number and/or running maximum, ordered by `order`.
+    """Add per-group running values, ordered by `order`, splitting hot groups.
 
-    `row_number` names a LongType column numbering each group's rows 1, 2, ...
-    without gaps. `running_max` names the maximum of `max_of` over the group's
-    rows up to and including the current one (NULLs skipped). NULL keys form one
-    group. Rows that tie on every `order` column are numbered in any order.
+    row_number:   name of a LongType column numbering each group's rows 1, 2, ...
+    running_max:  {output: input} maximum of input over the group's rows up to
+                  and including the current one (NULLs skipped)
+    previous_max: {output: input} the same over rows strictly before the current
+                  one in `order` (NULL for a group's first row)
+
+    NULL keys form one group. Rows that tie on every `order` column are numbered
+    in any order, and for previous_max they count as before one another in that
+    order, so `order` should be a total order where that matters.
     """
+    running_max = running_max or {}
+    previous_max = previous_max or {}
     n = _partitions(df, num_partitions)
     sliced = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order)
     sliced = sliced.withColumn(_PID, F.spark_partition_id())
     within = Window.partitionBy(_PID, *by).orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
 
     local = sliced
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_slice_rows")]
     if row_number:
         local = local.withColumn("_local_rn", F.row_number().over(within))
-        aggs.append(F.count(F.lit(1)).alias("_slice_rows"))
-    if running_max:
-        local = local.withColumn("_local_max", F.max(max_of).over(upto))
-        aggs.append(F.max(max_of).alias("_slice_max"))
+    maxima = sorted(set(running_max.values()) | set(previous_max.values()))
+    for i, col in enumerate(maxima):
+        aggs.append(F.max(col).alias(f"_slice_max{i}"))
+    for out, col in running_max.items():
+        local = local.withColumn(f"_local_{out}", F.max(col).over(upto))
+    for out, col in previous_max.items():
+        local = local.withColumn(f"_local_{out}", F.max(col).over(before))
 
     earlier = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.col(_PID).alias("_s" + _PID), *[F.col(c).alias("_s_" + c) for c in by]]
-    if row_number:
-        offsets.append(F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_rows_before"))
-    if running_max:
-        offsets.append(F.max("_slice_max").over(earlier).alias("_max_before"))
+    offsets.append(F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_rows_before"))
+    for i, _ in enumerate(maxima):
+        offsets.append(F.max(f"_slice_max{i}").over(earlier).alias(f"_max_before{i}"))
     slices = local.groupBy(_PID, *by).agg(*aggs).select(*offsets)
 
-    out = local.join(slices, _same_key(local, slices, by), "inner")
+    cond = [F.col(_PID) == F.col("_s" + _PID)] + [F.col(c).eqNullSafe(F.col("_s_" + c)) for c in by]
+    out = local.join(slices, reduce(lambda a, b: a & b, cond), "inner")
     if row_number:
         out = out.withColumn(row_number, (F.col("_local_rn") + F.col("_rows_before")).cast("long"))
-    if running_max:
-        out = out.withColumn(running_max, F.greatest(F.col("_local_max"), F.col("_max_before")))
-    helpers = [c for c in slices.columns] + [_PID, "_local_rn", "_local_max"]
+    for name, col in {**running_max, **previous_max}.items():
+        i = maxima.index(col)
+        out = out.withColumn(name, F.greatest(F.col(f"_local_{name}"), F.col(f"_max_before{i}")))
+    helpers = [c for c in out.columns if c.startswith("_s_") or c.startswith("_local_")
+               or c.startswith("_max_before")] + [_PID, "_s" + _PID, "_rows_before"]
     return out.drop(*[c for c in helpers if c in out.columns])

@@ -306,3 +306,344 @@ SELECT p.item_category, j.disco_action, {_STAGE_ROWS},
   count(DISTINCT j.purchase) AS purchase_sessions
 FROM journey j LEFT JOIN products p ON p.item_id = j.sku
 GROUP BY p.item_category, j.disco_action"""
+
+_SESSION_ROWS = f"WITH {events_cte()}"
+
+SESSION_SUMMARY_SQL = _SESSION_ROWS + """
+SELECT user_pseudo_id, sid AS session_id, make_timestamp(min(ts)) AS started,
+  make_timestamp(max(ts)) AS ended, ((max(ts) - min(ts)) // 1000000)::BIGINT AS duration_s,
+  count(*) AS events, count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+  coalesce(bool_or(len(list_filter(event_params, lambda p: p.key = 'session_engaged'
+                                   AND p.value.string_value = '1')) > 0), false) AS engaged,
+  count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+  sum(ecommerce.purchase_revenue) FILTER (WHERE event_name = 'purchase') AS revenue
+FROM e WHERE sid IS NOT NULL GROUP BY user_pseudo_id, sid"""
+
+GAP_SESSIONIZATION_SQL = _SESSION_ROWS + """,
+g AS (
+  SELECT user_pseudo_id, sid, ts,
+    CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000000 THEN 1 ELSE 0 END AS opens
+  FROM e WHERE user_pseudo_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_pseudo_id ORDER BY ts)
+),
+n AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_pseudo_id ORDER BY ts, opens DESC
+                             ROWS UNBOUNDED PRECEDING) AS k
+  FROM g
+)
+SELECT user_pseudo_id, make_timestamp(min(ts)) AS session_start, make_timestamp(max(ts)) AS session_end,
+  count(*) AS events, count(DISTINCT sid) AS supplied_ids
+FROM n GROUP BY user_pseudo_id, k"""
+
+_PAGE = "split_part(lower(" + _param("page_location", "string_value") + "), '?', 1)"
+
+LANDING_PAGE_REPORT_SQL = _SESSION_ROWS + f""",
+s AS (SELECT user_pseudo_id, sid, count(*) FILTER (WHERE event_name = 'page_view') AS pv
+      FROM e WHERE sid IS NOT NULL GROUP BY ALL),
+l AS (SELECT DISTINCT user_pseudo_id, sid, {_PAGE} AS landing_page
+      FROM e WHERE event_name = 'session_start' AND sid IS NOT NULL)
+SELECT l.landing_page, count(*) AS sessions, count(*) FILTER (WHERE coalesce(s.pv, 0) <= 1) AS bounces,
+  count(*) FILTER (WHERE coalesce(s.pv, 0) <= 1) / count(*) AS bounce_rate
+FROM l LEFT JOIN s ON s.user_pseudo_id IS NOT DISTINCT FROM l.user_pseudo_id AND s.sid = l.sid
+GROUP BY l.landing_page"""
+
+EXIT_PAGE_REPORT_SQL = _SESSION_ROWS + f""",
+v AS (SELECT user_pseudo_id, sid, ts, {_PAGE} AS page FROM e
+      WHERE event_name = 'page_view' AND sid IS NOT NULL),
+x AS (SELECT user_pseudo_id, sid, max(page ORDER BY page NULLS FIRST) AS page FROM (
+        SELECT * FROM v WHERE (user_pseudo_id, sid, ts) IN (
+          SELECT (user_pseudo_id, sid, max(ts)) FROM v GROUP BY user_pseudo_id, sid)) q
+      GROUP BY ALL)
+SELECT page AS exit_page, count(*) AS exits, count(*) / sum(count(*)) OVER () AS share
+FROM x GROUP BY page"""
+
+_SANKEY_STAGE = f"{_sql_list(SANKEY_LABELS.stages)}[{STAGE_CASE}]"
+
+DAILY_FUNNEL_TREND_SQL = _SESSION_ROWS + f"""
+SELECT event_date, stage, count(DISTINCT CASE WHEN sid IS NOT NULL THEN row(user_pseudo_id, sid) END) AS sessions,
+  count(*) AS events
+FROM (SELECT *, {_SANKEY_STAGE} AS stage FROM e) x
+WHERE stage IS NOT NULL GROUP BY event_date, stage"""
+
+TOP_SESSION_PATHS_SQL = _SESSION_ROWS + f""",
+f AS (SELECT user_pseudo_id, sid, stage, min(ts) AS first_ts FROM (
+        SELECT *, {STAGE_CASE} AS stage FROM e WHERE sid IS NOT NULL) x
+      WHERE stage IS NOT NULL GROUP BY ALL),
+p AS (SELECT user_pseudo_id, sid,
+        string_agg({_sql_list(SANKEY_LABELS.stages)}[stage], ' > ' ORDER BY first_ts, stage) AS path
+      FROM f GROUP BY ALL),
+s AS (SELECT DISTINCT user_pseudo_id, sid FROM e WHERE sid IS NOT NULL),
+c AS (SELECT coalesce(p.path, '') AS path, count(*) AS sessions
+      FROM s LEFT JOIN p ON p.user_pseudo_id IS NOT DISTINCT FROM s.user_pseudo_id AND p.sid = s.sid
+      GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY sessions DESC, path))::INTEGER AS rank, path, sessions
+FROM c ORDER BY sessions DESC, path LIMIT 20"""
+
+ITEM_LIST_CTR_SQL = _SESSION_ROWS + """
+SELECT item_id,
+  count(*) FILTER (WHERE event_name = 'view_item_list') AS impressions,
+  count(*) FILTER (WHERE event_name = 'select_item') AS clicks,
+  count(*) FILTER (WHERE event_name = 'view_item') AS views,
+  count(*) FILTER (WHERE event_name = 'select_item')
+    / nullif(count(*) FILTER (WHERE event_name = 'view_item_list'), 0) AS ctr
+FROM (SELECT event_name, unnest(items).item_id AS item_id FROM e
+      WHERE event_name IN ('view_item_list', 'select_item', 'view_item')) x
+GROUP BY item_id
+HAVING impressions > 0 OR clicks > 0"""
+
+SEARCH_TERM_REPORT_SQL = _SESSION_ROWS + f""",
+s AS (SELECT user_pseudo_id, sid, ts,
+        lower(regexp_replace({_param('search_term', 'string_value')}, '^\\s+|\\s+$', '', 'g')) AS term
+      FROM e WHERE event_name = 'view_search_results'),
+b AS (SELECT user_pseudo_id, sid, max(ts) AS last_purchase FROM e
+      WHERE event_name = 'purchase' AND sid IS NOT NULL GROUP BY ALL),
+ss AS (SELECT term, user_pseudo_id, sid, min(ts) AS first_search FROM s WHERE sid IS NOT NULL GROUP BY ALL)
+SELECT t.term, t.searches, coalesce(x.sessions, 0) AS sessions, coalesce(x.buying_sessions, 0) AS buying_sessions
+FROM (SELECT term, count(*) AS searches FROM s GROUP BY term) t
+LEFT JOIN (
+  SELECT ss.term, count(*) AS sessions,
+    count(*) FILTER (WHERE b.last_purchase >= ss.first_search) AS buying_sessions
+  FROM ss LEFT JOIN b ON b.user_pseudo_id IS NOT DISTINCT FROM ss.user_pseudo_id AND b.sid = ss.sid
+  GROUP BY ss.term) x ON x.term IS NOT DISTINCT FROM t.term"""
+
+CART_ABANDONMENT_SQL = _SESSION_ROWS + """,
+s AS (SELECT user_pseudo_id, sid, max(device.category) AS device_category,
+        bool_or(event_name = 'add_to_cart') AS cart, bool_or(event_name = 'purchase') AS bought
+      FROM e WHERE sid IS NOT NULL GROUP BY ALL)
+SELECT device_category, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT bought) AS abandoned,
+  count(*) FILTER (WHERE NOT bought) / count(*) AS abandonment_rate
+FROM s WHERE cart GROUP BY device_category"""
+
+TIME_TO_PURCHASE_SQL = _SESSION_ROWS + """,
+s AS (SELECT user_pseudo_id, sid, min(ts) AS first_ts,
+        min(ts) FILTER (WHERE event_name = 'purchase') AS purchase_ts
+      FROM e WHERE sid IS NOT NULL GROUP BY ALL HAVING purchase_ts IS NOT NULL)
+SELECT s.user_pseudo_id, s.sid AS session_id, make_timestamp(s.first_ts) AS first_event,
+  make_timestamp(s.purchase_ts) AS first_purchase, (s.purchase_ts - s.first_ts) / 1000000.0 AS seconds,
+  (SELECT count(*) FROM e WHERE e.user_pseudo_id IS NOT DISTINCT FROM s.user_pseudo_id
+     AND e.sid = s.sid AND e.ts < s.purchase_ts) AS events_before
+FROM s"""
+
+NEW_VS_RETURNING_SQL = _SESSION_ROWS + """
+SELECT event_date, count(DISTINCT user_pseudo_id) AS active,
+  count(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'first_visit') AS new,
+  count(DISTINCT user_pseudo_id) - count(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'first_visit') AS returning
+FROM e WHERE user_pseudo_id IS NOT NULL GROUP BY event_date"""
+
+ACQUISITION_COHORTS_SQL = _SESSION_ROWS + """,
+r AS (SELECT user_pseudo_id, strptime(event_date, '%Y%m%d')::DATE AS day, event_name FROM e
+      WHERE user_pseudo_id IS NOT NULL),
+c AS (SELECT user_pseudo_id, date_trunc('week', min(day))::DATE AS cohort_week FROM r
+      WHERE event_name = 'first_visit' GROUP BY ALL),
+w AS (SELECT DISTINCT user_pseudo_id, date_trunc('week', day)::DATE AS week FROM r)
+SELECT c.cohort_week, ((w.week - c.cohort_week) // 7)::INTEGER AS week_number,
+  count(*) AS browsers, any_value(z.cohort_size) AS cohort_size
+FROM w JOIN c USING (user_pseudo_id)
+JOIN (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY ALL) z USING (cohort_week)
+GROUP BY 1, 2"""
+
+ORDERED_FUNNEL_SQL = _SESSION_ROWS + """,
+r AS (SELECT user_pseudo_id, sid, ts, event_name FROM e WHERE sid IS NOT NULL),
+s1 AS (SELECT user_pseudo_id, sid, min(ts) AS t FROM r WHERE event_name = 'view_item' GROUP BY ALL),
+s2 AS (SELECT r.user_pseudo_id, r.sid, min(r.ts) AS t FROM r JOIN s1
+         ON r.user_pseudo_id IS NOT DISTINCT FROM s1.user_pseudo_id AND r.sid = s1.sid
+       WHERE r.event_name = 'add_to_cart' AND r.ts >= s1.t GROUP BY ALL),
+s3 AS (SELECT r.user_pseudo_id, r.sid, min(r.ts) AS t FROM r JOIN s2
+         ON r.user_pseudo_id IS NOT DISTINCT FROM s2.user_pseudo_id AND r.sid = s2.sid
+       WHERE r.event_name = 'begin_checkout' AND r.ts >= s2.t GROUP BY ALL),
+s4 AS (SELECT r.user_pseudo_id, r.sid, min(r.ts) AS t FROM r JOIN s3
+         ON r.user_pseudo_id IS NOT DISTINCT FROM s3.user_pseudo_id AND r.sid = s3.sid
+       WHERE r.event_name = 'purchase' AND r.ts >= s3.t GROUP BY ALL)
+SELECT 1::INTEGER AS step, 'view_item' AS event_name, (SELECT count(*) FROM s1) AS sessions
+UNION ALL SELECT 2, 'add_to_cart', (SELECT count(*) FROM s2)
+UNION ALL SELECT 3, 'begin_checkout', (SELECT count(*) FROM s3)
+UNION ALL SELECT 4, 'purchase', (SELECT count(*) FROM s4)"""
+
+KEPT_ORDERS_CTE = """p AS (
+  SELECT event_date, user_pseudo_id, ecommerce.transaction_id AS tid, event_timestamp AS ts,
+    ecommerce.purchase_revenue AS revenue, items
+  FROM web_events WHERE event_name = 'purchase'
+),
+kept AS (
+  SELECT event_date, user_pseudo_id, tid, ts, revenue, items FROM (
+    SELECT *, row_number() OVER (PARTITION BY tid ORDER BY ts, revenue DESC NULLS LAST) AS k
+    FROM p WHERE tid IS NOT NULL AND tid <> '(not set)') x
+  WHERE k = 1
+  UNION ALL
+  SELECT event_date, user_pseudo_id, tid, ts, revenue, items FROM p
+  WHERE tid IS NULL OR tid = '(not set)'
+)"""
+
+TRANSACTION_REVENUE_DAILY_SQL = f"""WITH {KEPT_ORDERS_CTE}
+SELECT event_date, count(*) AS orders, sum(coalesce(revenue, 0.0)) AS revenue FROM kept GROUP BY event_date"""
+
+BROWSER_VALUE_RFM_SQL = f"""WITH {KEPT_ORDERS_CTE}
+SELECT user_pseudo_id, count(*) AS orders, sum(coalesce(revenue, 0.0)) AS revenue,
+  max(strptime(event_date, '%Y%m%d')::DATE) AS last_order_date,
+  (DATE '2021-01-31' - max(strptime(event_date, '%Y%m%d')::DATE))::INTEGER AS recency_days
+FROM kept WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id"""
+
+ADDITIVE_ITEM_REVENUE_SQL = _SESSION_ROWS + """,
+x AS (SELECT sid, user_pseudo_id, ecommerce.transaction_id AS transaction_id,
+        ecommerce.purchase_revenue AS order_revenue,
+        list_sum(list_transform(items, lambda i: coalesce(i.price * i.quantity, 0.0))) AS total_weight,
+        len(items) AS n_items, unnest(items) AS it
+      FROM e WHERE event_name = 'purchase')
+SELECT sid AS session_id, user_pseudo_id, transaction_id, it.item_id AS sku, it.quantity AS quantity,
+  order_revenue * CASE WHEN total_weight > 0 THEN coalesce(it.price * it.quantity, 0.0) / total_weight
+                       ELSE 1.0 / n_items END AS item_revenue
+FROM x"""
+
+PROMOTION_AUDIT_SQL = _SESSION_ROWS + """,
+el AS (SELECT user_pseudo_id, sid, ts, strptime(event_date, '%Y%m%d')::DATE AS day,
+         event_name = 'select_promotion' AS is_click, unnest(items).promotion_id AS promotion_id
+       FROM e WHERE event_name IN ('view_promotion', 'select_promotion')),
+m AS (SELECT el.*, pr.start_date, pr.end_date FROM el JOIN promotions pr USING (promotion_id)),
+b AS (SELECT m.promotion_id, count(DISTINCT row(m.user_pseudo_id, m.sid)) AS buying_sessions
+      FROM m WHERE m.is_click AND m.sid IS NOT NULL AND EXISTS (
+        SELECT 1 FROM e WHERE e.event_name = 'purchase' AND e.sid = m.sid
+          AND e.user_pseudo_id IS NOT DISTINCT FROM m.user_pseudo_id AND e.ts >= m.ts)
+      GROUP BY 1)
+SELECT pr.promotion_id, pr.promotion_name,
+  count(m.promotion_id) FILTER (WHERE NOT m.is_click) AS views,
+  count(m.promotion_id) FILTER (WHERE m.is_click) AS clicks,
+  count(m.promotion_id) FILTER (WHERE m.is_click)
+    / nullif(count(m.promotion_id) FILTER (WHERE NOT m.is_click), 0) AS ctr,
+  coalesce(any_value(b.buying_sessions), 0) AS buying_sessions,
+  count(m.promotion_id) FILTER (WHERE m.day < m.start_date OR m.day > m.end_date) AS outside_window
+FROM promotions pr LEFT JOIN m USING (promotion_id) LEFT JOIN b USING (promotion_id)
+GROUP BY pr.promotion_id, pr.promotion_name"""
+
+DATA_QUALITY_AUDIT_SQL = "WITH " + journey_ctes() + f""",
+per AS (SELECT table_suffix, event_date, sid, {STAGE_CASE} AS stage, items FROM e)
+SELECT p.table_suffix, count(*) AS events, count(*) FILTER (WHERE sid IS NULL) AS no_session,
+  count(*) FILTER (WHERE stage IS NOT NULL AND coalesce(len(items), 0) = 0) AS funnel_without_items,
+  coalesce(sum(CASE WHEN stage IS NOT NULL THEN len(list_filter(items, lambda i: i IS NULL OR i.item_id IS NULL)) END), 0)::BIGINT AS items_without_sku,
+  coalesce(any_value(u.discovery), 0) AS discovery,
+  coalesce(any_value(u.unanchored), 0) AS unanchored,
+  count(*) FILTER (WHERE event_date <> p.table_suffix) AS late
+FROM per p
+LEFT JOIN (
+  SELECT x.table_suffix, count(*) AS discovery,
+    count(*) FILTER (WHERE x.sid IS NULL OR NOT EXISTS (
+      SELECT 1 FROM funnel f WHERE f.sid = x.sid AND f.ts = x.ts)) AS unanchored
+  FROM (
+    SELECT table_suffix, sid, ts,
+      CASE
+        WHEN event_name = 'session_start' AND contains(page_title, 'google merchandise store') THEN 1
+        WHEN event_name = 'session_start' AND contains(page_location, 'google+redesign')
+             AND NOT contains(page_title, 'google merchandise store') THEN 2
+        WHEN event_name = 'select_promotion' THEN 3
+        WHEN event_name = 'view_search_results' THEN 4
+      END AS rule
+    FROM e) x
+  WHERE x.rule IS NOT NULL GROUP BY 1) u ON u.table_suffix = p.table_suffix
+GROUP BY p.table_suffix"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT table_suffix, count(*) AS rows, count(*) FILTER (WHERE lateness > 0) AS late_rows,
+  greatest(max(lateness), 0)::INTEGER AS max_lateness_days, count(*) FILTER (WHERE lateness < 0) AS early_rows
+FROM (SELECT table_suffix, strptime(table_suffix, '%Y%m%d')::DATE - strptime(event_date, '%Y%m%d')::DATE AS lateness
+      FROM web_events) x
+GROUP BY table_suffix"""
+
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT ecommerce.transaction_id AS transaction_id, count(*) AS purchase_events,
+  count(DISTINCT event_timestamp) AS distinct_times, make_timestamp(min(event_timestamp)) AS first_time,
+  make_timestamp(max(event_timestamp)) AS last_time, count(DISTINCT ecommerce.purchase_revenue) AS revenues
+FROM web_events
+WHERE event_name = 'purchase' AND ecommerce.transaction_id IS NOT NULL AND ecommerce.transaction_id <> '(not set)'
+GROUP BY 1 HAVING count(*) >= 2"""
+
+SESSION_ID_COLLISIONS_SQL = _SESSION_ROWS + """
+SELECT sid AS session_id, count(DISTINCT user_pseudo_id) AS browsers, count(*) AS events
+FROM e WHERE sid IS NOT NULL GROUP BY sid HAVING count(DISTINCT user_pseudo_id) >= 2"""
+
+SESSION_DIMENSION_CONFLICTS_SQL = _SESSION_ROWS + """
+SELECT sid AS session_id, count(DISTINCT device.category) AS categories, count(DISTINCT geo.region) AS regions,
+  count(DISTINCT geo.city) AS cities, count(DISTINCT user_pseudo_id) AS browsers
+FROM e WHERE sid IS NOT NULL GROUP BY sid
+HAVING count(DISTINCT device.category) >= 2 OR count(DISTINCT geo.region) >= 2 OR count(DISTINCT geo.city) >= 2"""
+
+TOP_BROWSERS_BY_VOLUME_SQL = f"""WITH {events_cte('0', '99999999')},
+b AS (SELECT user_pseudo_id, count(*) AS events, count(DISTINCT sid) AS sessions FROM e
+      WHERE user_pseudo_id IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY events DESC, user_pseudo_id))::INTEGER AS rank, user_pseudo_id, events,
+  sessions, events / (SELECT count(*) FROM web_events) AS share
+FROM b ORDER BY events DESC, user_pseudo_id LIMIT 10"""
+
+UNKNOWN_SKUS_SQL = _SESSION_ROWS + """,
+el AS (SELECT row_number() OVER () AS rid, event_name, items FROM e),
+x AS (SELECT rid, event_name, unnest(items).item_id AS item_id FROM el)
+SELECT item_id, count(*) AS elements, count(DISTINCT rid) AS events,
+  count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+  coalesce(bool_or(lower(item_id) IN (SELECT lower(item_id) FROM products WHERE item_id IS NOT NULL)), false) AS case_match
+FROM x WHERE item_id IS NULL OR item_id NOT IN (SELECT item_id FROM products WHERE item_id IS NOT NULL)
+GROUP BY item_id"""
+
+LAST_TOUCH_ATTRIBUTION_SQL = f"""WITH {events_cte()}, {DISCOVERY_CTE}, {ALL_FUNNEL_CTE}
+SELECT f.user_pseudo_id, f.sid AS session_id, make_timestamp(f.ts) AS hit_time,
+  coalesce({_sql_list(JOURNEY_LABELS.discovery)}[(
+    SELECT d.rule FROM disc d WHERE d.user_pseudo_id IS NOT DISTINCT FROM f.user_pseudo_id
+      AND d.sid = f.sid AND d.ts <= f.ts ORDER BY d.ts DESC, d.rule DESC LIMIT 1)], 'navigation') AS disco_action,
+  {_sql_list(JOURNEY_LABELS.stages)}[f.stage] AS funnel_action, f.sku
+FROM funnel f"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = f"""WITH {events_cte()}, {DISCOVERY_CTE}, {ALL_FUNNEL_CTE}
+SELECT f.user_pseudo_id, f.sid AS session_id, make_timestamp(f.ts) AS hit_time,
+  coalesce({_sql_list(JOURNEY_LABELS.discovery)}[(
+    SELECT d.rule FROM disc d WHERE d.user_pseudo_id IS NOT DISTINCT FROM f.user_pseudo_id
+      AND d.sid = f.sid ORDER BY d.ts, d.rule LIMIT 1)], 'navigation') AS disco_action,
+  {_sql_list(JOURNEY_LABELS.stages)}[f.stage] AS funnel_action, f.sku
+FROM funnel f"""
+
+LINEAR_ATTRIBUTION_SQL = f"""WITH {events_cte()}, {DISCOVERY_CTE},
+p AS (SELECT row_number() OVER () AS pid, user_pseudo_id, sid, ts, coalesce(ecommerce.purchase_revenue, 0.0) AS revenue
+      FROM e WHERE event_name = 'purchase' AND sid IS NOT NULL),
+m AS (SELECT DISTINCT p.pid, d.rule FROM p JOIN disc d
+        ON d.user_pseudo_id IS NOT DISTINCT FROM p.user_pseudo_id AND d.sid = p.sid AND d.ts <= p.ts),
+c AS (SELECT p.pid, p.revenue, m.rule, count(m.rule) OVER (PARTITION BY p.pid) AS n
+      FROM p LEFT JOIN m USING (pid))
+SELECT coalesce({_sql_list(JOURNEY_LABELS.discovery)}[rule], 'navigation') AS disco_action,
+  sum(CASE WHEN n = 0 THEN 1.0 ELSE 1.0 / n END) AS purchases,
+  sum(CASE WHEN n = 0 THEN revenue ELSE revenue / n END) AS revenue
+FROM c GROUP BY 1"""
+
+VALIDATE_EVENTS_SQL = """
+SELECT event_timestamp, event_name, user_pseudo_id, table_suffix,
+  CASE WHEN event_timestamp IS NULL THEN 'no_timestamp'
+       WHEN coalesce(event_name, '') = '' THEN 'no_event_name'
+       WHEN NOT coalesce(regexp_full_match(table_suffix, '[0-9]{8}'), false) THEN 'bad_suffix'
+       WHEN coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id')), 0) >= 2 THEN 'multi_session_id'
+  END AS reason
+FROM web_events
+WHERE event_timestamp IS NULL OR coalesce(event_name, '') = ''
+   OR NOT coalesce(regexp_full_match(table_suffix, '[0-9]{8}'), false)
+   OR coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id')), 0) >= 2"""
+
+APPROX_TOP_ITEMS_SQL = _SESSION_ROWS + """,
+v AS (SELECT unnest(items).item_id AS item_id FROM e WHERE event_name = 'view_item')
+SELECT item_id, count(*) AS views FROM v WHERE item_id IS NOT NULL GROUP BY item_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM v)"""
+
+_MERGED = """merged AS (
+  SELECT * FROM web_events
+  UNION ALL
+  SELECT * FROM intraday_events WHERE table_suffix NOT IN (SELECT DISTINCT table_suffix FROM web_events)
+)"""
+
+JOURNEY_WITH_INTRADAY_SQL = "WITH " + _MERGED + ",\n" + journey_ctes(table="merged") + "\nSELECT * FROM journey"
+
+INCREMENTAL_JOURNEY_REFRESH_SQL = "WITH " + journey_ctes(start="00000000") + "\nSELECT * FROM journey"
+
+FREQUENTLY_BOUGHT_TOGETHER_SQL = f"""WITH {KEPT_ORDERS_CTE},
+b AS (SELECT row_number() OVER () AS bid, list_distinct(list_filter(list_transform(items, lambda i: i.item_id),
+        lambda x: x IS NOT NULL AND x <> '(not set)')) AS ids FROM kept),
+bb AS (SELECT bid, unnest(ids) AS item FROM b WHERE len(ids) > 0),
+nb AS (SELECT count(DISTINCT bid) AS n FROM bb),
+na AS (SELECT item, count(*) AS n FROM bb GROUP BY item),
+pairs AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS baskets
+          FROM bb x JOIN bb y ON x.bid = y.bid AND x.item <> y.item GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT p.item_a, p.item_b, p.baskets, p.baskets / nb.n AS support, p.baskets / a.n AS confidence,
+  (p.baskets / a.n) / (b.n / nb.n) AS lift
+FROM pairs p, nb, na a, na b WHERE a.item = p.item_a AND b.item = p.item_b"""

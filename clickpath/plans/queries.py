@@ -8,6 +8,7 @@ range the attribution was designed for; every function accepts others.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,21 @@ from clickpath.operators import actions as A
 from clickpath.operators import attribution as AT
 from clickpath.operators import events as EV
 from clickpath.operators import journey as J
+from clickpath.operators import approx as AP
+from clickpath.operators import commerce as CO
+from clickpath.operators import quality as Q_
 from clickpath.operators import reports as R
+from clickpath.operators import sessions as SE
 from clickpath.rules import DEFAULT_END, DEFAULT_START, DEFAULT_RULES
+from clickpath.sources.events import dedupe_events as dedupe
+from clickpath.sources.events import merge_intraday_events as merge_intraday
 from clickpath.sources.events import (
     read_event_shards,
     read_products,
     read_promotions,
     restrict_shard_dates,
 )
+from clickpath.plans.refresh import refresh_journey
 from clickpath.sources.tables import read_table, replace_table, table_location
 
 
@@ -252,3 +260,172 @@ def sku_funnel_report(spark, data_dir):
 
 def category_funnel_report(spark, data_dir):
     return R.category_funnel_report(journey(spark, data_dir), products(spark, data_dir))
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def validate_events(spark, data_dir, clean_target=None, quarantine_target=None):
+    """Quarantine raw rows unusable for attribution; store clean and quarantined rows.
+
+    Clean rows are stored unchanged; together the two tables hold exactly the
+    input rows. Returns the stored quarantine table.
+    """
+    checked = Q_.with_rejection_reason(all_events(spark, data_dir))
+    clean_target = clean_target or table_location(spark, "web_events_clean")
+    quarantine_target = quarantine_target or table_location(spark, "web_events_quarantine")
+    replace_table(Q_.passing(checked), clean_target, {"source": "web_events"})
+    replace_table(Q_.quarantined(checked), quarantine_target, {"source": "web_events"})
+    return read_table(spark, quarantine_target)
+
+
+def data_quality_audit(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return Q_.data_quality_audit(events_in_range(spark, data_dir, start, end))
+
+
+def late_arrivals_report(spark, data_dir):
+    return Q_.late_arrivals_report(all_events(spark, data_dir))
+
+
+def duplicate_transactions(spark, data_dir):
+    return Q_.duplicate_transactions(all_events(spark, data_dir))
+
+
+def session_id_collisions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return Q_.session_id_collisions(events_in_range(spark, data_dir, start, end))
+
+
+def session_dimension_conflicts(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return Q_.session_dimension_conflicts(events_in_range(spark, data_dir, start, end))
+
+
+def top_browsers_by_volume(spark, data_dir, k=10):
+    return Q_.top_browsers_by_volume(all_events(spark, data_dir), k)
+
+
+def unknown_skus(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return Q_.unknown_skus(events_in_range(spark, data_dir, start, end), products(spark, data_dir))
+
+
+def dedupe_events(spark, data_dir):
+    """The daily export without exact repeat rows."""
+    return dedupe(all_events(spark, data_dir))
+
+
+def merge_intraday_events(spark, data_dir):
+    """Daily rows plus intraday rows of the shards the daily export does not have."""
+    intraday = read_event_shards(spark, table_path(data_dir, "intraday_events"))
+    return merge_intraday(all_events(spark, data_dir), intraday)
+
+
+# Sessions and behaviour -------------------------------------------------------
+
+
+def session_summary(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.session_summary(events_in_range(spark, data_dir, start, end))
+
+
+def gap_sessionization(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.gap_sessionization(events_in_range(spark, data_dir, start, end))
+
+
+def landing_page_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.landing_page_report(events_in_range(spark, data_dir, start, end))
+
+
+def exit_page_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.exit_page_report(events_in_range(spark, data_dir, start, end))
+
+
+def daily_funnel_trend(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.daily_funnel_trend(events_in_range(spark, data_dir, start, end))
+
+
+def top_session_paths(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=20):
+    return SE.top_session_paths(events_in_range(spark, data_dir, start, end), k)
+
+
+def item_list_ctr(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.item_list_ctr(events_in_range(spark, data_dir, start, end))
+
+
+def search_term_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.search_term_report(events_in_range(spark, data_dir, start, end))
+
+
+def cart_abandonment(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.cart_abandonment(events_in_range(spark, data_dir, start, end))
+
+
+def time_to_purchase(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.time_to_purchase(events_in_range(spark, data_dir, start, end))
+
+
+def new_vs_returning(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.new_vs_returning(events_in_range(spark, data_dir, start, end))
+
+
+def acquisition_cohorts(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.acquisition_cohorts(events_in_range(spark, data_dir, start, end))
+
+
+def ordered_funnel(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return SE.ordered_funnel(events_in_range(spark, data_dir, start, end))
+
+
+# Orders and promotions ------------------------------------------------------
+
+
+def transaction_revenue_daily(spark, data_dir):
+    return CO.transaction_revenue_daily(all_events(spark, data_dir))
+
+
+def browser_value_rfm(spark, data_dir, as_of="2021-01-31"):
+    return CO.browser_value_rfm(all_events(spark, data_dir), as_of)
+
+
+def additive_item_revenue(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return CO.additive_item_revenue(events_in_range(spark, data_dir, start, end))
+
+
+def promotion_audit(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return CO.promotion_audit(events_in_range(spark, data_dir, start, end), promotions(spark, data_dir))
+
+
+def frequently_bought_together(spark, data_dir, min_baskets=5):
+    return CO.frequently_bought_together(all_events(spark, data_dir), min_baskets)
+
+
+# Estimates -----------------------------------------------------------------
+
+
+def approx_daily_browsers(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return AP.approx_daily_browsers(events_in_range(spark, data_dir, start, end))
+
+
+def approx_session_duration_quantiles(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return AP.approx_session_duration_quantiles(events_in_range(spark, data_dir, start, end))
+
+
+def approx_top_items(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return AP.approx_top_items(events_in_range(spark, data_dir, start, end))
+
+
+# Stored journey variants ------------------------------------------------------
+
+
+def journey_with_intraday(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=None):
+    """Journey table over the daily export completed by the intraday export; stored and read back."""
+    target = target or table_location(spark, "journey_with_intraday")
+    merged = restrict_shard_dates(merge_intraday_events(spark, data_dir), start, end)
+    rows = J.order_journey(J.journey_rows(merged, DEFAULT_RULES))
+    replace_table(rows, target, {"start": start, "end": end, "intraday": True})
+    return read_table(spark, target)
+
+
+def incremental_journey_refresh(spark, data_dir, end=DEFAULT_END, target=None):
+    """Process the daily shards not yet in the stored journey table, up to `end`."""
+    events_path = table_path(data_dir, "web_events")
+    tag = hashlib.sha1(os.path.abspath(events_path).encode()).hexdigest()[:12]
+    target = target or table_location(spark, f"journey_incremental_{tag}")
+    return refresh_journey(spark, events_path, target, end)

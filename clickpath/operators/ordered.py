@@ -14,7 +14,8 @@ whole job. The scan here is exact and splits hot keys instead:
 5. add each slice's offset back to its rows.
 
 Range bounds keep equal sort keys in one partition, so slice order equals sort
-order and the result equals the single-window answer.
+order and the result equals the single-window answer. The windowed slices are
+checkpointed before their summaries are joined back (see `materialize`).
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.session import materialize
+
 _PID = "_slice"
 
 
@@ -75,6 +78,9 @@ def ordered_scan(
     for out, col in previous_max.items():
         local = local.withColumn(f"_local_{out}", F.max(col).over(before))
 
+    # The slice ids depend on sampled range bounds; both uses of `local` below
+    # must see the same assignment, so continue from one written copy.
+    local = materialize(local)
     earlier = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.col(_PID).alias("_s" + _PID), *[F.col(c).alias("_s_" + c) for c in by]]
     offsets.append(F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_rows_before"))

@@ -76,9 +76,10 @@ def gap_sessionization(events: DataFrame, gap_micros: int = GAP_MICROS) -> DataF
     than `gap_micros` after the previous row; equal times never split. The
     previous time and the running session start both come from the skew-safe
     ordered scan, so the monitoring agent's rows are spread over many tasks.
+    Rows without a timestamp cannot be placed in time and are left out.
     """
     rows = with_session(events, F.col("event_timestamp").alias("ts")).where(
-        F.col("user_pseudo_id").isNotNull()
+        F.col("user_pseudo_id").isNotNull() & F.col("ts").isNotNull()
     )
     with_prev = ordered_scan(
         rows, by=["user_pseudo_id"], order=[F.col("ts").asc()], previous_max={"prev_ts": "ts"}

@@ -323,7 +323,7 @@ GAP_SESSIONIZATION_SQL = _SESSION_ROWS + """,
 g AS (
   SELECT user_pseudo_id, sid, ts,
     CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000000 THEN 1 ELSE 0 END AS opens
-  FROM e WHERE user_pseudo_id IS NOT NULL
+  FROM e WHERE user_pseudo_id IS NOT NULL AND ts IS NOT NULL
   WINDOW w AS (PARTITION BY user_pseudo_id ORDER BY ts)
 ),
 n AS (

@@ -23,3 +23,37 @@ def get_session(master: str | None = None, app_name: str = "clickpath", conf: di
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, set up from its settings.
+
+    Uses the SparkContext's checkpoint folder, else `spark.checkpoint.dir`.
+    Only a local-mode session with neither gets a fresh folder of its own; on
+    a cluster the folder must be configured, since it has to be shared.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="clickpath-checkpoints-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def materialize(df):
+    """Write `df` to the checkpoint folder and continue from the written copy.
+
+    Every later use of the result reads the same rows, even where the plan
+    would otherwise recompute a branch whose row order (and so a sampled range
+    partitioning) can differ between runs; it also cuts the lineage, so a lost
+    executor does not send recomputation back to the scan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -647,3 +647,17 @@ pairs AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS baskets
 SELECT p.item_a, p.item_b, p.baskets, p.baskets / nb.n AS support, p.baskets / a.n AS confidence,
   (p.baskets / a.n) / (b.n / nb.n) AS lift
 FROM pairs p, nb, na a, na b WHERE a.item = p.item_a AND b.item = p.item_b"""
+
+STREAMING_HOURLY_FUNNEL_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(event_timestamp)) AS window_start,
+  {_SANKEY_STAGE} AS stage, count(*) AS events
+FROM web_events
+WHERE event_name IN ('view_item_list', 'view_promotion', 'select_item', 'view_item', 'add_to_wishlist',
+                     'add_to_cart', 'purchase')
+GROUP BY 1, 2"""
+
+DEDUPE_EVENTS_SQL = "SELECT DISTINCT * FROM web_events"
+
+MERGE_INTRADAY_EVENTS_SQL = "WITH " + _MERGED + "\nSELECT * FROM merged"
+
+JOURNEY_SQL = JOURNEY_TABLE_SQL

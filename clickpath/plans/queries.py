@@ -33,6 +33,8 @@ from clickpath.sources.events import (
     restrict_shard_dates,
 )
 from clickpath.plans.refresh import refresh_journey
+from clickpath.session import stream_checkpoint_root
+from clickpath.streaming import jobs as ST
 from clickpath.sources.tables import read_table, replace_table, table_location
 
 
@@ -429,3 +431,36 @@ def incremental_journey_refresh(spark, data_dir, end=DEFAULT_END, target=None):
     tag = hashlib.sha1(os.path.abspath(events_path).encode()).hexdigest()[:12]
     target = target or table_location(spark, f"journey_incremental_{tag}")
     return refresh_journey(spark, events_path, target, end)
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _stream_places(spark, data_dir, name):
+    events_path = table_path(data_dir, "web_events")
+    tag = hashlib.sha1(os.path.abspath(events_path).encode()).hexdigest()[:12]
+    return events_path, table_location(spark, f"{name}_{tag}"), f"{stream_checkpoint_root(spark)}/{name}_{tag}"
+
+
+def streaming_hourly_funnel(spark, data_dir):
+    """Funnel-stage events per hour from the event stream (replayed to the end)."""
+    events_path, out, ckpt = _stream_places(spark, data_dir, "hourly_funnel")
+    return ST.hourly_funnel(spark, events_path, out, ckpt)
+
+
+def streaming_event_dedup(spark, data_dir):
+    """The event stream without exact repeat rows (replayed to the end)."""
+    events_path, out, ckpt = _stream_places(spark, data_dir, "dedup_events")
+    return ST.dedup_events(spark, events_path, out, ckpt)
+
+
+def streaming_session_rollup(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Session summaries upserted from the event stream (replayed to the end)."""
+    events_path, out, ckpt = _stream_places(spark, data_dir, "session_rollup")
+    return ST.session_rollup(spark, events_path, out, ckpt, start, end)
+
+
+def streaming_journey_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """The journey table kept current from the event stream (replayed to the end)."""
+    events_path, out, ckpt = _stream_places(spark, data_dir, "journey_stream")
+    return ST.journey_stream(spark, events_path, out, ckpt, start, end)

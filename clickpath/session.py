@@ -57,3 +57,15 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Stable folder for streaming checkpoints, so a restarted job finds its progress.
+
+    This is the configured `spark.checkpoint.dir` itself (not the per-application
+    subfolder SparkContext creates under it).
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return (configured or checkpoint_dir(spark)).rstrip("/") + "/streams"

@@ -661,3 +661,15 @@ DEDUPE_EVENTS_SQL = "SELECT DISTINCT * FROM web_events"
 MERGE_INTRADAY_EVENTS_SQL = "WITH " + _MERGED + "\nSELECT * FROM merged"
 
 JOURNEY_SQL = JOURNEY_TABLE_SQL
+
+CO_VIEWED_ITEMS_SQL = _SESSION_ROWS + """,
+v AS (SELECT DISTINCT user_pseudo_id, sid, unnest(items).item_id AS item_id FROM e
+      WHERE event_name = 'view_item' AND sid IS NOT NULL),
+vv AS (SELECT * FROM v WHERE item_id IS NOT NULL),
+n AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS sessions
+      FROM vv a JOIN vv b ON a.user_pseudo_id IS NOT DISTINCT FROM b.user_pseudo_id AND a.sid = b.sid
+        AND a.item_id <> b.item_id
+      GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT item_id, rank::INTEGER AS rank, other_item_id, sessions FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY sessions DESC, other_item_id) AS rank FROM n) x
+WHERE rank <= 10"""

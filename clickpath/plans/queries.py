@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from clickpath.operators import actions as A
 from clickpath.operators import attribution as AT
 from clickpath.operators import events as EV
+from clickpath.operators import graph as GR
+from clickpath.operators import models as MO
 from clickpath.operators import journey as J
 from clickpath.operators import approx as AP
 from clickpath.operators import commerce as CO
@@ -464,3 +466,30 @@ def streaming_journey_attribution(spark, data_dir, start=DEFAULT_START, end=DEFA
     """The journey table kept current from the event stream (replayed to the end)."""
     events_path, out, ckpt = _stream_places(spark, data_dir, "journey_stream")
     return ST.journey_stream(spark, events_path, out, ckpt, start, end)
+
+
+# Models and graphs -------------------------------------------------------------
+
+
+def markov_channel_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return MO.markov_channel_attribution(events_in_range(spark, data_dir, start, end))
+
+
+def purchase_propensity(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return MO.purchase_propensity(events_in_range(spark, data_dir, start, end))
+
+
+def item_recommendations(spark, data_dir, k=10):
+    return MO.item_recommendations(all_events(spark, data_dir), products(spark, data_dir), k)
+
+
+def browser_segments(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=5):
+    return MO.browser_segments(events_in_range(spark, data_dir, start, end), k)
+
+
+def page_flow_rank(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return GR.page_flow_rank(events_in_range(spark, data_dir, start, end))
+
+
+def co_viewed_items(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=10):
+    return GR.co_viewed_items(events_in_range(spark, data_dir, start, end), k)

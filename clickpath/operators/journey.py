@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.params import session_id, source_medium
-from clickpath.operators.actions import discovery_rows, funnel_rows, label_of
+from clickpath.operators.actions import discovery_rule, funnel_stage, label_of
 from clickpath.operators.attribution import attributed_rows
 from clickpath.rules import DEFAULT_RULES, LabelSet, Rules, label_set
+from clickpath.session import stage_table
 
 DIMENSIONS = ["category", "region", "city", "source_medium", "campaign_name"]
 MARKERS = ["impressions", "clicks", "pdpViews", "atw", "atb", "purchase"]
@@ -79,17 +80,69 @@ def stage_markers(stage: str = "stage", session: str = "session_id") -> list:
     return [F.when(F.col(stage) == i, F.col(session)).alias(m) for i, m in enumerate(MARKERS, start=1)]
 
 
+def event_core(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One narrow row per event with everything the journey needs.
+
+    The nested record (parameter arrays, items, structs) is parsed once here;
+    skus, revenue and quantity are kept only on the events that use them.
+    """
+    stage = funnel_stage(rules)
+    is_purchase = stage == len(rules.funnel_events)
+    return events.select(
+        "user_pseudo_id",
+        session_id().alias("session_id"),
+        F.col("event_timestamp").alias("ts"),
+        discovery_rule(rules).alias("rule"),
+        stage.alias("stage"),
+        F.when(stage.isNotNull(), F.col("items.item_id")).alias("skus"),
+        F.col("device.category").alias("category"),
+        F.col("geo.region").alias("region"),
+        F.col("geo.city").alias("city"),
+        source_medium().alias("source_medium"),
+        F.col("traffic_source.name").alias("campaign_name"),
+        F.when(is_purchase, F.col("ecommerce.purchase_revenue")).alias("revenue"),
+        F.when(is_purchase, F.col("ecommerce.total_item_quantity")).alias("quantity"),
+    )
+
+
+def core_discovery(core: DataFrame) -> DataFrame:
+    return core.where(F.col("rule").isNotNull()).select("user_pseudo_id", "session_id", "ts", "rule")
+
+
+def core_funnel(core: DataFrame) -> DataFrame:
+    return core.where(F.col("stage").isNotNull() & F.col("session_id").isNotNull()).select(
+        "user_pseudo_id", "session_id", "ts", "stage", F.explode("skus").alias("sku")
+    )
+
+
+def core_dimensions(core: DataFrame) -> DataFrame:
+    return core.groupBy("session_id").agg(*[F.max(c).alias(c) for c in DIMENSIONS])
+
+
+def core_purchase_metrics(core: DataFrame, purchase_stage: int) -> DataFrame:
+    rows = core.where(F.col("stage") == purchase_stage).select(
+        "session_id", "revenue", "quantity", F.explode("skus").alias("sku")
+    )
+    return rows.groupBy("session_id", "sku").agg(
+        F.sum("revenue").alias("revenue"), F.count("quantity").alias("items")
+    )
+
+
 def journey_rows(
     events: DataFrame, rules: Rules = DEFAULT_RULES, labels: LabelSet | str = "journey"
 ) -> DataFrame:
     """The 19-column journey table (unsorted) over `events`.
 
-    Events are expected to be restricted to the wanted shards already.
+    Events are expected to be restricted to the wanted shards already. The
+    nested events are read once into a narrow core table (written under the
+    checkpoint folder); discovery rows, funnel rows, session dimensions and
+    purchase metrics all read that core.
     """
     labels = label_set(labels)
-    credited = attributed_rows(funnel_rows(events, rules), discovery_rows(events, rules))
-    enriched = credited.join(session_dimensions(events), "session_id", "left").join(
-        purchase_metrics(events, rules.funnel_events[-1][0]), ["session_id", "sku"], "left"
+    core = stage_table(event_core(events, rules), "journey-core")
+    credited = attributed_rows(core_funnel(core), core_discovery(core))
+    enriched = credited.join(core_dimensions(core), "session_id", "left").join(
+        core_purchase_metrics(core, len(rules.funnel_events)), ["session_id", "sku"], "left"
     )
     return enriched.select(
         "session_id",

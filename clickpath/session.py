@@ -69,3 +69,18 @@ def stream_checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     return (configured or checkpoint_dir(spark)).rstrip("/") + "/streams"
+
+
+def stage_table(df, name: str = "stage"):
+    """Write `df` as Parquet under the checkpoint folder and continue from the files.
+
+    Used for narrow intermediate tables that several branches read: the costly
+    upstream (parsing nested events) runs once, later reads prune columns, and
+    the lineage stops at the files.
+    """
+    import uuid
+
+    root = checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

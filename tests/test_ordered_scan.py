@@ -25,7 +25,7 @@ def test_matches_single_window(spark):
     order = [F.col("ts").asc(), F.col("id").asc()]
     got = ordered_scan(
         df, by=["k"], order=order, row_number="rn",
-        running_max={"run": "v"}, previous_max={"prev": "v"}, num_partitions=7,
+        running_max={"run": "v"}, previous_max={"prev": "v"}, num_partitions=7, hot_group_rows=None,
     )
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = df.select(
@@ -50,3 +50,14 @@ def test_hot_key_is_split(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, ts long")
     assert ordered_scan(df, by=["k"], order=[F.col("ts")], row_number="rn").count() == 0
+
+
+def test_small_groups_take_the_plain_window(spark):
+    df = spark.createDataFrame(_rows(), "k string, ts long, id long, v long")
+    order = [F.col("ts").asc(), F.col("id").asc()]
+    sliced = ordered_scan(df, by=["k"], order=order, row_number="rn", hot_group_rows=None)
+    plain = ordered_scan(df, by=["k"], order=order, row_number="rn", hot_group_rows=10_000)
+    hot_only_sliced = ordered_scan(df, by=["k"], order=order, row_number="rn", hot_group_rows=100)
+    cols = ["k", "ts", "id", "rn"]
+    rows = [sorted(map(tuple, d.select(cols).collect()), key=str) for d in (sliced, plain, hot_only_sliced)]
+    assert rows[0] == rows[1] == rows[2]

@@ -35,7 +35,7 @@ from clickpath.sources.events import (
     restrict_shard_dates,
 )
 from clickpath.plans.refresh import refresh_journey
-from clickpath.session import stream_checkpoint_root
+from clickpath.session import stage_table, stream_checkpoint_root
 from clickpath.streaming import jobs as ST
 from clickpath.sources.tables import read_table, replace_table, table_location
 
@@ -122,14 +122,15 @@ def action_log(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def _funnel_and_discovery(spark, data_dir, start, end):
-    events = events_in_range(spark, data_dir, start, end)
-    return A.funnel_rows(events, DEFAULT_RULES), A.discovery_rows(events, DEFAULT_RULES)
+    """Funnel and discovery rows read from one staged parse of the nested events."""
+    core = stage_table(J.event_core(events_in_range(spark, data_dir, start, end), DEFAULT_RULES), "core")
+    return J.core_funnel(core), J.core_discovery(core)
 
 
 def number_discoveries(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Each browser's discovery actions numbered in time order across its sessions."""
     events = events_in_range(spark, data_dir, start, end)
-    numbered = AT.number_discoveries(A.discovery_rows(events))
+    numbered = AT.number_discoveries(A.discovery_rows(events, DEFAULT_RULES))
     return numbered.select(
         "user_pseudo_id",
         "session_id",

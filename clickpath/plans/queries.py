@@ -84,22 +84,27 @@ def restrict_shard_dates_query(
 
 
 def event_session_ids(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each event's supplied session id from its parameter array."""
     return EV.event_session_ids(events_in_range(spark, data_dir, start, end))
 
 
 def landing_pages(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each session start with its lower-cased landing page title and URL."""
     return EV.landing_pages(events_in_range(spark, data_dir, start, end))
 
 
 def item_events(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """One row per event and item, with the event's order totals on every item."""
     return EV.item_events(events_in_range(spark, data_dir, start, end))
 
 
 def event_context(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """One flat row per event: device class, place, channel, campaign and landing page."""
     return EV.event_context(events_in_range(spark, data_dir, start, end))
 
 
 def flatten_event_params(spark, data_dir):
+    """One row per event parameter, with its 1-based position and values."""
     return EV.flatten_event_params(all_events(spark, data_dir))
 
 
@@ -107,14 +112,17 @@ def flatten_event_params(spark, data_dir):
 
 
 def discovery_actions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """The four discovery actions with their journey and Sankey labels."""
     return A.discovery_actions(events_in_range(spark, data_dir, start, end))
 
 
 def funnel_actions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """The six funnel stages, one row per event item with a known session."""
     return A.funnel_actions(events_in_range(spark, data_dir, start, end))
 
 
 def action_log(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Discovery and funnel actions stacked in one shape; '' marks what does not apply."""
     return A.action_log(events_in_range(spark, data_dir, start, end))
 
 
@@ -141,11 +149,13 @@ def number_discoveries(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def anchored_funnel_ranks(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each funnel row with the discovery number that anchors or last anchored it in its session."""
     funnel, discovery = _funnel_and_discovery(spark, data_dir, start, end)
     return AT.anchored_funnel_ranks(funnel, discovery)
 
 
 def discovery_lookup(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Distinct discovery labels behind each session's discovery numbers."""
     events = events_in_range(spark, data_dir, start, end)
     lookup = AT.discovery_lookup_rows(AT.number_discoveries(A.discovery_rows(events)))
     return lookup.select(
@@ -156,21 +166,25 @@ def discovery_lookup(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def attribute_actions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, labels="journey"):
+    """Every funnel row credited to a discovery action, else to plain navigation."""
     funnel, discovery = _funnel_and_discovery(spark, data_dir, start, end)
     return AT.attribute_actions(funnel, discovery, labels)
 
 
 def last_touch_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each funnel row credited to the latest discovery action at or before it in its session."""
     funnel, discovery = _funnel_and_discovery(spark, data_dir, start, end)
     return AT.labelled(AT.last_touch_rows(funnel, discovery), "journey")
 
 
 def first_touch_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each funnel row credited to the first discovery action of its browser's session."""
     funnel, discovery = _funnel_and_discovery(spark, data_dir, start, end)
     return AT.labelled(AT.first_touch_rows(funnel, discovery), "journey")
 
 
 def linear_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Purchases and revenue split equally over the discovery methods used before buying."""
     events = events_in_range(spark, data_dir, start, end)
     purchases = events.where(F.col("event_name") == "purchase").select(
         "user_pseudo_id",
@@ -185,10 +199,12 @@ def linear_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def session_dimensions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """One device class, region, city, channel and campaign per session id."""
     return J.session_dimensions(events_in_range(spark, data_dir, start, end))
 
 
 def purchase_metrics(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Summed order revenue and quantity records per session and purchased sku."""
     return J.purchase_metrics(events_in_range(spark, data_dir, start, end))
 
 
@@ -221,6 +237,7 @@ def replace_result_table(spark, data_dir, name="journey_result", target=None):
 
 
 def sankey_links(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Total Sankey edge weight per source and target node."""
     return J.sankey_links(J.sankey_rows(events_in_range(spark, data_dir, start, end)))
 
 
@@ -228,42 +245,52 @@ def sankey_links(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def discovery_pdp_views(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Product-detail views credited to each discovery method."""
     return R.discovery_pdp_views(attribute_actions(spark, data_dir, start, end))
 
 
 def discovery_volume(spark, data_dir, by=None):
+    """Journey rows, distinct sessions and share of all rows per discovery method."""
     return R.discovery_volume(journey(spark, data_dir), by)
 
 
 def funnel_summary(spark, data_dir, by=None):
+    """Distinct sessions at each funnel stage per discovery method."""
     return R.funnel_summary(journey(spark, data_dir), by)
 
 
 def conversion_rate(spark, data_dir, by=None):
+    """Purchasing sessions over product-view sessions per discovery method."""
     return R.conversion_rate(journey(spark, data_dir), by)
 
 
 def revenue_per_unit(spark, data_dir, by=None):
+    """Revenue per recorded unit on purchase rows per discovery method."""
     return R.revenue_per_unit(journey(spark, data_dir), by)
 
 
 def value_per_purchase(spark, data_dir, by=None):
+    """Purchase revenue per purchasing session per discovery method."""
     return R.value_per_purchase(journey(spark, data_dir), by)
 
 
 def pdp_volume_rank(spark, data_dir, by=None):
+    """Discovery methods ranked by the product-detail views credited to them."""
     return R.pdp_volume_rank(journey(spark, data_dir), by)
 
 
 def channel_landing_drivers(spark, data_dir):
+    """Listing- and product-page landings by channel and campaign, with later views and purchases."""
     return R.channel_landing_drivers(journey(spark, data_dir))
 
 
 def sku_funnel_report(spark, data_dir):
+    """Stage volumes and purchase metrics per sku and discovery method."""
     return R.sku_funnel_report(journey(spark, data_dir))
 
 
 def category_funnel_report(spark, data_dir):
+    """Journey stage volumes per product category and discovery method."""
     return R.category_funnel_report(journey(spark, data_dir), products(spark, data_dir))
 
 
@@ -285,30 +312,37 @@ def validate_events(spark, data_dir, clean_target=None, quarantine_target=None):
 
 
 def data_quality_audit(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Collection gaps per daily shard: missing sessions, items, skus and unanchored actions."""
     return Q_.data_quality_audit(events_in_range(spark, data_dir, start, end))
 
 
 def late_arrivals_report(spark, data_dir):
+    """Rows per shard that belong to an earlier or later event date."""
     return Q_.late_arrivals_report(all_events(spark, data_dir))
 
 
 def duplicate_transactions(spark, data_dir):
+    """Order ids recorded by more than one purchase event."""
     return Q_.duplicate_transactions(all_events(spark, data_dir))
 
 
 def session_id_collisions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Session ids shared by several browsers."""
     return Q_.session_id_collisions(events_in_range(spark, data_dir, start, end))
 
 
 def session_dimension_conflicts(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Session ids whose events disagree on device class, region or city."""
     return Q_.session_dimension_conflicts(events_in_range(spark, data_dir, start, end))
 
 
 def top_browsers_by_volume(spark, data_dir, k=10):
+    """The browsers with the most events, to spot agents and bots."""
     return Q_.top_browsers_by_volume(all_events(spark, data_dir), k)
 
 
 def unknown_skus(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Item ids in events that the product catalog does not know."""
     return Q_.unknown_skus(events_in_range(spark, data_dir, start, end), products(spark, data_dir))
 
 
@@ -327,54 +361,67 @@ def merge_intraday_events(spark, data_dir):
 
 
 def session_summary(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Time span, events, page views, engagement and purchases per session."""
     return SE.session_summary(events_in_range(spark, data_dir, start, end))
 
 
 def gap_sessionization(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Sessions rebuilt from 30-minute inactivity gaps per browser."""
     return SE.gap_sessionization(events_in_range(spark, data_dir, start, end))
 
 
 def landing_page_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Sessions, bounces and bounce rate per landing page."""
     return SE.landing_page_report(events_in_range(spark, data_dir, start, end))
 
 
 def exit_page_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Pages on which sessions end, with their share of sessions."""
     return SE.exit_page_report(events_in_range(spark, data_dir, start, end))
 
 
 def daily_funnel_trend(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Distinct sessions and events per day and funnel stage."""
     return SE.daily_funnel_trend(events_in_range(spark, data_dir, start, end))
 
 
 def top_session_paths(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=20):
+    """The most common ordered sets of funnel stages that sessions reach."""
     return SE.top_session_paths(events_in_range(spark, data_dir, start, end), k)
 
 
 def item_list_ctr(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """List impressions, clicks, product views and click-through rate per product."""
     return SE.item_list_ctr(events_in_range(spark, data_dir, start, end))
 
 
 def search_term_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Site-search terms with their sessions and the sessions that bought afterwards."""
     return SE.search_term_report(events_in_range(spark, data_dir, start, end))
 
 
 def cart_abandonment(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Sessions with a basket add but no purchase, per device class."""
     return SE.cart_abandonment(events_in_range(spark, data_dir, start, end))
 
 
 def time_to_purchase(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Time from each buying session's first event to its first purchase."""
     return SE.time_to_purchase(events_in_range(spark, data_dir, start, end))
 
 
 def new_vs_returning(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Active browsers per day split into new and returning."""
     return SE.new_vs_returning(events_in_range(spark, data_dir, start, end))
 
 
 def acquisition_cohorts(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Weekly retention of browsers by the Monday of their first visit."""
     return SE.acquisition_cohorts(events_in_range(spark, data_dir, start, end))
 
 
 def ordered_funnel(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Sessions passing product view, basket add, checkout and purchase in order."""
     return SE.ordered_funnel(events_in_range(spark, data_dir, start, end))
 
 
@@ -382,22 +429,27 @@ def ordered_funnel(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def transaction_revenue_daily(spark, data_dir):
+    """Orders and revenue per day, counting each order once."""
     return CO.transaction_revenue_daily(all_events(spark, data_dir))
 
 
 def browser_value_rfm(spark, data_dir, as_of="2021-01-31"):
+    """Recency, frequency and monetary value of each buying browser's orders."""
     return CO.browser_value_rfm(all_events(spark, data_dir), as_of)
 
 
 def additive_item_revenue(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each purchase's order total split over its items by price times quantity."""
     return CO.additive_item_revenue(events_in_range(spark, data_dir, start, end))
 
 
 def promotion_audit(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Views, clicks, click-through rate, buying sessions and out-of-window use per promotion."""
     return CO.promotion_audit(events_in_range(spark, data_dir, start, end), promotions(spark, data_dir))
 
 
 def frequently_bought_together(spark, data_dir, min_baskets=5):
+    """Product pairs bought together in at least five orders, with support, confidence and lift."""
     return CO.frequently_bought_together(all_events(spark, data_dir), min_baskets)
 
 
@@ -405,14 +457,17 @@ def frequently_bought_together(spark, data_dir, min_baskets=5):
 
 
 def approx_daily_browsers(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Distinct active browsers per day, estimated with HyperLogLog++."""
     return AP.approx_daily_browsers(events_in_range(spark, data_dir, start, end))
 
 
 def approx_session_duration_quantiles(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Median, 90th and 99th percentile session duration per device class."""
     return AP.approx_session_duration_quantiles(events_in_range(spark, data_dir, start, end))
 
 
 def approx_top_items(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Products holding at least 1% of all product-view items, with their counts."""
     return AP.approx_top_items(events_in_range(spark, data_dir, start, end))
 
 
@@ -473,24 +528,30 @@ def streaming_journey_attribution(spark, data_dir, start=DEFAULT_START, end=DEFA
 
 
 def markov_channel_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Removal effect of each discovery method in a Markov model of session paths."""
     return MO.markov_channel_attribution(events_in_range(spark, data_dir, start, end))
 
 
 def purchase_propensity(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Purchase score per session from its behaviour before any basket add."""
     return MO.purchase_propensity(events_in_range(spark, data_dir, start, end))
 
 
 def item_recommendations(spark, data_dir, k=10):
+    """Ten ranked product recommendations per evaluated browser."""
     return MO.item_recommendations(all_events(spark, data_dir), products(spark, data_dir), k)
 
 
 def browser_segments(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=5):
+    """K-means behaviour segments of browsers for personalisation."""
     return MO.browser_segments(events_in_range(spark, data_dir, start, end), k)
 
 
 def page_flow_rank(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """PageRank of site pages over observed page-to-page navigation."""
     return GR.page_flow_rank(events_in_range(spark, data_dir, start, end))
 
 
 def co_viewed_items(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=10):
+    """For each product, the products most often viewed in the same session."""
     return GR.co_viewed_items(events_in_range(spark, data_dir, start, end), k)

@@ -495,9 +495,20 @@ def incremental_journey_refresh(spark, data_dir, end=DEFAULT_END, target=None):
 
 
 def _stream_places(spark, data_dir, name):
+    """Source, output and checkpoint of a stream over `data_dir`.
+
+    With a configured spark.checkpoint.dir the output is a warehouse table that
+    outlives the application; without one the checkpoint belongs to this
+    application, so the output is kept beside it and a new run starts afresh.
+    """
     events_path = table_path(data_dir, "web_events")
     tag = hashlib.sha1(os.path.abspath(events_path).encode()).hexdigest()[:12]
-    return events_path, table_location(spark, f"{name}_{tag}"), f"{stream_checkpoint_root(spark)}/{name}_{tag}"
+    checkpoint = f"{stream_checkpoint_root(spark)}/{name}_{tag}"
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    output = table_location(spark, f"{name}_{tag}") if configured else f"{checkpoint}/output"
+    return events_path, output, checkpoint
 
 
 def streaming_hourly_funnel(spark, data_dir):

@@ -11,9 +11,9 @@ MOST_DIFFERENT places are not compared further. With the values below a pair of
 similarity 0.8 is missed with a chance of less than 1e-5.
 
 Documents with equal sets count as one node. Documents sharing a key are not
-paired with each other: each is compared with the bucket's leader, and only
-members of a bucket that are still in different components afterwards are
-compared further, until none are left. Every link is confirmed on the full sets.
+paired with each other: each is compared with the bucket's leader. Members of a
+bucket that are in different components afterwards are compared further where
+they also share a rare shingle. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components
@@ -62,7 +62,7 @@ def shingle_sets(block, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature_keys(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each (non-empty) set its index keys, and its signature with 8 bits a place, 8 places to a long."""
+    """For each (non-empty) set its index keys, and its signature with 7 bits a place, 7 places to a long."""
     places = np.empty((CHUNKS * CHUNK_PLACES, len(first) - 1), dtype=np.uint64)
     for i, (a, b) in enumerate(zip(_FACTORS, _SHIFTS, strict=True)):
         places[i] = mix(np.minimum.reduceat(sets * a + b, first[:-1])) >> np.uint64(64 - BITS)
@@ -73,7 +73,10 @@ def signature_keys(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
             for place in kept:
                 key = mix(key * np.uint64(1 << BITS) + places[chunk * CHUNK_PLACES + place] + np.uint64(1))
             keys.append(key)
-    return np.stack(keys, axis=1), np.ascontiguousarray(places.T.astype(np.uint8)).view(np.uint64)
+    packed = np.zeros((len(first) - 1, -(-len(places) // 7)), dtype=np.uint64)
+    for i, place in enumerate(places):
+        packed[:, i // 7] |= (place & np.uint64(0x7F)) << np.uint64(8 * (i % 7))
+    return np.stack(keys, axis=1), packed
 
 
 def _lists(full: np.ndarray, rows: np.ndarray) -> pa.Array:
@@ -84,13 +87,12 @@ def _lists(full: np.ndarray, rows: np.ndarray) -> pa.Array:
 
 def places_differing(left: str, right: str) -> Column:
     """Number of places in which two packed signatures differ."""
-    ones = F.lit(0x0101010101010101)
     total = F.lit(0)
-    for i in range(CHUNKS * CHUNK_PLACES // 8):
-        x = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
-        for shift in (4, 2, 1):  # the lowest bit of each byte becomes 1 where any bit of it is
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total = total + F.bit_count(x.bitwiseAND(ones))
+    for i in range(-(-CHUNKS * CHUNK_PLACES // 7)):
+        different = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        # Adding 0x7F carries into a byte's free top bit where its place differs.
+        carried = (different + F.lit(0x007F7F7F7F7F7F7F)).bitwiseAND(F.lit(0x0080808080808080))
+        total = total + F.bit_count(carried)
     return total
 
 
@@ -166,6 +168,33 @@ def _outsiders(members: DataFrame) -> DataFrame:
     return members.join(largest, "key").where("component <> largest").select(members.columns)
 
 
+def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets by rare shingles for what the index buckets left open.
+
+    Two sets that share `percent` of their shingles also share one among the
+    rarest (100 - percent) % of each, in one common order. Groups that have only
+    a frequent passage in common therefore never meet again here.
+    """
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = stage_table(
+        members.join(mixed.select("key"), "key").groupBy("node", "component", "n_shingles")
+        .agg(F.first("signature").alias("signature")),
+        "open-nodes",
+    )
+    shingles = stage_table(
+        nodes.join(sets, F.col("node") == F.col("doc_id")).select("node", "n_shingles", F.explode("shingles").alias("key")),
+        "open-shingles",
+    )
+    rarest = Window.partitionBy("node").orderBy("count", "key")
+    rare = (
+        shingles.join(shingles.groupBy("key").count(), "key")
+        .withColumn("place", F.row_number().over(rarest))
+        .where(F.col("place") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1)
+        .where("count > 1")
+    )
+    return stage_table(rare.select("key", "node").join(nodes, "node"), "rare-shingles")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with the near-duplicate component it belongs to.
 
@@ -216,6 +245,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             )
         else:
             # What is left of a bucket's largest component needs no comparison within itself.
+            members = _rare_shingle_buckets(members, sets, percent)
             partners = stage_table(_outsiders(members).select("key", *other), "outsiders")
         sizes = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
         near = places_differing("signature", "other_signature") <= MOST_DIFFERENT

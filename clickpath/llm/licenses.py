@@ -4,7 +4,8 @@ Every licence template is a run of words. Its index holds the template's words
 with their positions, rarest first by inverse document frequency in the scanned
 corpus. A text is searched in three steps, all inside Spark's own functions:
 
-1. look up only the words that are some template's rarest word (its anchor);
+1. look up only the words that are the rarest word some template cannot do without
+   (its anchor);
 2. each hit proposes a template start (`position in text - position in template`);
    the template's other rare words must stand at the same relative positions;
 3. the template's key phrases must stand there word by word.
@@ -89,10 +90,23 @@ def _idf(total: int, n: int) -> float:
     return math.log((total + 1) / (n + 0.5)) + 1e-6
 
 
+def _anchor(template: Template, weights: dict[str, float]) -> int:
+    """Position of the rarest word among those that may not differ."""
+    parts = template.text.split()
+    fixed = range(len(parts)) if not template.keys else [
+        i for key in template.keys for i in range(_offset(parts, key.split()), _offset(parts, key.split()) + len(key.split()))
+    ]
+    return max(fixed, key=lambda i: (weights[parts[i]], -i))
+
+
+def _offset(parts: list[str], phrase: list[str]) -> int:
+    return next(i for i in range(len(parts)) if parts[i : i + len(phrase)] == phrase)
+
+
 def _starts(words: Column, hits: Column, template: Template, weights: dict[str, float]) -> Column:
     """Places where `template` stands: proposed by its anchor, checked by the other words and the key phrases."""
     parts = template.text.split()
-    anchor = max(range(len(parts)), key=lambda i: (weights[parts[i]], -i))
+    anchor = _anchor(template, weights)
     total = sum(weights[w] for w in parts)
     proposed = F.transform(
         F.filter(hits, lambda h: h["word"] == parts[anchor]), lambda h: h["at"] - F.lit(anchor)
@@ -113,7 +127,7 @@ def _starts(words: Column, hits: Column, template: Template, weights: dict[str,
         ok = agreed >= MIN_AGREEMENT * total
         for phrase in template.keys:
             key = phrase.split()
-            offset = next(i for i in range(len(parts)) if parts[i : i + len(key)] == key)
+            offset = _offset(parts, key)
             for i in range(offset, offset + len(key)):
                 ok = ok & at(i)
         return ok
@@ -138,8 +152,7 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     """
     templates = phrases + notices
     weights = word_weights(docs, templates)
-    anchors = sorted({max(t.text.split(), key=lambda w: weights[w]) for t in templates})
-    # Equal weights must give the same anchor here and in _starts: both take the first rarest word.
+    anchors = sorted({t.text.split()[_anchor(t, weights)] for t in templates})
     indexed = F.array(*[F.lit(w) for w in anchors])
 
     words = docs.select("doc_id", text_words(F.col("text")).alias("words"))

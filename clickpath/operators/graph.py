@@ -66,7 +66,7 @@ def page_flow_rank(
     pages = events.where(F.col("event_name") == "page_view").select(page_of().alias("page")).distinct()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     links = materialize(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
+        join_null_safe(edges, out_w, ["src"], "inner").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
     )
     has_out = out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out"))
     nodes = materialize(
@@ -77,7 +77,7 @@ def page_flow_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "page string, score double")
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")).persist()
+    held = ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")).persist()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
         contrib = ranks.join(links, ranks["page"].eqNullSafe(links["src"])).groupBy("dst").agg(
@@ -95,49 +95,39 @@ def page_flow_rank(
             F.max(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
         ).first()
-        ranks.unpersist()
-        ranks = new.drop("old")
+        held.unpersist()
+        held, ranks = new, new.drop("old")
         dangling = stats.dangling or 0.0
         if stats.delta is not None and stats.delta <= tol:
-            break
-    return ranks.select("page", "score")
+            return ranks.select("page", "score")
+    raise RuntimeError(f"page ranks still change by {stats.delta} after {max_iter} iterations")
 
 
 def co_viewed_items(events: DataFrame, k: int = 10, min_sessions: int = 2) -> DataFrame:
     """Per product, the k products most often viewed in the same session.
 
-    n(a, b) = sessions whose product views include both a and b, read off the
-    Gram matrix of the 0/1 session-by-item matrix.
+    Products seen in fewer than `min_sessions` sessions cannot reach the limit and
+    leave first. The rest are paired within each session by an equi-join; a
+    session has at most as many distinct products as the catalog.
     """
-    from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
-
-    spark = events.sparkSession
     views = events.where(F.col("event_name") == "view_item").select(
         "user_pseudo_id", session_id().alias("session_id"), F.explode("items.item_id").alias("item_id")
     ).where(F.col("session_id").isNotNull() & F.col("item_id").isNotNull()).distinct()
     views = materialize(views)
-    items = views.select("item_id").distinct()
-    # Dense item indices: the item dimension is bounded by the catalog and its variants.
-    item_ix = materialize(items.withColumn("j", (F.row_number().over(Window.orderBy("item_id")) - 1).cast("long")))
-    sessions = views.select(*SESSION).distinct()
-    session_ix = spark.createDataFrame(
-        sessions.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1])),
-        "user_pseudo_id string, session_id bigint, i long",
-    )
-    cells = join_null_safe(views, session_ix, SESSION, "inner").join(item_ix, "item_id").select("i", "j")
-    matrix = CoordinateMatrix(cells.rdd.map(lambda r: MatrixEntry(r.i, r.j, 1.0))).toBlockMatrix(1024, 1024)
-    gram = matrix.transpose().multiply(matrix).toCoordinateMatrix().entries
-    pairs = spark.createDataFrame(
-        gram.filter(lambda e: e.i != e.j and e.value >= min_sessions).map(lambda e: (e.i, e.j, int(round(e.value)))),
-        "a long, b long, sessions long",
+    often = views.groupBy("item_id").count().where(F.col("count") >= min_sessions).select("item_id")
+    left = views.join(often, "item_id")
+    right = left.withColumnRenamed("item_id", "other_item_id")
+    pairs = join_null_safe(left, right, SESSION, "inner").where("item_id < other_item_id")
+    counted = materialize(
+        pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("sessions"))
+        .where(F.col("sessions") >= min_sessions)
     )
-    named = (
-        pairs.join(item_ix.select(F.col("j").alias("a"), F.col("item_id")), "a")
-        .join(item_ix.select(F.col("j").alias("b"), F.col("item_id").alias("other_item_id")), "b")
+    both_ways = counted.unionAll(
+        counted.select(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"), "sessions")
     )
     order = Window.partitionBy("item_id").orderBy(F.col("sessions").desc(), F.col("other_item_id").asc())
     return (
-        named.withColumn("rank", F.row_number().over(order))
+        both_ways.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("item_id", F.col("rank").cast("int"), "other_item_id", "sessions")
     )

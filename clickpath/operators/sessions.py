@@ -244,7 +244,7 @@ def search_term_report(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def cart_abandonment(events: DataFrame) -> DataFrame:
-    """Sessions with a basket add but no purchase, per device class."""
+    """Sessions with a basket add but no purchase, per device class; the rate is NULL where no session has one."""
     rows = with_session(events, "event_name", F.col("device.category").alias("category")).where(
         F.col("session_id").isNotNull()
     )
@@ -254,13 +254,12 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         F.bool_or(F.col("event_name") == "purchase").alias("bought"),
     )
     return (
-        per_session.where("cart")
-        .groupBy("device_category")
+        per_session.groupBy("device_category")
         .agg(
-            F.count(F.lit(1)).alias("cart_sessions"),
-            F.count_if(~F.col("bought")).alias("abandoned"),
+            F.count_if("cart").alias("cart_sessions"),
+            F.count_if(F.col("cart") & ~F.col("bought")).alias("abandoned"),
         )
-        .withColumn("abandonment_rate", F.col("abandoned") / F.col("cart_sessions"))
+        .withColumn("abandonment_rate", F.try_divide("abandoned", "cart_sessions"))
     )
 
 

@@ -410,9 +410,10 @@ CART_ABANDONMENT_SQL = _SESSION_ROWS + """,
 s AS (SELECT user_pseudo_id, sid, max(device.category) AS device_category,
         bool_or(event_name = 'add_to_cart') AS cart, bool_or(event_name = 'purchase') AS bought
       FROM e WHERE sid IS NOT NULL GROUP BY ALL)
-SELECT device_category, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT bought) AS abandoned,
-  count(*) FILTER (WHERE NOT bought) / count(*) AS abandonment_rate
-FROM s WHERE cart GROUP BY device_category"""
+SELECT device_category, count(*) FILTER (WHERE cart) AS cart_sessions,
+  count(*) FILTER (WHERE cart AND NOT bought) AS abandoned,
+  count(*) FILTER (WHERE cart AND NOT bought) / nullif(count(*) FILTER (WHERE cart), 0) AS abandonment_rate
+FROM s GROUP BY device_category"""
 
 TIME_TO_PURCHASE_SQL = _SESSION_ROWS + """,
 s AS (SELECT user_pseudo_id, sid, min(ts) AS first_ts,

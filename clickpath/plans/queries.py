@@ -215,25 +215,27 @@ def journey(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, labels="journ
 
 def journey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=None):
     """Build the journey table, store it (atomic replace, sorted) and return the stored rows."""
-    target = target or table_location(spark, "journey_grouped")
+    name = None if target else "journey_grouped"
+    target = target or table_location(spark, name)
     rows = J.order_journey(journey(spark, data_dir, start, end))
-    replace_table(rows, target, {"start": start, "end": end})
+    replace_table(rows, target, {"start": start, "end": end}, name)
     return read_table(spark, target)
 
 
 def sankey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=None):
     """Build the Sankey edge table, store it (atomic replace) and return the stored rows."""
-    target = target or table_location(spark, "sankey_grouped")
+    name = None if target else "sankey_grouped"
+    target = target or table_location(spark, name)
     rows = J.sankey_rows(events_in_range(spark, data_dir, start, end))
-    replace_table(rows, target, {"start": start, "end": end})
+    replace_table(rows, target, {"start": start, "end": end}, name)
     return read_table(spark, target)
 
 
 def replace_result_table(spark, data_dir, name="journey_result", target=None):
     """Store the journey rows as a named table (created or wholly replaced) and read it back."""
     target = target or table_location(spark, name)
-    replace_table(journey(spark, data_dir), target, {"source": "journey"})
-    return read_table(spark, target)
+    replace_table(journey(spark, data_dir), target, {"source": "journey"}, name)
+    return spark.table(name)
 
 
 def sankey_links(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
@@ -525,13 +527,13 @@ def streaming_event_dedup(spark, data_dir):
 
 def streaming_session_rollup(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Session summaries upserted from the event stream (replayed to the end)."""
-    events_path, out, ckpt = _stream_places(spark, data_dir, "session_rollup")
+    events_path, out, ckpt = _stream_places(spark, data_dir, f"session_rollup_{start}_{end}")
     return ST.session_rollup(spark, events_path, out, ckpt, start, end)
 
 
 def streaming_journey_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """The journey table kept current from the event stream (replayed to the end)."""
-    events_path, out, ckpt = _stream_places(spark, data_dir, "journey_stream")
+    events_path, out, ckpt = _stream_places(spark, data_dir, f"journey_stream_{start}_{end}")
     return ST.journey_stream(spark, events_path, out, ckpt, start, end)
 
 

@@ -79,12 +79,9 @@ def replace_table(
 
 def _register(spark: SparkSession, name: str, data_path: str) -> None:
     quoted = "`" + name.replace("`", "``") + "`"
-    path = data_path.replace("'", "\\'")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {quoted}")
-    else:
-        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+    path = data_path.replace("`", "``")
+    # One catalog change swaps columns and rows together; readers see the old version or the new one.
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{path}`")
 
 
 def current_commit(spark: SparkSession, location: str) -> Row | None:

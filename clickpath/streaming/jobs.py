@@ -10,10 +10,13 @@ keeps running and the caller owns the returned StreamingQuery.
 from __future__ import annotations
 
 import os
+import time
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from clickpath.functions.params import hit_time, session_id
 from clickpath.operators.actions import funnel_stage, label_of
@@ -23,7 +26,7 @@ from clickpath.sources.events import read_event_shards
 from clickpath.sources.schema import WEB_EVENTS
 from clickpath.sources.tables import commit_properties, current_commit, read_table, replace_table
 
-LATENESS = "4 days"
+LATENESS_DAYS = 4
 
 
 def stream_path(path: str) -> str:
@@ -67,56 +70,81 @@ def _hourly(rows: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "stage", "events")
 
 
+HOURLY = StructType([
+    StructField("window_start", TimestampType()), StructField("stage", StringType()), StructField("events", LongType()),
+])
+
+
+def _read_if_any(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files under `path`, or no rows before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _store_batch(rows: DataFrame, path: str, number: int) -> None:
+    """Store a micro-batch's result under its number and a run of its own; nothing is overwritten."""
+    rows.write.parquet(f"{path}/batch={number}/run={time.time_ns()}")
+
+
+def _stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stored results with their `batch`; of a batch that ran again after a stop only the last run counts."""
+    keys = [StructField("batch", LongType()), StructField("run", LongType())]
+    rows = _read_if_any(spark, path, StructType([*schema.fields, *keys]))
+    last = rows.groupBy("batch").agg(F.max("run").alias("run"))  # one row per micro-batch
+    return rows.join(F.broadcast(last), ["batch", "run"], "left_semi").select(*schema.fieldNames(), "batch")
+
+
 def hourly_funnel(
     spark: SparkSession,
     events_path: str,
     output: str,
     checkpoint: str,
-    lateness: str = LATENESS,
+    lateness_days: int = LATENESS_DAYS,
     trigger_once: bool = True,
 ) -> DataFrame:
-    """Funnel-stage events per UTC hour, each window written once when it is final.
+    """Funnel-stage events per UTC hour; a window is stored once, when it is final.
 
-    Append mode with a watermark `lateness` behind the newest event time emits
-    a window once no allowed row can still reach it. When a bounded replay has
-    consumed every shard, the windows still open are final as well; `drain`
-    computes exactly those from the newest rows and stores them beside the
-    stream output (replaced on every run, so a rerun never doubles them).
+    Files may arrive in any order, so no row is judged by the order it is read in:
+    every micro-batch stores its own hourly counts under its batch number, and `close_hourly_windows` adds
+    them up once the available shards are read.
     """
-    rows = hourly_stage_counts(event_stream(spark, events_path)).withWatermark("hit_time", lateness)
-    writer = (
-        _hourly(rows).writeStream.outputMode("append").format("parquet")
-        .option("path", f"{output}/closed").option("checkpointLocation", checkpoint)
-    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        _store_batch(_hourly(hourly_stage_counts(batch)), f"{output}/parts", number)
+
+    writer = event_stream(spark, events_path).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     query = _run(writer, trigger_once)
     if not trigger_once:
         return query
-    return drain_hourly_funnel(spark, events_path, output)
+    return close_hourly_windows(spark, output, lateness_days)
 
 
-def drain_hourly_funnel(spark: SparkSession, events_path: str, output: str) -> DataFrame:
-    """After the stream has consumed every shard: store the windows it left open; return all."""
-    closed_schema = "window_start timestamp, stage string, events bigint"
-    try:
-        closed = spark.read.schema(closed_schema).parquet(f"{output}/closed")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        closed = spark.createDataFrame([], closed_schema)
-    last_end = closed.agg(F.max("window_start").alias("m")).first().m
-    events = read_event_shards(spark, events_path)
-    if last_end is not None:
-        # A row of a window after the last closed one lies in a shard no earlier
-        # than the day before (shards follow the shop clock, which trails UTC).
-        boundary = last_end + timedelta(hours=1)
-        first_shard = (boundary - timedelta(days=1)).strftime("%Y%m%d")
-        events = events.where(F.col("table_suffix") >= first_shard).where(
-            F.col("event_timestamp") >= F.lit(int(boundary.timestamp() * 1_000_000))
-        )
-    still_open = _hourly(hourly_stage_counts(events)).join(closed, ["window_start", "stage"], "left_anti")
-    still_open.write.mode("overwrite").parquet(f"{output}/drained")
-    drained = spark.read.schema(closed_schema).parquet(f"{output}/drained")
-    return closed.unionByName(drained)
+def close_hourly_windows(spark: SparkSession, output: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Store the windows that can no longer change; return them with the current counts of the open ones.
+
+    A window is final when it ended `lateness_days` before the newest one. Rows
+    that still reach a stored window are an error, never dropped.
+    """
+    parts = _stored_batches(spark, f"{output}/parts", HOURLY)
+    counts = parts.groupBy("window_start", "stage").agg(F.sum("events").alias("events"))
+    stored = _read_if_any(spark, f"{output}/closed", HOURLY)
+    newest = parts.agg(F.max("window_start")).first()[0]
+    if newest is None:
+        return stored
+    limit = newest - timedelta(days=lateness_days, hours=1)
+    final = counts.where(F.col("window_start") <= F.lit(limit))
+    last = stored.agg(F.max("window_start")).first()[0]
+    if last is not None:
+        late = final.where(F.col("window_start") <= F.lit(last)).exceptAll(stored)
+        if not late.isEmpty():
+            raise RuntimeError(f"events arrived more than {lateness_days} days late for windows already stored: {late.first()}")
+        final = final.where(F.col("window_start") > F.lit(last))
+    final.write.mode("append").parquet(f"{output}/closed")
+    return spark.read.schema(HOURLY).parquet(f"{output}/closed").unionByName(counts.where(F.col("window_start") > F.lit(limit)))
 
 
 # Deduplication ---------------------------------------------------------------
@@ -127,24 +155,28 @@ def dedup_events(
     events_path: str,
     output: str,
     checkpoint: str,
-    lateness: str = LATENESS,
     trigger_once: bool = True,
 ):
-    """Exact repeat rows removed as shards stream in; first copies are written at once.
+    """Exact repeat rows removed as shards stream in, in whatever order their files arrive.
 
-    Repeats carry the same event time, and no repeat arrives later than
-    `lateness`, so the deduplication state is bounded by the watermark.
+    Repeats name the same shard, so a micro-batch is compared with the stored rows
+    of its own shards only; there is no state that could expire.
     """
-    events = event_stream(spark, events_path).withColumn("_t", hit_time())
-    unique = events.withWatermark("_t", lateness).dropDuplicates([*WEB_EVENTS.fieldNames(), "_t"])
-    writer = (
-        unique.drop("_t").writeStream.outputMode("append").format("parquet")
-        .option("path", output).option("checkpointLocation", checkpoint)
-    )
+    row = F.sha2(F.to_json(F.struct(*WEB_EVENTS.fieldNames())), 256)
+
+    def store(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        stored = _stored_batches(session, output, WEB_EVENTS)
+        shards = batch.select("table_suffix").distinct()  # one row per day in the batch
+        earlier = stored.where(F.col("batch") != number).join(F.broadcast(shards), "table_suffix", "left_semi")
+        new = batch.dropDuplicates().withColumn("_row", row).join(earlier.select(row.alias("_row")), "_row", "left_anti")
+        _store_batch(new.select(*WEB_EVENTS.fieldNames()), output, number)
+
+    writer = event_stream(spark, events_path).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     query = _run(writer, trigger_once)
     if not trigger_once:
         return query
-    return spark.read.schema(WEB_EVENTS).parquet(output)
+    return _stored_batches(spark, output, WEB_EVENTS).drop("batch")
 
 
 # Session roll-up -------------------------------------------------------------

@@ -1,10 +1,7 @@
-"""Graph-shaped analyses: PageRank over page navigation and co-viewed products.
+"""Graph-shaped analyses: page navigation, observed funnel flow and co-viewed products.
 
 Edges are built with joins between consecutive instants of a session, never
-by pairing every row of a session with every other. Co-view counts are the
-Gram matrix VᵀV of the session-by-item view matrix, multiplied block-wise by
-Spark's distributed BlockMatrix, so a session that viewed many products adds
-to dense block products instead of listing its item pairs.
+by pairing every row of a session with every other.
 """
 
 from __future__ import annotations
@@ -14,37 +11,58 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.joins import join_null_safe
 from clickpath.functions.params import session_id
+from clickpath.operators.actions import funnel_stage, label_of
 from clickpath.operators.ordered import ordered_scan
 from clickpath.operators.sessions import page_of
+from clickpath.rules import DEFAULT_RULES, SANKEY_LABELS, Rules
 from clickpath.session import materialize
 
 SESSION = ["user_pseudo_id", "session_id"]
 
 
-def page_edges(events: DataFrame) -> DataFrame:
-    """(src, dst, weight): page views followed, at the next later instant of the same session.
+def next_instant_pairs(rows: DataFrame, value: str) -> DataFrame:
+    """(session, src, dst, weight): a value and one seen at the next later instant of the same session.
 
-    Per (session, instant) the page views are counted per page; each instant
-    is linked to the previous instant of its session (skew-safe ordered scan)
-    and the weight of a page pair is the product of their counts.
+    rows: SESSION, ts, `value`. Per (session, instant) the rows are counted per
+    value; each instant is linked to the previous instant of its session (skew-safe
+    ordered scan) and the weight of a pair is the product of their counts.
     """
-    views = events.where(F.col("event_name") == "page_view").select(
-        "user_pseudo_id", session_id().alias("session_id"), F.col("event_timestamp").alias("ts"),
-        page_of().alias("page"),
-    ).where(F.col("session_id").isNotNull())
-    at = views.groupBy(*SESSION, "ts", "page").agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.where(F.col("session_id").isNotNull() & F.col("ts").isNotNull())
+    at = rows.groupBy(*SESSION, "ts", value).agg(F.count(F.lit(1)).alias("n"))
     instants = at.select(*SESSION, "ts").distinct()
     linked = ordered_scan(instants, by=SESSION, order=[F.col("ts").asc()], previous_max={"prev_ts": "ts"})
     linked = linked.where(F.col("prev_ts").isNotNull())
     dst = join_null_safe(linked, at, [*SESSION, "ts"], "inner").select(
-        *SESSION, "prev_ts", F.col("page").alias("dst"), F.col("n").alias("n_dst")
+        *SESSION, "prev_ts", F.col(value).alias("dst"), F.col("n").alias("n_dst")
     )
-    src = at.select(*SESSION, F.col("ts").alias("prev_ts"), F.col("page").alias("src"), F.col("n").alias("n_src"))
+    src = at.select(*SESSION, F.col("ts").alias("prev_ts"), F.col(value).alias("src"), F.col("n").alias("n_src"))
     pairs = join_null_safe(dst, src, [*SESSION, "prev_ts"], "inner")
-    return (
-        pairs.where(~F.col("src").eqNullSafe(F.col("dst")))
-        .groupBy("src", "dst")
-        .agg(F.sum(F.col("n_src") * F.col("n_dst")).alias("weight"))
+    return pairs.select(*SESSION, "src", "dst", (F.col("n_src") * F.col("n_dst")).alias("weight"))
+
+
+def page_edges(events: DataFrame) -> DataFrame:
+    """(src, dst, weight): page views followed, at the next later instant of the same session, by another page."""
+    views = events.where(F.col("event_name") == "page_view").select(
+        "user_pseudo_id", session_id().alias("session_id"), F.col("event_timestamp").alias("ts"),
+        page_of().alias("page"),
+    )
+    pairs = next_instant_pairs(views, "page").where(~F.col("src").eqNullSafe(F.col("dst")))
+    return pairs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def observed_stage_transitions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How often a funnel stage was followed, at the session's next funnel instant, by each stage.
+
+    Simultaneous events each count with every event of the next instant. Returns
+    from_stage, to_stage, transitions and the sessions that made one.
+    """
+    stages = events.select(
+        "user_pseudo_id", session_id().alias("session_id"), F.col("event_timestamp").alias("ts"),
+        label_of(funnel_stage(rules), SANKEY_LABELS.stages).alias("stage"),
+    ).where(F.col("stage").isNotNull())
+    per_session = next_instant_pairs(stages, "stage").groupBy(*SESSION, "src", "dst").agg(F.sum("weight").alias("weight"))
+    return per_session.groupBy(F.col("src").alias("from_stage"), F.col("dst").alias("to_stage")).agg(
+        F.sum("weight").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )
 
 

@@ -37,7 +37,7 @@ from clickpath.sources.events import (
 from clickpath.plans.refresh import refresh_journey
 from clickpath.session import stage_table, stream_checkpoint_root
 from clickpath.streaming import jobs as ST
-from clickpath.sources.tables import read_table, replace_table, table_location
+from clickpath.sources.tables import commit_properties, read_table, replace_table, table_location
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -217,11 +217,32 @@ def journey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=
     """Build the journey table, store it (atomic replace, sorted) and return the stored rows."""
     name = None if target else "journey_grouped"
     target = target or table_location(spark, name)
+    source = _journey_source(spark, data_dir, start, end)
     rows = J.order_journey(journey(spark, data_dir, start, end))
-    replace_table(rows, target, {"start": start, "end": end}, name)
+    replace_table(rows, target, source, name)
     return read_table(spark, target)
 
 
+def _journey_source(spark, data_dir, start, end) -> dict:
+    """What a journey is built from: the export, the shard range, and each shard's row count and times."""
+    shards = (
+        events_in_range(spark, data_dir, start, end)
+        .groupBy("table_suffix")
+        .agg(F.count(F.lit(1)), F.bit_xor("event_timestamp"))
+        .orderBy("table_suffix")
+        .collect()  # one row per day
+    )
+    return {"export": table_path(data_dir, "web_events"), "start": start, "end": end, "shards": [list(s) for s in shards]}
+
+
+def stored_journey(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """The stored journey table; built first where it is missing or the export's shards have changed."""
+    target = table_location(spark, "journey_grouped")
+    if commit_properties(spark, target) == _journey_source(spark, data_dir, start, end):
+        return read_table(spark, target)
+    return journey_table(spark, data_dir, start, end)
+
+
 def sankey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=None):
     """Build the Sankey edge table, store it (atomic replace) and return the stored rows."""
     name = None if target else "sankey_grouped"
@@ -253,47 +274,47 @@ def discovery_pdp_views(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 def discovery_volume(spark, data_dir, by=None):
     """Journey rows, distinct sessions and share of all rows per discovery method."""
-    return R.discovery_volume(journey(spark, data_dir), by)
+    return R.discovery_volume(stored_journey(spark, data_dir), by)
 
 
 def funnel_summary(spark, data_dir, by=None):
     """Distinct sessions at each funnel stage per discovery method."""
-    return R.funnel_summary(journey(spark, data_dir), by)
+    return R.funnel_summary(stored_journey(spark, data_dir), by)
 
 
 def conversion_rate(spark, data_dir, by=None):
     """Purchasing sessions over product-view sessions per discovery method."""
-    return R.conversion_rate(journey(spark, data_dir), by)
+    return R.conversion_rate(stored_journey(spark, data_dir), by)
 
 
 def revenue_per_unit(spark, data_dir, by=None):
     """Revenue per recorded unit on purchase rows per discovery method."""
-    return R.revenue_per_unit(journey(spark, data_dir), by)
+    return R.revenue_per_unit(stored_journey(spark, data_dir), by)
 
 
 def value_per_purchase(spark, data_dir, by=None):
     """Purchase revenue per purchasing session per discovery method."""
-    return R.value_per_purchase(journey(spark, data_dir), by)
+    return R.value_per_purchase(stored_journey(spark, data_dir), by)
 
 
 def pdp_volume_rank(spark, data_dir, by=None):
     """Discovery methods ranked by the product-detail views credited to them."""
-    return R.pdp_volume_rank(journey(spark, data_dir), by)
+    return R.pdp_volume_rank(stored_journey(spark, data_dir), by)
 
 
 def channel_landing_drivers(spark, data_dir):
     """Listing- and product-page landings by channel and campaign, with later views and purchases."""
-    return R.channel_landing_drivers(journey(spark, data_dir))
+    return R.channel_landing_drivers(stored_journey(spark, data_dir))
 
 
 def sku_funnel_report(spark, data_dir):
     """Stage volumes and purchase metrics per sku and discovery method."""
-    return R.sku_funnel_report(journey(spark, data_dir))
+    return R.sku_funnel_report(stored_journey(spark, data_dir))
 
 
 def category_funnel_report(spark, data_dir):
     """Journey stage volumes per product category and discovery method."""
-    return R.category_funnel_report(journey(spark, data_dir), products(spark, data_dir))
+    return R.category_funnel_report(stored_journey(spark, data_dir), products(spark, data_dir))
 
 
 # Data quality ---------------------------------------------------------------
@@ -560,6 +581,11 @@ def browser_segments(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, k=5)
     return MO.browser_segments(events_in_range(spark, data_dir, start, end), k)
 
 
+def observed_stage_transitions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Funnel-stage transitions that browsers made within sessions."""
+    return GR.observed_stage_transitions(events_in_range(spark, data_dir, start, end))
+
+
 def page_flow_rank(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """PageRank of site pages over observed page-to-page navigation."""
     return GR.page_flow_rank(events_in_range(spark, data_dir, start, end))

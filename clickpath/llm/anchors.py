@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clickpath.llm.textblocks import mix
+
 _PLACE_BITS = np.uint64(30)
 
 
@@ -41,6 +43,23 @@ def window_anchors(grams: np.ndarray, width: int, windows: np.ndarray) -> tuple[
     return picked[first], starts[first], starts[np.append(first[1:], len(starts)) - 1]
 
 
+def spread_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where to send the rows of a block so that a frequent key costs one row per block.
+
+    Returns for every row the value to shuffle by and whether its key is already
+    known to repeat. The first row of a key goes where the key's rows of other
+    blocks go; the block's further ones are known repeats and may go anywhere.
+    """
+    order = np.argsort(keys, kind="stable")
+    equal = keys[order[1:]] == keys[order[:-1]]
+    further = order[1:][equal]
+    known = np.zeros(len(keys), dtype=bool)
+    known[further] = known[order[:-1][equal]] = True
+    to = keys.copy()
+    to[further] = mix(keys[further] + mix(further.astype(np.uint64) + np.uint64(1)))
+    return to, known
+
+
 def _neighbours(key: str):
     def run(batches):
         held = None  # the last row so far, and whether it equals the one before it
@@ -49,7 +68,7 @@ def _neighbours(key: str):
                 continue
             keys = batch.column(key).to_numpy()
             equal = keys[1:] == keys[:-1]
-            repeated = np.zeros(len(keys), dtype=bool)
+            repeated = batch.column("known").to_numpy(zero_copy_only=False).copy()
             repeated[1:] |= equal
             repeated[:-1] |= equal
             if held is not None:
@@ -67,9 +86,9 @@ def _neighbours(key: str):
 
 
 def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` (a long, never NULL) occurs more than once.
+    """The rows that are `known` to repeat or whose `key` (a long, never NULL) occurs more than once.
 
-    One shuffle brings equal keys together in sorted order; each partition is then
-    streamed, so a key of any frequency needs no memory.
+    Both columns come from `spread_repeats`. One shuffle brings equal keys together
+    in sorted order; each partition is then streamed, so a key needs no memory.
     """
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(_neighbours(key), rows.schema)

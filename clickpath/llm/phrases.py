@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.anchors import repeated_rows, window_anchors
+from clickpath.llm.anchors import repeated_rows, spread_repeats, window_anchors
 from clickpath.llm.textblocks import text_blocks, window_hashes, words
 from clickpath.session import stage_table
 
@@ -57,13 +57,15 @@ def _phrases(window: int):
                 grams = window_hashes(found.hashes, PHRASE)
                 at, _, _ = window_anchors(grams, window - PHRASE + 1, _inside(found.first, len(found.hashes), window))
                 document = np.searchsorted(found.first, at, side="right") - 1
+                phrase, known = spread_repeats(grams[at])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(grams[at].view(np.int64)),
+                        pa.array(phrase.view(np.int64)),
+                        pa.array(known),
                         batch.column("doc_id").take(pa.array(document + block.first)),
                         pa.array((at - found.first[document]).astype(np.int32)),
                     ],
-                    names=["phrase", "doc_id", "place"],
+                    names=["phrase", "known", "doc_id", "place"],
                 )
 
     return run
@@ -92,13 +94,15 @@ def _proposed(window: int):
                     np.add.at(marks, low + ends + 2 - PHRASE, -1)
                 proposed = np.flatnonzero((np.cumsum(marks)[:n] > 0) & _inside(found.first, n, window))
                 document = np.searchsorted(found.first, proposed, side="right") - 1
+                hashes, known = spread_repeats(window_hashes(found.hashes, window)[proposed])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(window_hashes(found.hashes, window)[proposed].view(np.int64)),
+                        pa.array(hashes.view(np.int64)),
+                        pa.array(known),
                         batch.column("doc_id").take(pa.array(document + block.first)),
                         pa.array((proposed - found.first[document]).astype(np.int32)),
                     ],
-                    names=["window", "doc_id", "start"],
+                    names=["window", "known", "doc_id", "start"],
                 )
 
     return run
@@ -141,12 +145,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     distinct = stage_table(
         texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct-texts"
     )
-    phrases = repeated_rows(plain.mapInArrow(_phrases(window), "phrase long, doc_id long, place int"), "phrase")
+    phrases = repeated_rows(plain.mapInArrow(_phrases(window), "phrase long, known boolean, doc_id long, place int"), "phrase")
     # A document's places are fewer than its words.
     places = phrases.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     places = places.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id")
     candidates = stage_table(plain.join(places, "doc_id"), "texts-with-repeats")
-    windows = repeated_rows(candidates.mapInArrow(_proposed(window), "window long, doc_id long, start int"), "window")
+    windows = repeated_rows(candidates.mapInArrow(_proposed(window), "window long, known boolean, doc_id long, start int"), "window")
     starts = windows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     shortened = candidates.select("doc_id", "text").join(starts, "doc_id").mapInArrow(
         _without(window), "first_id long, n_removed long, kept binary"

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.anchors import repeated_rows, window_anchors
+from clickpath.llm.anchors import repeated_rows, spread_repeats, window_anchors
 from clickpath.llm.textblocks import mix, prefix_hashes, substring_hashes, text_blocks
 from clickpath.session import stage_table
 
@@ -43,13 +43,15 @@ def _anchors(length: int):
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 anchor, place, _, _, document = _anchored(block, length)
+                anchor, known = spread_repeats(anchor.view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchor),
+                        pa.array(anchor.view(np.int64)),
+                        pa.array(known),
                         batch.column("doc_id").take(pa.array(document + block.first)),
                         pa.array((place - block.offsets[document]).astype(np.int32)),
                     ],
-                    names=["anchor", "doc_id", "place"],
+                    names=["anchor", "known", "doc_id", "place"],
                 )
 
     return run
@@ -257,7 +259,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "text-digests",
     )
     first = stage_table(texts.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "distinct-texts")
-    anchors = repeated_rows(plain.mapInArrow(_anchors(length), "anchor long, doc_id long, place int"), "anchor")
+    anchors = repeated_rows(plain.mapInArrow(_anchors(length), "anchor long, known boolean, doc_id long, place int"), "anchor")
     # A document's places are fewer than its bytes. Later copies of a whole text go without a search.
     places = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     places = places.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")

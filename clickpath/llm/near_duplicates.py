@@ -173,7 +173,8 @@ def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, percent: int) ->
 
     Two sets that share `percent` of their shingles also share one among the
     rarest (100 - percent) % of each, in one common order. Groups that have only
-    a frequent passage in common therefore never meet again here.
+    a frequent passage in common therefore never meet again here. `place` is the
+    shingle's rank in that order, from which `_early_enough` rules out more.
     """
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     nodes = stage_table(
@@ -192,7 +193,18 @@ def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, percent: int) ->
         .where(F.col("place") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1)
         .where("count > 1")
     )
-    return stage_table(rare.select("key", "node").join(nodes, "node"), "rare-shingles")
+    return stage_table(rare.select("key", "node", "place").join(nodes, "node"), "rare-shingles")
+
+
+def _early_enough(percent: int) -> Column:
+    """Whether a shared shingle can be the rarest one that two similar enough sets share.
+
+    Such sets have at least `common` shingles in common, so at least common - 1
+    follow the rarest shared one in either set. Two groups of copies that differ in
+    a passage of their own hold that passage first and are told apart here.
+    """
+    common = F.ceil((F.col("n_shingles") + F.col("other_n_shingles")) * percent / (100 + percent))
+    return (F.col("place") <= F.col("n_shingles") - common + 1) & (F.col("other_place") <= F.col("other_n_shingles") - common + 1)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -233,6 +245,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = buckets.withColumn("component", F.col("node"))
     for attempt in range(LEADER_ROUNDS + 1):
         other = [F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "signature")]
+        possible = F.lit(True)
         if attempt < LEADER_ROUNDS:
             # Another leader each time, the same one in as many buckets as possible.
             order = F.col("node") if attempt == 0 else F.xxhash64("node", F.lit(attempt))
@@ -246,12 +259,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         else:
             # What is left of a bucket's largest component needs no comparison within itself.
             members = _rare_shingle_buckets(members, sets, percent)
-            partners = stage_table(_outsiders(members).select("key", *other), "outsiders")
+            partners = stage_table(_outsiders(members).select("key", F.col("place").alias("other_place"), *other), "outsiders")
+            possible = _early_enough(percent)
         sizes = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
         near = places_differing("signature", "other_signature") <= MOST_DIFFERENT
         same_key = members["key"] == partners["key"]
         pairs = (
-            members.join(partners, same_key & (F.col("component") != F.col("other_component")) & sizes & near)
+            members.join(partners, same_key & (F.col("component") != F.col("other_component")) & sizes & possible & near)
             .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
             .distinct()
         )

@@ -29,11 +29,6 @@ from clickpath.session import materialize
 
 _PID = "_slice"
 
-# Largest group a single window task may hold; beyond it groups are sliced.
-# A row of the scanned tables is well under 100 bytes, so this bounds a window
-# partition to roughly 100 MB.
-HOT_GROUP_ROWS = 1_000_000
-
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -49,7 +44,6 @@ def ordered_scan(
     running_max: dict[str, str] | None = None,
     previous_max: dict[str, str] | None = None,
     num_partitions: int | None = None,
-    hot_group_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add per-group running values, ordered by `order`, splitting hot groups.
 
@@ -62,17 +56,9 @@ def ordered_scan(
     NULL keys form one group. Rows that tie on every `order` column are numbered
     in any order, and for previous_max they count as before one another in that
     order, so `order` should be a total order where that matters.
-
-    The largest group is measured first (one aggregation); when no group has
-    more than `hot_group_rows` rows a plain window is exact and cheaper, so the
-    slicing only runs where a hot key exists. `hot_group_rows=None` always slices.
     """
     running_max = running_max or {}
     previous_max = previous_max or {}
-    if hot_group_rows is not None:
-        largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
-        if largest is None or largest <= hot_group_rows:
-            return _plain_scan(df, by, order, row_number, running_max, previous_max)
     n = _partitions(df, num_partitions)
     sliced = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order)
     sliced = sliced.withColumn(_PID, F.spark_partition_id())
@@ -112,16 +98,3 @@ def ordered_scan(
     helpers = [c for c in out.columns if c.startswith("_s_") or c.startswith("_local_")
                or c.startswith("_max_before")] + [_PID, "_s" + _PID, "_rows_before"]
     return out.drop(*[c for c in helpers if c in out.columns])
-
-
-def _plain_scan(df, by, order, row_number, running_max, previous_max):
-    """The same columns from whole-group windows (used when every group is small)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    out = df
-    if row_number:
-        out = out.withColumn(row_number, F.row_number().over(w).cast("long"))
-    for name, col in running_max.items():
-        out = out.withColumn(name, F.max(col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    for name, col in previous_max.items():
-        out = out.withColumn(name, F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    return out

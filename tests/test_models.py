@@ -139,7 +139,7 @@ def test_propensity_auc_on_held_out_sessions(spark, mid_dir):
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
-def test_recommendations_beat_popularity(spark, mid_dir):
+def test_recommendations_match_popularity_and_follow_behaviour(spark, mid_dir):
     events, products = Q.all_events(spark, mid_dir), Q.products(spark, mid_dir)
     inter = MO.interactions(events, products)
     held = MO.held_out_baskets(inter)
@@ -159,6 +159,12 @@ def test_recommendations_beat_popularity(spark, mid_dir):
     ours = MO.recommendation_hit_rate(recs, held).first().hit_rate
     baseline = MO.recommendation_hit_rate(base.select("user_pseudo_id", "item_id"), held).first().hit_rate
     assert ours >= baseline
+    # Ranked lists: popularity alone orders them alike for all browsers that bought the same.
+    lists = [
+        d.groupBy("user_pseudo_id").agg(F.sort_array(F.collect_list(F.struct(rank, "item_id"))).alias("items")).select("items.item_id").distinct().count()
+        for d, rank in ((recs, "rank"), (base, "k"))
+    ]
+    assert lists[0] > 2 * lists[1]
 
 
 def test_segments_cover_every_browser_once(spark, small_dir):

@@ -21,9 +21,9 @@ from clickpath.session import stage_table
 # Word places each seed looks at; eight words within at most twelve.
 SEEDS = ((0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 5, 6, 7, 9, 10), (0, 1, 2, 3, 4, 5, 6, 7))
 SPAN = 12
-# Words in place that make an overlap, and what a differing word costs: at least
-# four in five words of an overlap are equal.
-MIN_EQUAL, PENALTY = 13, 4
+# Equal words in place that make an overlap, and how many of them each differing
+# word needs: at least four in five words of an overlap are equal.
+MIN_EQUAL, EQUAL_PER_CHANGE = 13, 4
 # The bitmap has 2**24 bits (2 MB).
 FILTER_BITS = 24
 # Words kept on either side of a hit for the comparison.
@@ -110,13 +110,25 @@ def _document_runs(bitmap):
     return run
 
 
-def best_overlap(equal: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and equal words of the stretch where equal words outweigh PENALTY times the others most."""
-    sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -PENALTY))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.argmin(sums[: end + 1]))
-    return start, end, int(equal[start:end].sum())
+def longest_overlap(equal: np.ndarray, least: int) -> tuple[int, int, int]:
+    """Start, end and equal words of the longest stretch that counts as an overlap; zeros if there is none.
+
+    It starts and ends with equal words, has at least `least` of them, and at
+    least EQUAL_PER_CHANGE for each differing word.
+    """
+    places = np.flatnonzero(equal)
+    if len(places) < max(least, 1):
+        return 0, 0, 0
+    number = np.arange(len(places))
+    # From equal word i to equal word j there are enough equal ones if balance[j] + 1 >= balance[i].
+    balance = (EQUAL_PER_CHANGE + 1) * number - EQUAL_PER_CHANGE * places
+    ahead = np.maximum.accumulate(balance[::-1])
+    last = len(places) - 1 - np.searchsorted(ahead, balance - 1)
+    lengths = np.where(last - number + 1 >= least, places[last] - places + 1, 0)
+    i = int(np.argmax(lengths))
+    if not lengths[i]:
+        return 0, 0, 0
+    return int(places[i]), int(places[last[i]]) + 1, int(last[i]) - i + 1
 
 
 def _overlaps(batches):
@@ -126,8 +138,8 @@ def _overlaps(batches):
         for doc, item, first, shift, text, passage in zip(*columns, strict=True):
             x, y, shift = text.values.to_numpy(), passage.values.to_numpy(), shift.as_py()
             low, high = max(0, -shift), min(len(y), len(x) - shift)
-            start, end, equal = best_overlap(x[low + shift : high + shift] == y[low:high])
-            if equal >= min(MIN_EQUAL, len(y)):
+            start, end, equal = longest_overlap(x[low + shift : high + shift] == y[low:high], min(MIN_EQUAL, len(y)))
+            if equal:
                 rows.append((doc.as_py(), item.as_py(), first.as_py() + low + shift + start, end - start, equal))
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         yield pa.RecordBatch.from_arrays(
@@ -183,7 +195,7 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(items.select("item_id", "item_words"), "item_id")
         .mapInArrow(_overlaps, "doc_id long, item_id long, start_word long, n_words long, n_equal long")
     )
-    longest = F.max_by(F.struct("start_word", "n_words", "n_equal"), F.struct("n_equal", -F.col("start_word"))).alias("best")
+    longest = F.max_by(F.struct("start_word", "n_words", "n_equal"), F.struct("n_words", "n_equal", -F.col("start_word"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(longest).select("doc_id", "item_id", "best.*")
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from clickpath.llm import (
@@ -103,11 +104,33 @@ def test_benchmark_overlaps_survive_substitutions(spark, docs):
     assert rows == {(8, 7): (1, 60, 58), (9, 7): (1, 60, 58)}
 
 
+def test_short_benchmark_item_with_a_changed_word(spark):
+    """Three equal words, a changed one and twelve equal ones are an overlap, though neither side is."""
+    item = [f"w{i}" for i in range(16)]
+    text = " ".join(["before", *item[:3], "changed", *item[4:], "after"])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    assert [tuple(r) for r in decontaminate.find_benchmark_overlaps(docs, items).collect()] == [(1, 7, 1, 16, 15)]
+
+
+def test_longest_overlap_matches_every_stretch():
+    rng = random.Random(4)
+    for _ in range(300):
+        equal = [rng.random() < 0.8 for _ in range(rng.randrange(45))]
+        longest = 0
+        for i in range(len(equal)):
+            for j in range(i + 1, len(equal) + 1):
+                same = sum(equal[i:j])
+                if equal[i] and equal[j - 1] and same >= 13 and same >= 4 * (j - i - same):
+                    longest = max(longest, j - i)
+        start, end, same = decontaminate.longest_overlap(np.array(equal, dtype=bool), 13)
+        assert end - start == longest and same == sum(equal[start:end])
+
+
 @pytest.mark.parametrize("partition_pieces", [4, 1000])
 def test_packing_round_trip(docs, partition_pieces):
     import zlib
 
-    import numpy as np
     from tokenizers import Tokenizer
 
     rows = packing.pack_documents(docs, tokenizer(), capacity=256, partition_pieces=partition_pieces).collect()

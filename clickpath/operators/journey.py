@@ -80,16 +80,12 @@ def stage_markers(stage: str = "stage", session: str = "session_id") -> list:
     return [F.when(F.col(stage) == i, F.col(session)).alias(m) for i, m in enumerate(MARKERS, start=1)]
 
 
-def event_core(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One narrow row per event with everything the journey needs.
-
-    The nested record (parameter arrays, items, structs) is parsed once here;
-    skus, revenue and quantity are kept only on the events that use them.
-    """
+def core_columns(rules: Rules = DEFAULT_RULES) -> list:
+    """Everything the journey reads of an event; skus, revenue and quantity only on the events that use them."""
     stage = funnel_stage(rules)
     is_purchase = stage == len(rules.funnel_events)
-    return events.select(
-        "user_pseudo_id",
+    return [
+        F.col("user_pseudo_id"),
         session_id().alias("session_id"),
         F.col("event_timestamp").alias("ts"),
         discovery_rule(rules).alias("rule"),
@@ -102,7 +98,12 @@ def event_core(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.col("traffic_source.name").alias("campaign_name"),
         F.when(is_purchase, F.col("ecommerce.purchase_revenue")).alias("revenue"),
         F.when(is_purchase, F.col("ecommerce.total_item_quantity")).alias("quantity"),
-    )
+    ]
+
+
+def event_core(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One narrow row per event with everything the journey needs; the nested record is parsed once here."""
+    return events.select(*core_columns(rules))
 
 
 def core_discovery(core: DataFrame) -> DataFrame:

@@ -224,11 +224,14 @@ def journey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=
 
 
 def _journey_source(spark, data_dir, start, end) -> dict:
-    """What a journey is built from: the export, the shard range, and each shard's row count and times."""
+    """What a journey is built from: the export, the shard range, and each shard's row count and content."""
+    events = events_in_range(spark, data_dir, start, end)
+    # As JSON, since a hash of columns skips NULLs and so cannot tell which column holds a value.
+    content = F.xxhash64(F.to_json(F.struct(*J.core_columns(DEFAULT_RULES))))
     shards = (
-        events_in_range(spark, data_dir, start, end)
+        events.select("table_suffix", content.cast("decimal(20,0)").alias("content"))
         .groupBy("table_suffix")
-        .agg(F.count(F.lit(1)), F.bit_xor("event_timestamp"))
+        .agg(F.count(F.lit(1)), F.sum("content").cast("string"))  # a sum, so that equal rows do not cancel out
         .orderBy("table_suffix")
         .collect()  # one row per day
     )

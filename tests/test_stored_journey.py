@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from clickpath.operators.graph import observed_stage_transitions
 from clickpath.plans import queries as Q
 from clickpath.sources.events import read_event_shards
@@ -24,6 +27,16 @@ def test_reports_read_the_stored_journey_until_shards_change(spark, small_dir, s
     assert renewed.count() == Q.journey(spark, scratch_dir).count() > stored.count()
 
 
+def test_reports_follow_corrected_values_under_the_same_times(spark, small_dir, scratch_dir):
+    events = read_event_shards(spark, os.path.join(small_dir, "web_events.parquet")).where("table_suffix like '202012%'")
+    export = os.path.join(scratch_dir, "web_events.parquet")
+    events.write.parquet(export)
+    before = Q.stored_journey(spark, scratch_dir).agg(F.sum("revenue")).first()[0]
+    revenue = F.col("ecommerce.purchase_revenue")
+    events.withColumn("ecommerce", F.col("ecommerce").withField("purchase_revenue", revenue * 2)).write.mode("overwrite").parquet(export)
+    assert Q.stored_journey(spark, scratch_dir).agg(F.sum("revenue")).first()[0] == pytest.approx(2 * before)
+
+
 def test_transitions_count_simultaneous_events(spark):
     rows = [event("u", 1, at, name) for at, name in [(1, "view_item"), (1, "view_item"), (2, "page_view"), (3, "add_to_cart"), (3, "view_item"), (4, "purchase")]]
     rows += [event(None, 1, 1, "view_item"), event(None, 1, 2, "add_to_cart"), event("u", None, 5, "purchase"), event("v", 1, 5, "purchase")]

@@ -1,15 +1,17 @@
-"""Katz backoff language model: bigrams backing off to single words.
+"""Katz backoff language model: word triples backing off to pairs, and pairs to single words.
 
 The corpus is held as blocks: whole documents with their tokens numbered in the
 block's own vocabulary. Everything a block needs to know about the corpus comes
 through `corpus_totals`: blocks send each distinct key once with their own sum,
 keys meet in buckets, and every block gets the totals of its keys back. A word or
-word pair of any frequency costs one entry per block. Three exchanges are made:
-
-1. word counts: the base distribution and the unigram level;
-2. word pair counts, discounted by Good-Turing; one block owns each pair;
-3. per history, the discounted mass and the unigram mass of the pairs seen after
-   it, from which the backoff weight follows exactly.
+word sequence of any frequency costs one entry per block. Two exchanges are made:
+
+1. counts of words, pairs and triples, discounted by Good-Turing; one block owns
+   each sequence;
+2. per history that several blocks hold, the discounted mass of what was seen
+   after it and its mass one level below, from which the backoff weight follows
+   exactly. What was seen after a history was also seen after its shorter form, so
+   both levels are weighed at once.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from clickpath.session import stage_table
 MODEL_BLOCK_BYTES = 16 << 20
 # Keys meet in this many buckets per block of text, so a bucket stays a few MB.
 BLOCKS_PER_BUCKET = 2
+# Words in the longest sequences counted.
+ORDER = 3
 SMOOTHING = 0.1
 DISCOUNTED = 5
 END, BEGIN = np.uint64(1), np.uint64(2)
@@ -36,6 +40,17 @@ END, BEGIN = np.uint64(1), np.uint64(2)
 CODED = "block long, doc_ids binary, training binary, first binary, codes binary, vocabulary binary"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed byte planes: small numbers have the same high bytes."""
+    planes = np.ascontiguousarray(values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
 def _coded(batches):
     for batch in batches:
         for large in text_blocks(batch.column("text"), MODEL_BLOCK_BYTES):
@@ -47,23 +62,51 @@ def _coded(batches):
                 lengths.append(np.diff(found.first) + 1)
             first = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
             vocabulary, codes = np.unique(np.append(np.concatenate(tokens), BEGIN), return_inverse=True)
-            # Byte planes of the codes compress best: common words have small high bytes.
-            planes = np.ascontiguousarray(codes[:-1].astype("<u4").view(np.uint8).reshape(-1, 4).T)
             ids = part.column("doc_id").to_numpy()
             yield pa.RecordBatch.from_pylist(
                 [{
                     "block": int(ids[0]), "doc_ids": ids.astype(np.int64).tobytes(),
                     "training": part.column("training").to_numpy(zero_copy_only=False).tobytes(),
                     "first": first.astype(np.int64).tobytes(),
-                    "codes": zstandard.ZstdCompressor(level=1).compress(planes.tobytes()), "vocabulary": vocabulary.tobytes(),
+                    "codes": _packed(codes[:-1].astype("<u4")), "vocabulary": vocabulary.tobytes(),
                 }],
                 schema=pa.schema([("block", pa.int64())] + [(c, pa.binary()) for c in ("doc_ids", "training", "first", "codes", "vocabulary")]),
             )
 
 
+@dataclass
+class Grams:
+    """Distinct word sequences of one length in order of their keys, and each token's sequence.
+
+    `history` and `ending` are the places, among the sequences one word shorter, of
+    a sequence without its last and without its first word. The key BEGIN stands
+    for the start of a text; no token has it.
+    """
+
+    keys: np.ndarray
+    of: np.ndarray
+    history: np.ndarray | None = None
+    ending: np.ndarray | None = None
+
+    def longer(self, first: np.ndarray) -> Grams:
+        """The sequences one word longer; `first` holds the first token of each document."""
+        begin, size = np.searchsorted(self.keys, BEGIN), len(self.keys)
+        history = np.empty_like(self.of)
+        history[1:] = self.of[:-1]
+        history[first] = begin
+        gram, of = np.unique(history * size + self.of, return_inverse=True)
+        history, ending = np.append(gram // size, begin), np.append(gram % size, begin)
+        keys = mix(mix(self.keys[history]) * np.uint64(3) + self.keys[ending])
+        keys[-1] = BEGIN
+        order = np.argsort(keys)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        return Grams(keys[order], rank[of], history[order], ending[order])
+
+
 @dataclass
 class Block:
-    """Token codes of a block's documents, and its distinct word pairs in order of their keys."""
+    """Token codes of a block's documents."""
 
     doc_ids: np.ndarray
     training: np.ndarray
@@ -73,8 +116,7 @@ class Block:
 
     @classmethod
     def read(cls, row: dict) -> Block:
-        planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["codes"]), dtype=np.uint8)
-        codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+        codes = _unpacked(row["codes"], "<u4").astype(np.int64)
         return cls(
             np.frombuffer(row["doc_ids"], dtype=np.int64), np.frombuffer(row["training"], dtype=bool),
             np.frombuffer(row["first"], dtype=np.int64), codes, np.frombuffer(row["vocabulary"], dtype=np.uint64),
@@ -84,55 +126,62 @@ class Block:
         """Which tokens belong to training documents."""
         return np.repeat(self.training, np.diff(self.first))
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted keys of the distinct pairs, their history and word codes, and each token's pair."""
-        history = np.empty_like(self.codes)
-        history[1:] = self.codes[:-1]
-        history[self.first[:-1]] = np.searchsorted(self.vocabulary, BEGIN)
-        size = len(self.vocabulary)
-        pair, of = np.unique(history * size + self.codes, return_inverse=True)
-        history, word = pair // size, pair % size
-        keys = mix(mix(self.vocabulary[history]) * np.uint64(3) + self.vocabulary[word])
-        order = np.argsort(keys)
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        return keys[order], history[order], word[order], rank[of]
+    def grams(self) -> list[Grams]:
+        """Words, pairs, and so on up to ORDER words."""
+        levels = [Grams(self.vocabulary, self.codes)]
+        while len(levels) < ORDER:
+            levels.append(levels[-1].longer(self.first[:-1]))
+        return levels
+
+
+SENT = "bucket int, block long, keys binary, values binary"
 
 
-def _sent(keys: np.ndarray, values: np.ndarray, block: int, buckets: int):
-    """Rows (bucket, block, keys, values) of sorted keys, cut into even ranges of the key space."""
+def _sent(levels: list[tuple[np.ndarray, np.ndarray]], block: int, buckets: int):
+    """Rows (bucket, block, keys, values) of each level's sorted keys, cut into even ranges of the key space.
+
+    Every level has `buckets` buckets of its own.
+    """
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
-    cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-    rows = [
-        {"bucket": b, "block": block, "keys": keys[x:y].tobytes(), "values": values[x:y].tobytes()}
-        for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x < y
-    ]
+    rows = []
+    for level, (keys, values) in enumerate(levels):
+        cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        rows += [
+            {"bucket": level * buckets + b, "block": block, "keys": _packed(np.diff(keys[x:y], prepend=np.uint64(0))), "values": _packed(values[x:y])}
+            for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x < y
+        ]
     return pa.RecordBatch.from_pylist(
         rows, schema=pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())])
     )
 
 
 def _totals(kind: str, width: int):
-    """Sum values by key over all blocks of a bucket; give every block its keys' totals and mark the first block with a value."""
+    """Sum values by key over all blocks of a bucket; give every block its keys' totals.
+
+    Marks the first block with a value as the owner, and keys that several blocks sent as shared.
+    """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", ignore_index=True)
-        keys = np.concatenate([np.frombuffer(k, dtype=np.uint64) for k in rows["keys"]])
-        values = np.concatenate([np.frombuffer(v, dtype=kind).reshape(-1, width) for v in rows["values"]])
+        sent = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in rows["keys"]]  # keys travel as differences
+        keys = np.concatenate(sent)
+        values = np.concatenate([_unpacked(v, kind).reshape(-1, width) for v in rows["values"]])
         distinct, of = np.unique(keys, return_inverse=True)
         sums = np.stack([np.bincount(of, weights=values[:, i], minlength=len(distinct)) for i in range(width)], axis=1)
         some = np.flatnonzero(values[:, 0] > 0)
         owner = np.full(len(distinct), -1)
         owner[of[some][::-1]] = some[::-1]
         owned = owner[of] == np.arange(len(keys))
+        shared = np.bincount(of)[of] > 1
         counts = sums[:, 0]
         stats = [int(counts.sum()), int((counts > 0).sum())] + [int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)]
-        cuts = np.concatenate([[0], np.cumsum([len(k) // 8 for k in rows["keys"]])])
+        cuts = np.concatenate([[0], np.cumsum([len(k) for k in sent])])
         back = sums.astype(kind)[of]
         return pd.DataFrame({
             "block": rows["block"], "bucket": rows["bucket"],
-            "totals": [back[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:], strict=True)],
-            "owned": [np.packbits(owned[x:y]).tobytes() for x, y in zip(cuts[:-1], cuts[1:], strict=True)],
+            "totals": [_packed(back[x:y]) for x, y in zip(cuts[:-1], cuts[1:], strict=True)],
+            "owned": [_packed(owned[x:y]) for x, y in zip(cuts[:-1], cuts[1:], strict=True)],
+            "shared": [_packed(shared[x:y]) for x, y in zip(cuts[:-1], cuts[1:], strict=True)],
             "stats": [stats if i == 0 else None for i in range(len(rows))],
         })
 
@@ -142,36 +191,40 @@ def _totals(kind: str, width: int):
 def corpus_totals(sent: DataFrame, kind: str, width: int, name: str) -> DataFrame:
     """Totals over the corpus for rows (bucket, block, keys, values), returned to each block."""
     answer = sent.groupBy("bucket").applyInPandas(
-        _totals(kind, width), "block long, bucket int, totals binary, owned binary, stats array<long>"
+        _totals(kind, width), "block long, bucket int, totals binary, owned binary, shared binary, stats array<long>"
     )
     return stage_table(answer, name)
 
 
 def _answers(totals: DataFrame, name: str) -> DataFrame:
     """One row per block with its answers in bucket order; a block has one answer per bucket."""
-    answer = F.struct("bucket", "totals", "owned")
+    answer = F.struct("bucket", "totals", "owned", "shared")
     return totals.groupBy("block").agg(F.sort_array(F.collect_list(answer)).alias(name))
 
 
-def _stats(totals: DataFrame) -> list[int]:
-    sums = totals.where("stats is not null").select(F.posexplode("stats").alias("i", "n")).groupBy("i").agg(F.sum("n").alias("n")).collect()
-    found = {r["i"]: r["n"] for r in sums}
-    return [found.get(i, 0) for i in range(DISCOUNTED + 3)]
+def _stats(totals: DataFrame, buckets: int) -> list[list[int]]:
+    """For each level the sum of all counts, the number of distinct keys, and how many were counted 1, 2, ... times."""
+    level = F.floor(F.col("bucket") / buckets).alias("level")
+    each = totals.where("stats is not null").select(level, F.posexplode("stats").alias("i", "n"))
+    found = {(r["level"], r["i"]): r["n"] for r in each.groupBy("level", "i").agg(F.sum("n").alias("n")).collect()}
+    return [[found.get((n, i), 0) for i in range(DISCOUNTED + 3)] for n in range(ORDER)]
+
+
+def _level(answers: list[dict] | None, level: int, buckets: int) -> list[dict]:
+    return [a for a in answers or [] if a["bucket"] // buckets == level]
 
 
 def _join(answers: list[dict], kind: str, width: int) -> np.ndarray:
-    return np.concatenate([np.frombuffer(a["totals"], dtype=kind) for a in answers]).reshape(-1, width)
+    parts = [_unpacked(a["totals"], kind) for a in answers]
+    return np.concatenate([np.zeros(0, dtype=kind), *parts]).reshape(-1, width)
 
 
-def _owned(answers: list[dict], kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.concatenate([
-        np.unpackbits(np.frombuffer(a["owned"], dtype=np.uint8), count=len(a["totals"]) // size).astype(bool) for a in answers
-    ])
+def _marks(answers: list[dict], name: str) -> np.ndarray:
+    return np.concatenate([_unpacked(a[name], bool) for a in answers])
 
 
 def discounts(counts: list[int]) -> np.ndarray:
-    """Good-Turing discount ratio for pair counts 0 to DISCOUNTED + 1, from the numbers of pairs seen 1, 2, ... times.
+    """Good-Turing discount ratio for counts 0 to DISCOUNTED + 1, from the numbers of sequences seen 1, 2, ... times.
 
     Katz's formula; where the corpus is too small for it to lie between 0 and 1, half a count is taken off.
     """
@@ -204,7 +257,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     split at ASCII white space after folding A-Z, then one end token; a NULL text
     has the end token alone. Returns doc_id, n_tokens, n_known (tokens whose word
     the training texts hold), train_tokens, base_score (single words with
-    additive smoothing) and score (Katz backoff).
+    additive smoothing) and score (Katz backoff from the two words before).
     """
     coded = stage_table(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -212,64 +265,67 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         "coded-texts",
     )
     buckets = max(1, -(-coded.count() // BLOCKS_PER_BUCKET))
-    sent_type = "bucket int, block long, keys binary, values binary"
 
-    def send_words(row):
+    def send_counts(row):
         block = Block.read(row)
-        counts = np.bincount(block.codes[block.learned()], minlength=len(block.vocabulary)).astype("<u4")
-        return _sent(block.vocabulary, counts, row["block"], buckets)
+        learned = block.learned()
+        counts = [(g.keys, np.bincount(g.of[learned], minlength=len(g.keys)).astype("<u4")) for g in block.grams()]
+        return _sent(counts, row["block"], buckets)
 
-    counted = corpus_totals(coded.mapInArrow(_rows(send_words), sent_type), "<u4", 1, "word-counts")
-    tokens, distinct, *_ = _stats(counted)
+    counted = corpus_totals(coded.mapInArrow(_rows(send_counts), SENT), "<u4", 1, "counts")
+    stats = _stats(counted, buckets)
+    tokens, distinct, *_ = stats[0]
     floor = tokens + SMOOTHING * (distinct + 1)
-    known = _answers(counted, "words")
-
-    def send_pairs(row):
-        block = Block.read(row)
-        keys, _, _, of = block.pairs()
-        counts = np.bincount(of[block.learned()], minlength=len(keys)).astype("<u4")
-        return _sent(keys, counts, row["block"], buckets)
-
-    paired = corpus_totals(coded.mapInArrow(_rows(send_pairs), sent_type), "<u4", 1, "pair-counts")
-    ratio = discounts(_stats(paired)[2:])
-    joined = coded.join(known, "block").join(_answers(paired, "pairs"), "block")
+    ratios = [discounts(s[2:]) for s in stats]
+    joined = coded.join(_answers(counted, "counts"), "block")
+
+    def weigh(row, grams):
+        """Counts of all levels, and for each level of histories: times seen, masses of this block's own, shared ones, and the chance of what was seen."""
+        answers = [_level(row["counts"], n, buckets) for n in range(ORDER)]
+        counts = [_join(a, "<u4", 1)[:, 0].astype(float) for a in answers]
+        texts = counts[0][np.searchsorted(grams[0].keys, END)]
+        below, histories = (counts[0] + SMOOTHING) / floor, []
+        for n in range(1, ORDER):
+            seen = counts[n - 1].copy()
+            seen[np.searchsorted(grams[n - 1].keys, BEGIN)] = texts
+            mass, own = _seen_mass(counts[n], ratios[n]), _marks(answers[n], "owned")
+            sums = [mass[own], below[grams[n].ending[own]]]
+            masses = np.stack([np.bincount(grams[n].history[own], weights=v, minlength=len(seen)) for v in sums], axis=1)
+            below = mass / (seen[grams[n].history] + 1)
+            histories.append((seen, masses, _marks(answers[n - 1], "shared"), below))
+        return counts, histories
 
     def send_histories(row):
-        block = Block.read(row)
-        _, history, word, _ = block.pairs()
-        counts, owned = _join(row["pairs"], "<u4", 1)[:, 0], _owned(row["pairs"], "<u4")
-        single = (_join(row["words"], "<u4", 1)[:, 0] + SMOOTHING) / floor
-        size = len(block.vocabulary)
-        h, c = history[owned], counts[owned].astype(float)
-        sums = [c, _seen_mass(c, ratio), single[word[owned]]]
-        values = np.stack([np.bincount(h, weights=v, minlength=size) for v in sums], axis=1)
-        return _sent(block.vocabulary, values, row["block"], buckets)
+        grams = Block.read(row).grams()
+        _, histories = weigh(row, grams)
+        sent = [(g.keys[shared], masses[shared]) for g, (_, masses, shared, _) in zip(grams, histories, strict=False)]
+        return _sent(sent, row["block"], buckets)
 
-    weighed = corpus_totals(joined.mapInArrow(_rows(send_histories), sent_type), "<f8", 3, "history-masses")
+    weighed = corpus_totals(joined.mapInArrow(_rows(send_histories), SENT), "<f8", 2, "history-masses")
 
     def score(row):
         block = Block.read(row)
-        _, history, word, of = block.pairs()
-        counts = _join(row["pairs"], "<u4", 1)[:, 0].astype(float)
-        word_counts = _join(row["words"], "<u4", 1)[:, 0]
-        single = (word_counts + SMOOTHING) / floor
-        seen, mass, below = _join(row["histories"], "<f8", 3).T
-        # One extra count per history keeps room for unseen words where nothing is discounted.
-        backoff = (1 - mass / (seen + 1)) / np.maximum(1 - below, 1e-12)
-        p = np.where(counts > 0, _seen_mass(counts, ratio) / (seen[history] + 1), backoff[history] * single[word])
+        grams = block.grams()
+        counts, histories = weigh(row, grams)
+        single = p = (counts[0] + SMOOTHING) / floor
+        for n, (seen, masses, shared, chance) in enumerate(histories, start=1):
+            masses[shared] = _join(_level(row["histories"], n - 1, buckets), "<f8", 2)
+            # One extra count per history keeps room for unseen words where nothing is discounted.
+            backoff = (1 - masses[:, 0] / (seen + 1)) / np.maximum(1 - masses[:, 1], 1e-12)
+            p = np.where(counts[n] > 0, chance, backoff[grams[n].history] * p[grams[n].ending])
         starts = block.first[:-1]
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(block.doc_ids),
                 pa.array(np.diff(block.first)),
-                pa.array(np.add.reduceat((word_counts > 0)[block.codes].astype(np.int64), starts)),
+                pa.array(np.add.reduceat((counts[0] > 0)[block.codes].astype(np.int64), starts)),
                 pa.array(np.add.reduceat(np.log10(single)[block.codes], starts)),
-                pa.array(np.add.reduceat(np.log10(p)[of], starts)),
+                pa.array(np.add.reduceat(np.log10(p)[grams[-1].of], starts)),
             ],
             names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
         )
 
-    scored = joined.join(_answers(weighed, "histories"), "block").mapInArrow(
+    scored = joined.join(_answers(weighed, "histories"), "block", "left").mapInArrow(
         _rows(score), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

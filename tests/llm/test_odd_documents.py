@@ -1,6 +1,7 @@
 """Every operator on small made-up documents: NULL, blank, long and repeated texts, extra columns, and no rows."""
 
 import hashlib
+import math
 import os
 import random
 
@@ -223,3 +224,37 @@ def test_backoff_probabilities_sum_to_one(spark):
     alone = spark.createDataFrame(learned + [(300, "a"), (301, "")], "doc_id long, text string")
     again = {r.doc_id: r.score for r in backoff.score_texts(alone, alone.doc_id < 100).collect()}
     assert again[300] == pytest.approx(rows[200].score) and again[301] == pytest.approx(rows[3].score)
+
+
+def test_backoff_looks_at_two_words_before(spark):
+    """Scores equal the model's definition, evaluated word by word; pairs alone could not tell "a b c" from "a b e"."""
+    rng = random.Random(6)
+    learned = ["a b c", "d b e"] * 4 + [" ".join(rng.choices("abcdefgh", k=rng.randrange(9))) for _ in range(40)]
+    asked = ["a b c", "a b e", "h new a b", "", "c c c c"]
+    docs = spark.createDataFrame(list(enumerate(learned + asked)), "doc_id long, text string").repartition(4)
+    scores = {r.doc_id: r.score for r in backoff.score_texts(docs, docs.doc_id < len(learned)).collect()}
+
+    after = [{}, {}, {}]
+    for text in learned:
+        tokens = ["<", "<", *text.split(), ">"]
+        for i in range(2, len(tokens)):
+            for n in range(3):
+                seen = after[n].setdefault(tuple(tokens[i - n : i]), {})
+                seen[tokens[i]] = seen.get(tokens[i], 0) + 1
+    often = [[c for seen in level.values() for c in seen.values()] for level in after]
+    ratios = [backoff.discounts([level.count(r) for r in range(1, 7)]) for level in often]
+    words = after[0][()]
+
+    def chance(history, word):
+        if not history:
+            return (words.get(word, 0) + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))
+        seen = after[len(history)].get(history, {})
+        mass = {w: c * ratios[len(history)][min(c, 6)] / (sum(seen.values()) + 1) for w, c in seen.items()}
+        if word in mass:
+            return mass[word]
+        return (1 - sum(mass.values())) / (1 - sum(chance(history[1:], w) for w in seen)) * chance(history[1:], word)
+
+    assert sum(chance(("a", "b"), w) for w in [*words, "new"]) == pytest.approx(1)
+    for i, text in enumerate(asked, start=len(learned)):
+        tokens = ["<", "<", *text.split(), ">"]
+        assert scores[i] == pytest.approx(sum(math.log10(chance(tuple(tokens[j - 2 : j]), tokens[j])) for j in range(2, len(tokens))))

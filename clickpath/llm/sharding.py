@@ -6,19 +6,78 @@ the shard most of its neighbours are in. Shards have quotas: where too many
 documents want one, linked documents come first, link by link, and the rest fills
 the free places elsewhere. Votes are counted per link and shard before they are
 joined back, so a link of any size costs one row per shard.
+
+Links that need a good part of a shard, or several, get their places first: voting
+would send all their documents to one shard and scatter those that do not fit.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.ordered import ordered_scan
 from clickpath.session import stage_table
 
 SHARDS, ROUNDS = 16, 2
+# Links with more documents than this part of a shard get their places first.
+LARGE = 1 / 8
+
+
+def deal_groups(sizes: list[int], quotas: list[int]) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """Places for large groups as (shard, first slot, rows), group by group, and the places left in each shard.
+
+    Groups fill whole shards first. What remains of each, largest first, goes to
+    the fullest shard that can hold all of it, and is split only where none can.
+    """
+    room, rest = list(quotas), list(sizes)
+    parts: list[list[tuple[int, int, int]]] = [[] for _ in sizes]
+
+    def put(group: int, shard: int) -> None:
+        rows = min(rest[group], room[shard])
+        parts[group].append((shard, quotas[shard] - room[shard], rows))
+        room[shard] -= rows
+        rest[group] -= rows
+
+    for group in range(len(sizes)):
+        while whole := [s for s, q in enumerate(quotas) if 0 < q == room[s] <= rest[group]]:
+            put(group, max(whole, key=quotas.__getitem__))
+    for group in sorted(range(len(sizes)), key=rest.__getitem__, reverse=True):
+        while rest[group]:
+            fits = [s for s, free in enumerate(room) if free >= rest[group]]
+            put(group, min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__))
+    return [part for group in parts for part in group], room
+
+
+def _numbers(values) -> Column:
+    return F.array(*[F.lit(v) for v in values])
+
+
+def _passed(ends: list[int], place: Column) -> Column:
+    """How many of the stretches that end at `ends` lie before a place (from 1)."""
+    return F.size(F.filter(_numbers(ends), lambda end: end < place))
+
+
+def _place_large(docs: DataFrame, links: DataFrame, large: list[int], quotas: list[int]) -> tuple[DataFrame, list[int]]:
+    """Shard and slot of every document with a large link (its largest counts), and the places left in each shard."""
+    members = (
+        links.where(F.col("link").isin(large)).groupBy("doc_id")
+        .agg(F.min(F.array_position(_numbers(large), F.col("link"))).alias("group"))
+        .join(docs.select("doc_id"), "doc_id").withColumn("all", F.lit(0))
+    )
+    order = [F.col("group"), F.col("doc_id")]
+    numbered = stage_table(ordered_scan(members, ["all"], order, row_number="place"), "large-links")
+    sizes = [r["count"] for r in numbered.groupBy("group").count().orderBy("group").collect()]  # one row per large link
+    parts, room = deal_groups(sizes, quotas)
+    ends = list(accumulate(rows for _, _, rows in parts))
+    part = _passed(ends, F.col("place")) + 1
+    start = _numbers(slot - end + rows for (_, slot, rows), end in zip(parts, ends, strict=True))
+    return numbered.select(
+        "doc_id", F.element_at(_numbers(shard for shard, _, _ in parts), part).alias("shard"),
+        (F.element_at(start, part) + F.col("place") - 1).alias("slot"),
+    ), room
 
 
 def _wishes(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -47,29 +106,44 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int = SHARDS, rou
     """
     total = docs.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    quota = F.element_at(F.array(*[F.lit(q) for q in quotas]), F.col("shard") + 1)
-    placed = docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     links = links.where("link is not null").distinct()
+    sizes = links.groupBy("link").count().where(F.col("count") > LARGE * quotas[-1])
+    large = [r["link"] for r in sizes.orderBy(F.desc("count"), "link").collect()] if total else []  # a few per shard
+    room, settled = quotas, None
+    if large:
+        settled, room = _place_large(docs, links, large, quotas)
+        settled = stage_table(settled, "settled")
+        docs = docs.join(settled, "doc_id", "left_anti")
+        links = links.where(~F.col("link").isin(large))
+    quota = F.element_at(_numbers(room), F.col("shard") + 1)
+    used = [q - r for q, r in zip(quotas, room, strict=True)]
+    # Each shard starts with about as many documents as it has places.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, sum(room)))) + 1
+    placed = docs.select("doc_id", _passed(list(accumulate(room)), place).alias("shard"))
     for _ in range(rounds):
-        wanted = placed.select("doc_id", "shard").join(_wishes(placed, links), "doc_id", "left")
+        labels = placed.select("doc_id", "shard")
+        voters = labels.unionAll(settled.select("doc_id", "shard")) if large else labels
+        wanted = labels.join(_wishes(voters, links), "doc_id", "left")
         wanted = wanted.select("doc_id", F.coalesce("wish", "shard").alias("shard"), "link", F.isnull("link").alias("free"))
         order = [F.col("free"), F.col("link"), F.col("doc_id")]
         ranked = stage_table(ordered_scan(wanted, ["shard"], order, row_number="rank"), "ranked")
         sizes = {r["shard"]: r["count"] for r in ranked.groupBy("shard").count().collect()}  # one row per shard
-        taken = [min(q, sizes.get(s, 0)) for s, q in enumerate(quotas)]
-        ends = list(accumulate(q - t for q, t in zip(quotas, taken, strict=True)))
-        stay = ranked.where(F.col("rank") <= quota).select("doc_id", "shard", (F.col("rank") - 1).alias("slot"))
+        taken = [min(r, sizes.get(s, 0)) for s, r in enumerate(room)]
+        ends = list(accumulate(r - t for r, t in zip(room, taken, strict=True)))
+        first = F.element_at(_numbers(used), F.col("shard") + 1)
+        stay = ranked.where(F.col("rank") <= quota).select("doc_id", "shard", (first + F.col("rank") - 1).alias("slot"))
         move = ordered_scan(
             ranked.where(F.col("rank") > quota).withColumn("all", F.lit(0)), ["all"], order, row_number="place"
         )
         # Free places are numbered shard by shard; the p-th document that moves takes the p-th.
-        shard = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda end: end < F.col("place")))
-        start = F.element_at(F.array(*[F.lit(t - e) for t, e in zip(taken, [0, *ends], strict=False)]), F.col("shard") + 1)
-        moved = move.select("doc_id", shard.alias("shard"), "place").select(
+        start = F.element_at(
+            _numbers(u + t - e for u, t, e in zip(used, taken, [0, *ends], strict=False)), F.col("shard") + 1
+        )
+        moved = move.select("doc_id", _passed(ends, F.col("place")).alias("shard"), "place").select(
             "doc_id", "shard", (start + F.col("place") - 1).alias("slot")
         )
         placed = stage_table(stay.unionAll(moved), "placed")
-    return placed
+    return placed.unionAll(settled) if large else placed
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,16 @@ def test_one_link_larger_than_a_shard(spark):
     assert sorted(r["count"] for r in rows) == [10, 10, 10, 10]
 
 
+def test_large_links_take_as_few_shards_as_they_need(spark):
+    docs = spark.range(320).withColumnRenamed("id", "doc_id")
+    link = "case when doc_id % 3 = 0 then 1L when doc_id % 3 = 1 and doc_id < 45 then 2L when doc_id > 200 then 100 + doc_id div 6 end"
+    rows = sharding.balanced_shards(docs, docs.selectExpr("doc_id", f"{link} as link"), shards=16).collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, i) for s in range(16) for i in range(20)]
+    assert len({r.doc_id for r in rows}) == 320
+    assert len({r.shard for r in rows if r.doc_id % 3 == 0}) == 6  # 107 rows, 20 to a shard
+    assert len({r.shard for r in rows if r.doc_id % 3 == 1 and r.doc_id < 45}) == 1
+
+
 def test_quality_learns_from_bad_passages(spark, docs):
     """Made-up labels: shouted texts are poor."""
     rng = random.Random(3)

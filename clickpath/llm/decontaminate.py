@@ -19,7 +19,10 @@ from clickpath.llm.textblocks import mix, text_blocks, words
 from clickpath.session import stage_table
 
 # Word places each seed looks at; eight words within at most twelve.
-SEEDS = ((0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 5, 6, 7, 9, 10), (0, 1, 2, 3, 4, 5, 6, 7))
+SEEDS = (
+    (0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 5, 6, 7, 9, 10), (0, 1, 2, 3, 4, 5, 6, 7),
+    (0, 1, 3, 4, 5, 6, 7, 9),  # fits where every sixth word differs
+)
 SPAN = 12
 # Equal words in place that make an overlap, and how many of them each differing
 # word needs: at least four in five words of an overlap are equal.

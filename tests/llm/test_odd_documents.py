@@ -114,6 +114,12 @@ def test_short_benchmark_item_with_a_changed_word(spark):
     assert [tuple(r) for r in decontaminate.find_benchmark_overlaps(docs, items).collect()] == [(1, 7, 1, 16, 15)]
 
 
+@pytest.mark.parametrize("period", range(5, 14))
+def test_a_seed_fits_between_regular_changes(period):
+    fits = [all((start + place) % period for place in seed) for seed in decontaminate.SEEDS for start in range(period)]
+    assert any(fits)
+
+
 def test_longest_overlap_matches_every_stretch():
     rng = random.Random(4)
     for _ in range(300):

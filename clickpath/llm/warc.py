@@ -50,35 +50,37 @@ RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type
            "url string, file string")
 
 
-def with_originals(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """The pages with refers_to: the largest page_id of equal payloads, on all others that hold them.
+def payload_keys(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
+    """page_id, the SHA-256 of payloads of at least `least_bytes` (else NULL), and the payload's size."""
+    size = F.length("payload").cast("long")
+    digest = F.when(size >= least_bytes, F.unhex(F.sha2("payload", 256)))
+    return pages.select("page_id", digest.alias("digest"), size.alias("size"))
 
-    Payloads are compared by SHA-256. The few that make up a large share of all pages are broadcast; no
-    other is common enough to burden a task of the ordinary join.
+
+def originals(keys: DataFrame) -> DataFrame:
+    """page_id, digest and refers_to of every page whose payload a page with a larger id also holds.
+
+    The largest such page_id keeps the payload. The few payloads that make up a large share of all pages
+    are broadcast; no other is common enough to burden a task of the ordinary join.
     """
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
-    key = F.when(F.length("payload") >= least_bytes, F.unhex(F.sha2("payload", 256)))
-    keys = stage_table(pages.select("page_id", key.alias("same"), F.length("payload").alias("bytes")), "payload-digests")
     groups = stage_table(
-        keys.where("same is not null").groupBy("same").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1"), "equal-payloads",
+        keys.where("digest is not null").groupBy("digest")
+        .agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1"), "equal-payloads",
     )
-    total = keys.count()
-    common = groups.where(F.col("n") * FREQUENT > total)
-    rare = groups.where(F.col("n") * FREQUENT <= total)
-    repeats = keys.join(F.broadcast(common), "same").select("page_id", "original").unionAll(
-        keys.join(F.broadcast(common), "same", "left_anti").join(rare, "same").select("page_id", "original")
-    ).where("page_id < original").distinct()
-    return pages.join(repeats, "page_id", "left").select("page_id", "url", "payload", F.col("original").alias("refers_to"))
+    share = F.col("pages") * FREQUENT > keys.count()
+    common, rare = F.broadcast(groups.where(share)), groups.where(~share)
+    columns = ["page_id", "digest", "refers_to"]
+    return keys.join(common, "digest").select(columns).unionAll(
+        keys.join(common, "digest", "left_anti").join(rare, "digest").select(columns)
+    ).where("page_id < refers_to")
 
 
-def shard_starts(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> np.ndarray:
+def shard_starts(keys: DataFrame, shard_bytes: int = SHARD_BYTES) -> np.ndarray:
     """First page_id of every shard, from the exact order of all ids; at most MAX_SHARDS of them."""
-    rows, size = pages.agg(F.count(F.lit(1)), F.sum(F.length("payload").cast("long"))).first()
+    rows, size = keys.agg(F.count(F.lit(1)), F.sum("size")).first()
     shards = min(max(-(-(size or 0) // shard_bytes), 1), MAX_SHARDS)
     per_shard = max(-(-rows // shards), 1)
-    ids = pages.where("page_id is not null").select(F.lit(0).alias("all"), "page_id")
+    ids = keys.where("page_id is not null").select(F.lit(0).alias("all"), "page_id")
     ranked = ordered_scan(ids, by=["all"], order=[F.col("page_id").asc()], row_number="place")
     starts = ranked.where((F.col("place") - 1) % per_shard == 0).select("page_id").distinct().collect()
     return np.array(sorted(r.page_id for r in starts), dtype=np.int64)
@@ -164,18 +166,26 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     if files.get_file_info(f"{root}/manifest").type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} already holds archives")
     files.create_dir(root, recursive=True)
-    pages = with_originals(pages, least_bytes)
-    starts = shard_starts(pages, shard_bytes)
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
+    keys = stage_table(payload_keys(pages, least_bytes), "payload-keys")
+    starts = shard_starts(keys, shard_bytes)
 
     @F.pandas_udf("int")
     def shard_of(page_id: pd.Series) -> pd.Series:
         return pd.Series(np.maximum(np.searchsorted(starts, page_id.fillna(-(1 << 63)).astype("int64"), "right") - 1, 0))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive, done = None, []
+        archive, done, current, kept = None, [], None, {}
         for batch in batches:
             for row in range(batch.num_rows):
-                shard, page_id, url, payload, refers_to = (column[row].as_py() for column in batch.columns)
+                shard, page_id, refers_to, url, payload = (column[row].as_py() for column in batch.columns)
+                if page_id != current:
+                    current, kept = page_id, {}
+                if refers_to is not None:  # says which page keeps the payload of the page that follows
+                    kept[payload] = refers_to
+                    continue
+                refers_to = kept.get(hashlib.sha256(payload).digest()) if kept else None
                 if archive and (archive.shard != shard or archive.size >= file_bytes):
                     done.append(archive.close())
                     part = archive.part + 1 if archive.shard == shard else 0
@@ -191,8 +201,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 names=[c.split()[0] for c in FILES.split(", ")],
             )
 
-    sharded = pages.select(shard_of("page_id").alias("shard"), "page_id", "url", "payload", "refers_to")
-    placed = sharded.repartitionById(max(len(starts), 1), "shard").sortWithinPartitions("shard", "page_id", "url", "payload")
+    # References travel to the same shard as their pages and sort before them, so payloads are shuffled only once.
+    references = originals(keys).select("page_id", "refers_to", F.lit(None).cast("string").alias("url"), F.col("digest").alias("payload"))
+    rows = references.unionAll(pages.select("page_id", F.lit(None).cast("long").alias("refers_to"), "url", "payload"))
+    sharded = rows.select(shard_of("page_id").alias("shard"), *rows.columns)
+    placed = sharded.repartitionById(max(len(starts), 1), "shard").sortWithinPartitions(
+        "shard", "page_id", F.desc_nulls_last("refers_to"), "url", "payload"
+    )
     placed.mapInArrow(write, FILES).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 

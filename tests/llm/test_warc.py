@@ -62,8 +62,17 @@ def test_same_files_however_the_table_is_spread(spark, scratch_dir):
 
 def test_frequent_payloads_are_told_apart_from_rare_ones(spark):
     rows = [(i, "u", BIG if i < 1500 else f"{i // 2}" * 400) for i in range(3000)]
-    found = {r.page_id: r.refers_to for r in warc.with_originals(table(spark, rows)).collect()}
-    assert found == {i: (1499 if i < 1499 else None if i == 1499 or i % 2 else i + 1) for i in range(3000)}
+    keys = warc.payload_keys(table(spark, rows).selectExpr("page_id", "cast(html as binary) as payload"))
+    found = {r.page_id: r.refers_to for r in warc.originals(keys).collect()}
+    assert found == {i: 1499 if i < 1499 else i + 1 for i in range(3000) if i < 1499 or i > 1499 and i % 2 == 0}
+
+
+def test_rows_that_repeat_a_page_id(spark, scratch_dir):
+    rows = [(1, "u", BIG), (1, "u", OTHER), (1, "u", OTHER), (2, "u", BIG)]
+    folder = os.path.join(scratch_dir, "repeated")
+    warc.write_archives(table(spark, rows), folder)
+    found = sorted((r.page_id, r.payload_bytes, r.record_type) for r in warc.read_archives(spark, folder).collect())
+    assert found == [(1, 1000, "response"), (1, 1000, "response"), (1, len(BIG.encode()), "revisit"), (2, len(BIG.encode()), "response")]
 
 
 def test_no_pages(spark, scratch_dir):

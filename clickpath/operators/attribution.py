@@ -95,7 +95,11 @@ def key_rules(key_ranks: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def attributed_rows(funnel: DataFrame, discovery: DataFrame) -> DataFrame:
     """Funnel rows (user_pseudo_id, session_id, ts, stage, sku) with the crediting rule."""
-    numbered = number_discoveries(discovery)
+    return credited_rows(funnel, number_discoveries(discovery))
+
+
+def credited_rows(funnel: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The same from discovery actions that carry their number (lvl_1_rn) already."""
     ranks = discovery_key_ranks(funnel, numbered)
     rules_per_key = key_rules(ranks, discovery_lookup_rows(numbered))
     return funnel.join(rules_per_key, KEY, "inner")

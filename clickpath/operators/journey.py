@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.params import session_id, source_medium
 from clickpath.operators.actions import discovery_rule, funnel_stage, label_of
-from clickpath.operators.attribution import attributed_rows
+from clickpath.operators.attribution import credited_rows, number_discoveries
 from clickpath.rules import DEFAULT_RULES, LabelSet, Rules, label_set
 from clickpath.session import stage_table
 
@@ -139,9 +139,16 @@ def journey_rows(
     checkpoint folder); discovery rows, funnel rows, session dimensions and
     purchase metrics all read that core.
     """
-    labels = label_set(labels)
     core = stage_table(event_core(events, rules), "journey-core")
-    credited = attributed_rows(core_funnel(core), core_discovery(core))
+    return journey_of_core(core, number_discoveries(core_discovery(core)), rules, labels)
+
+
+def journey_of_core(
+    core: DataFrame, numbered: DataFrame, rules: Rules = DEFAULT_RULES, labels: LabelSet | str = "journey"
+) -> DataFrame:
+    """Journey rows of the sessions in `core`, whose discovery actions come numbered (lvl_1_rn) in `numbered`."""
+    labels = label_set(labels)
+    credited = credited_rows(core_funnel(core), numbered)
     enriched = credited.join(core_dimensions(core), "session_id", "left").join(
         core_purchase_metrics(core, len(rules.funnel_events)), ["session_id", "sku"], "left"
     )

@@ -15,6 +15,10 @@ storage retention policy.
 
 The commit log also carries free-form properties, which the incremental
 refresh uses to record the shards a version covers.
+
+A table can also be kept in parts (one per day, say), of which a run replaces
+only some (`replace_parts`). Parts lie in `<location>/data/version=<version>/part=<value>/`
+and the log names the version that holds each part.
 """
 
 from __future__ import annotations
@@ -22,7 +26,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -60,34 +67,104 @@ def replace_table(
     """Create or wholly replace the table at `location` with the rows of `df`.
 
     Column names, order and types are those of `df`; repeats are kept. When
-    `name` is given the table is also registered under that name in the
-    session catalog. Returns the data path of the new version.
+    `name` is given the session catalog shows the new version under that name
+    (see `take_names`). Returns the data path of the new version.
     """
-    spark = df.sparkSession
     version = _new_version()
     data_path = f"{location.rstrip('/')}/data/v_{version}"
     df.write.mode("errorifexists").parquet(data_path)
-    commit = spark.createDataFrame(
-        [Row(version, data_path, datetime.now(timezone.utc), json.dumps(properties or {}))],
-        COMMIT_SCHEMA,
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_commits")
-    if name:
-        _register(spark, name, data_path)
+    with take_names(df.sparkSession, {name: data_path} if name else {}):
+        _commit(df.sparkSession, location, version, data_path, properties or {})
     return data_path
 
 
-def _register(spark: SparkSession, name: str, data_path: str) -> None:
-    quoted = "`" + name.replace("`", "``") + "`"
-    path = data_path.replace("`", "``")
-    # One catalog change swaps columns and rows together; readers see the old version or the new one.
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{path}`")
+def _commit(spark: SparkSession, location: str, version: str, data_path: str, properties: dict) -> None:
+    row = Row(version, data_path, datetime.now(timezone.utc), json.dumps(properties))
+    spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_commits")
 
 
-def current_commit(spark: SparkSession, location: str) -> Row | None:
-    """The newest commit-log row of the table at `location`, or None if it has none."""
+def replace_parts(
+    df: DataFrame,
+    location: str,
+    replaced: list[str] | None = None,
+    properties: dict | None = None,
+    base: str | None = None,
+) -> str:
+    """Replace single parts of the table at `location` in one commit; returns the new version.
+
+    `df` has a string column `part` of letters, digits and hyphens. The parts in
+    `replaced` (default: every part) hold afterwards exactly the rows of `df`, none
+    if it has none for them; all other parts stay as they were in version `base`
+    (default: the current one), without being read or written. Rows are laid out as
+    `df` has them, so range-partition it by part first.
+    """
+    spark = df.sparkSession
+    version = _new_version()
+    data = f"{location.rstrip('/')}/data"
+    df.write.partitionBy("part").parquet(f"{data}/version={version}")
+    parts = {}
+    if replaced is not None:
+        earlier = commit_properties(spark, location, base).get("parts", {})
+        parts = {p: v for p, v in earlier.items() if p not in set(replaced)}
+    parts |= dict.fromkeys((r.part for r in df.sparkSession.read.schema("part string").parquet(
+        f"{data}/version={version}").distinct().collect()), version)  # one value per part, from folder names
+    unexpected = set() if replaced is None else {p for p, v in parts.items() if v == version} - set(replaced)
+    if unexpected:
+        raise ValueError(f"rows outside the parts to replace: {sorted(unexpected)[:5]}")
+    schema = df.drop("part").schema.json()
+    _commit(spark, location, version, data, {**(properties or {}), "parts": parts, "schema": schema})
+    return version
+
+
+def _quoted(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def _view_text(spark: SparkSession, name: str) -> str | None:
+    """The query behind a view, None for a table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").where("col_name = 'View Text'").collect()
+    return rows[0].data_type if rows else None
+
+
+@contextmanager
+def take_names(spark: SparkSession, paths: dict[str, str]) -> Iterator[None]:
+    """Let every catalog name in `paths` show the Parquet data at its path, for good if the block succeeds.
+
+    A name is a view, replaced in one catalog change, so readers see the old
+    columns and rows or the new ones. A table that had the name is renamed to
+    `<name>_replaced_<time>`, never dropped. If a name cannot be taken, or the
+    block fails, all names show again what they showed before.
+    """
+    undo: list[Callable[[], object]] = []
+    try:
+        for name, path in paths.items():
+            quoted = _quoted(name)
+            view = f"CREATE OR REPLACE VIEW {quoted} AS "
+            if spark.catalog.tableExists(name):
+                text = _view_text(spark, name)
+                if text is None:
+                    aside = _quoted(f"{name}_replaced_{time.time_ns()}")
+                    spark.sql(f"ALTER TABLE {quoted} RENAME TO {aside}")
+                    undo.append(partial(spark.sql, f"ALTER TABLE {aside} RENAME TO {quoted}"))
+                    undo.append(partial(spark.sql, f"DROP VIEW IF EXISTS {quoted}"))
+                else:
+                    undo.append(partial(spark.sql, view + text))
+            else:
+                undo.append(partial(spark.sql, f"DROP VIEW IF EXISTS {quoted}"))
+            spark.sql(view + "SELECT * FROM parquet.`" + path.replace("`", "``") + "`")
+        yield
+    except BaseException:
+        for step in reversed(undo):
+            step()
+        raise
+
+
+def current_commit(spark: SparkSession, location: str, version: str | None = None) -> Row | None:
+    """The newest commit-log row of the table at `location` (or that of `version`), None if there is none."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{location.rstrip('/')}/_commits")
+        if version:
+            log = log.where(F.col("version") == version)
         return log.orderBy(F.col("version").desc()).limit(1).first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -95,15 +172,25 @@ def current_commit(spark: SparkSession, location: str) -> Row | None:
         raise
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current version of the table at `location`."""
-    commit = current_commit(spark, location)
+def read_table(
+    spark: SparkSession, location: str, parts: list[str] | None = None, version: str | None = None
+) -> DataFrame:
+    """The current version of the table at `location`, or an earlier one; of a table in parts, only `parts` if given."""
+    commit = current_commit(spark, location, version)
     if commit is None:
         raise FileNotFoundError(f"no committed table at {location}")
-    return spark.read.parquet(commit.data_path)
-
-
-def commit_properties(spark: SparkSession, location: str) -> dict:
-    """Properties recorded with the current version ({} when there is none)."""
-    commit = current_commit(spark, location)
+    properties = json.loads(commit.properties or "{}")
+    if "parts" not in properties:
+        return spark.read.parquet(commit.data_path)
+    schema = T.StructType.fromJson(json.loads(properties["schema"]))
+    held = {p: v for p, v in properties["parts"].items() if parts is None or p in set(parts)}
+    if not held:
+        return spark.createDataFrame([], schema)
+    paths = [f"{commit.data_path}/version={v}/part={p}" for p, v in sorted(held.items())]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def commit_properties(spark: SparkSession, location: str, version: str | None = None) -> dict:
+    """Properties recorded with the current version, or an earlier one ({} when there is none)."""
+    commit = current_commit(spark, location, version)
     return json.loads(commit.properties) if commit is not None and commit.properties else {}

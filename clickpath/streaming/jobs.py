@@ -20,9 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from clickpath.functions.params import hit_time, session_id
 from clickpath.operators.actions import funnel_stage, label_of
-from clickpath.operators.journey import journey_rows, order_journey
+from clickpath.plans.refresh import add_events
 from clickpath.rules import DEFAULT_RULES, SANKEY_LABELS, Rules
-from clickpath.sources.events import read_event_shards
 from clickpath.sources.schema import WEB_EVENTS
 from clickpath.sources.tables import commit_properties, current_commit, read_table, replace_table
 
@@ -310,29 +309,20 @@ def journey_stream(
     rules: Rules = DEFAULT_RULES,
     trigger_once: bool = True,
 ):
-    """The journey table kept current as shards stream in.
+    """The journey table kept current as events stream in.
 
-    Each micro-batch names the shards it brought; the table is rebuilt over all
-    shards seen so far within [start, end] (discovery numbers span shards, so
-    earlier rows can change) and replaced atomically with the shard list.
+    Each micro-batch is added to the stored journey at the cost of the sessions
+    it touches (see `clickpath.plans.refresh`), and its id is recorded in the same
+    commit, so a batch replayed after a restart is not added again.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        state = commit_properties(spark, target)
-        if state.get("batch_id", -1) >= batch_id:
-            return
-        arrived = [r.table_suffix for r in batch.select("table_suffix").distinct().collect()
-                   if r.table_suffix is not None and start <= r.table_suffix <= end]
-        shards = sorted(set(state.get("shards", [])) | set(arrived))
-        if not shards:
-            return
-        events = read_event_shards(spark, events_path).where(F.col("table_suffix").isin(*shards))
-        rows = order_journey(journey_rows(events, rules))
-        replace_table(rows, target, {"batch_id": batch_id, "shards": shards})
+        if commit_properties(spark, target).get("batch_id", -1) < batch_id:
+            add_events(batch, target, {"batch_id": batch_id}, rules)
 
     writer = (
-        event_stream(spark, events_path).select("table_suffix").writeStream.foreachBatch(refresh)
-        .option("checkpointLocation", checkpoint)
+        event_stream(spark, events_path).where(F.col("table_suffix").between(start, end))
+        .writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     )
     query = _run(writer, trigger_once)
     if not trigger_once:

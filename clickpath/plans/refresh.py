@@ -106,7 +106,7 @@ def add_events(events: DataFrame, target: str, properties: dict, rules: Rules =
         again = F.col("rule").isNotNull() & (_instant() >= F.col("from_ts"))
         state = state.unionByName(held.where(~F.coalesce(again, F.lit(False))).drop("from_ts"))
     replaced = None if old is None else touched
-    state = state.withColumn("part", part).repartitionByRange("part", "session_id", "ts")
+    state = _by_part(state.withColumn("part", part), "ts")
     state_version = replace_parts(state, state_at, replaced, base=done.get("state"))
 
     totals = numbered.groupBy(*USER).agg(F.max("lvl_1_rn").alias("actions")).withColumn("part", F.lit(state_version[:13]))
@@ -116,9 +116,19 @@ def add_events(events: DataFrame, target: str, properties: dict, rules: Rules =
     actions = core.where("rule is not null").select(*USER, "session_id", "ts", "rule", "lvl_1_rn")
     journey = journey_of_core(core.drop("lvl_1_rn"), actions, rules)
     journey = journey.withColumn("part", session_part(F.col("session_id"), F.lit(0)))
-    journey = journey.repartitionByRange("part", "session_id", "hit_time").sortWithinPartitions("part", "session_id", "hit_time")
     links = {"state": state_version, "browsers": browsers_version}
-    replace_parts(journey, target, replaced, {**properties, **links})
+    replace_parts(_by_part(journey, "hit_time"), target, replaced, {**properties, **links})
+
+
+def _by_part(rows: DataFrame, time: str) -> DataFrame:
+    """Rows sorted by part, session and time; a large part is cut into several files.
+
+    They are written once before, since finding the cuts would otherwise compute them twice.
+    """
+    rows = stage_table(rows, "unsorted-parts")
+    files = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["part", "session_id", time]
+    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
 def available_shards(events: DataFrame, end: str) -> list[str]:

@@ -13,13 +13,13 @@ both grow with the number of sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.params import session_id, source_medium
 from clickpath.operators.actions import discovery_rule, funnel_stage, label_of
 from clickpath.operators.attribution import credited_rows, number_discoveries
-from clickpath.rules import DEFAULT_RULES, LabelSet, Rules, label_set
+from clickpath.rules import DEFAULT_RULES, JOURNEY_LABELS, SANKEY_LABELS, LabelSet, Rules, label_set
 from clickpath.session import stage_table
 
 DIMENSIONS = ["category", "region", "city", "source_medium", "campaign_name"]
@@ -199,6 +199,22 @@ def sankey_rollup(journey: DataFrame) -> DataFrame:
     )
 
 
+def relabelled(journey: DataFrame, old: LabelSet, new: LabelSet) -> DataFrame:
+    """Journey rows with the labels of another preset; which rows there are does not depend on labels."""
+    def translated(column: str, before: tuple[str, ...], after: tuple[str, ...]) -> Column:
+        return F.get(F.array(*map(F.lit, after)), F.array_position(F.array(*map(F.lit, before)), F.col(column)).cast("int") - 1)
+
+    return journey.withColumns({
+        "disco_action": translated("disco_action", (*old.discovery, old.fallback), (*new.discovery, new.fallback)),
+        "funnel_action": translated("funnel_action", old.stages, new.stages),
+    })
+
+
+def sankey_of_journey(journey: DataFrame) -> DataFrame:
+    """The Sankey edge table of journey rows with journey labels, without attributing the events again."""
+    return sankey_rollup(relabelled(journey, JOURNEY_LABELS, SANKEY_LABELS))
+
+
 def sankey_rows(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 12-column Sankey edge table over `events` (journey with Sankey labels, rolled up)."""
     return sankey_rollup(journey_rows(events, rules, "sankey"))

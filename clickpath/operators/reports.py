@@ -149,6 +149,11 @@ def channel_landing_drivers(journey: DataFrame) -> DataFrame:
     )
 
 
+def channel_funnel_report(journey: DataFrame) -> DataFrame:
+    """Distinct sessions at each funnel stage per discovery method, channel and campaign."""
+    return stage_sessions(journey, ["disco_action", "source_medium", "campaign_name"])
+
+
 def _stage_rows() -> list[Column]:
     return [
         F.count_if(F.col("funnel_action") == F.lit(stage)).alias(name)

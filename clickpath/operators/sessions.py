@@ -204,7 +204,7 @@ def item_list_ctr(events: DataFrame) -> DataFrame:
     )
 
 
-def _trim_lower(col: Column) -> Column:
+def trim_lower(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
@@ -214,7 +214,7 @@ def search_term_report(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "user_pseudo_id",
         session_id().alias("session_id"),
         "event_timestamp",
-        _trim_lower(event_param("search_term", "string_value")).alias("term"),
+        trim_lower(event_param("search_term", "string_value")).alias("term"),
     )
     per_session = (
         searches.where(F.col("session_id").isNotNull())

@@ -663,6 +663,124 @@ MERGE_INTRADAY_EVENTS_SQL = "WITH " + _MERGED + "\nSELECT * FROM merged"
 
 JOURNEY_SQL = JOURNEY_TABLE_SQL
 
+CHANNEL_FUNNEL_REPORT_SQL = JOURNEY + """
+SELECT disco_action, source_medium, campaign_name,
+  count(DISTINCT impressions) AS impression_sessions, count(DISTINCT clicks) AS click_sessions,
+  count(DISTINCT pdpViews) AS pdp_view_sessions, count(DISTINCT atw) AS wishlist_sessions,
+  count(DISTINCT atb) AS basket_sessions, count(DISTINCT purchase) AS purchase_sessions
+FROM journey GROUP BY ALL"""
+
+SEARCH_TERM_PRODUCTS_SQL = _SESSION_ROWS + f""",
+s AS (SELECT user_pseudo_id, sid, ts,
+        lower(regexp_replace({_param('search_term', 'string_value')}, '^\\s+|\\s+$', '', 'g')) AS term
+      FROM e WHERE event_name = 'view_search_results' AND sid IS NOT NULL),
+v AS (SELECT user_pseudo_id, sid, ts, unnest(items).item_id AS item_id FROM e
+      WHERE event_name = 'view_item' AND sid IS NOT NULL),
+b AS (SELECT user_pseudo_id, sid, ts, unnest(items).item_id AS item_id FROM e
+      WHERE event_name = 'purchase' AND sid IS NOT NULL),
+credited AS (
+  SELECT DISTINCT s.term, v.* FROM v JOIN s ON s.user_pseudo_id IS NOT DISTINCT FROM v.user_pseudo_id AND s.sid = v.sid
+  WHERE v.item_id IS NOT NULL AND s.term IS NOT NULL AND s.ts = (
+    SELECT max(o.ts) FROM s o WHERE o.user_pseudo_id IS NOT DISTINCT FROM v.user_pseudo_id AND o.sid = v.sid
+      AND o.term IS NOT NULL AND o.ts <= v.ts))
+SELECT term, item_id, count(DISTINCT row(user_pseudo_id, sid)) AS view_sessions,
+  count(DISTINCT row(user_pseudo_id, sid)) FILTER (WHERE bought) AS buying_sessions
+FROM (SELECT c.*, EXISTS (
+        SELECT 1 FROM b WHERE b.user_pseudo_id IS NOT DISTINCT FROM c.user_pseudo_id AND b.sid = c.sid
+          AND b.item_id = c.item_id AND b.ts >= c.ts) AS bought
+      FROM credited c) x
+GROUP BY term, item_id"""
+
+BASKET_COMPOSITION_SQL = """
+WITH p AS (
+  SELECT ecommerce.transaction_id AS id, event_timestamp AS ts, coalesce(len(items), 0) AS lines,
+    coalesce(len(list_distinct(list_transform(items, lambda i: i.item_id))), 0) AS distinct_items,
+    list_sum(list_transform(items, lambda i: i.quantity))::BIGINT AS units, ecommerce.purchase_revenue AS revenue
+  FROM web_events WHERE event_name = 'purchase')
+SELECT id AS transaction_id, max(lines) AS lines, max(distinct_items) AS distinct_items, max(units) AS units, max(revenue) AS revenue
+FROM p WHERE id <> '(not set)' AND ts = (SELECT min(o.ts) FROM p o WHERE o.id = p.id) GROUP BY id
+UNION ALL
+SELECT id, lines, distinct_items, units, revenue FROM p WHERE coalesce(id, '(not set)') = '(not set)'"""
+
+OPEN_BASKETS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE table_suffix BETWEEN '20201101' AND '20210131' AND user_pseudo_id IS NOT NULL),
+i AS (SELECT user_pseudo_id, event_timestamp AS ts, event_name, unnest(items) AS it FROM e
+      WHERE event_name IN ('add_to_cart', 'remove_from_cart')),
+b AS (SELECT user_pseudo_id, it.item_id AS item_id,
+        sum(coalesce(it.quantity, 1) * CASE WHEN event_name = 'add_to_cart' THEN 1 ELSE -1 END)::BIGINT AS units,
+        make_timestamp(max(ts) FILTER (WHERE event_name = 'add_to_cart')) AS last_added
+      FROM i WHERE it.item_id <> '(not set)' AND NOT EXISTS (
+        SELECT 1 FROM e WHERE e.user_pseudo_id = i.user_pseudo_id AND e.event_name = 'purchase' AND e.event_timestamp >= i.ts)
+      GROUP BY 1, 2)
+SELECT b.*, item_name, price, is_active FROM b LEFT JOIN products USING (item_id) WHERE units > 0"""
+
+ATTRIBUTION_MODEL_COMPARISON_SQL = f"""WITH {events_cte()}, {DISCOVERY_CTE}, {ALL_FUNNEL_CTE},
+{NUMBERED_CTE}, {RANKED_CTE}, {LOOKUP_CTE}, {attributed_cte(JOURNEY_LABELS)},
+p AS (SELECT user_pseudo_id, sid, ts, ecommerce.purchase_revenue AS revenue,
+        CASE WHEN coalesce(ecommerce.transaction_id, '(not set)') = '(not set)' THEN 'row ' || row_number() OVER ()
+             ELSE 'id ' || ecommerce.transaction_id END AS id
+      FROM e WHERE event_name = 'purchase'),
+o AS (SELECT id, ts, max(revenue) OVER (PARTITION BY id) AS revenue, user_pseudo_id, sid FROM p
+      WHERE ts = (SELECT min(q.ts) FROM p q WHERE q.id = p.id)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY user_pseudo_id DESC NULLS LAST, sid DESC NULLS LAST) = 1),
+used AS (SELECT o.id, d.rule, d.ts, d.ts <= o.ts AS before FROM o JOIN disc d
+           ON d.user_pseudo_id IS NOT DISTINCT FROM o.user_pseudo_id AND d.sid = o.sid),
+sets AS (
+  SELECT DISTINCT 'journey' AS model, o.id, a.disco_action FROM o JOIN attributed a
+    ON a.user_pseudo_id IS NOT DISTINCT FROM o.user_pseudo_id AND a.sid = o.sid
+      AND a.ts = o.ts AND a.funnel_action = '6.purchase'
+  UNION ALL SELECT 'first_touch', id, {_sql_list(JOURNEY_LABELS.discovery)}[arg_min(rule, (ts, rule))] FROM used GROUP BY id
+  UNION ALL SELECT 'last_touch', id, {_sql_list(JOURNEY_LABELS.discovery)}[arg_max(rule, (ts, rule))] FROM used WHERE before GROUP BY id
+  UNION ALL SELECT DISTINCT 'linear', id, {_sql_list(JOURNEY_LABELS.discovery)}[rule] FROM used WHERE before),
+credit AS (
+  SELECT m.model, coalesce(s.disco_action, 'navigation') AS disco_action, coalesce(o.revenue, 0.0) AS revenue,
+    1.0 / count(*) OVER (PARTITION BY m.model, o.id) AS share
+  FROM o CROSS JOIN (SELECT unnest(['journey', 'first_touch', 'last_touch', 'linear']) AS model) m
+  LEFT JOIN sets s ON s.id = o.id AND s.model = m.model)
+SELECT model, disco_action, sum(share)::DOUBLE AS orders, sum(revenue * share)::DOUBLE AS revenue,
+  (sum(revenue * share) / nullif(sum(sum(revenue * share)) OVER (PARTITION BY model), 0))::DOUBLE AS revenue_share
+FROM credit GROUP BY model, disco_action"""
+
+PURCHASE_TIME_CURVE_SQL = _SESSION_ROWS + f""",
+{DISCOVERY_CTE},
+s AS (SELECT user_pseudo_id, sid, min(ts) AS first_ts, max(ts) AS last_ts, min(ts) FILTER (WHERE event_name = 'purchase') AS bought
+      FROM e WHERE sid IS NOT NULL GROUP BY ALL),
+t AS (SELECT coalesce({_sql_list(JOURNEY_LABELS.discovery)}[(
+          SELECT d.rule FROM disc d WHERE d.user_pseudo_id IS NOT DISTINCT FROM s.user_pseudo_id AND d.sid = s.sid
+          ORDER BY d.ts, d.rule LIMIT 1)], 'navigation') AS disco_action,
+        ((coalesce(bought, last_ts) - first_ts) // 1000000)::BIGINT AS seconds, bought IS NOT NULL AS buys FROM s),
+c AS (SELECT disco_action, seconds, count(*) FILTER (WHERE buys) AS purchases,
+        (SELECT count(*) FROM t o WHERE o.disco_action = t.disco_action AND o.seconds >= t.seconds) AS at_risk
+      FROM t GROUP BY disco_action, seconds HAVING count(*) FILTER (WHERE buys) > 0)
+SELECT disco_action, seconds, at_risk, purchases,
+  product(1 - purchases / at_risk) OVER (PARTITION BY disco_action ORDER BY seconds) AS not_bought
+FROM c"""
+
+ROLLING_REACH_SQL = ATTRIBUTE_ACTIONS_SQL.replace("WITH ", "WITH j AS (WITH ", 1) + """),
+d AS (SELECT DISTINCT hit_time::DATE AS day, disco_action, funnel_action, user_pseudo_id FROM j WHERE user_pseudo_id IS NOT NULL),
+ends AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS end_day FROM d)
+SELECT end_day, span_days, disco_action, funnel_action, count(DISTINCT user_pseudo_id) AS browsers
+FROM ends CROSS JOIN (SELECT unnest([1, 7, 28])::INTEGER AS span_days) s
+JOIN d ON d.day <= end_day AND d.day > end_day - span_days
+GROUP BY ALL"""
+
+CURATED_EVENTS_SQL = "WITH " + _MERGED + """,
+good AS (
+  SELECT DISTINCT * FROM merged
+  WHERE event_timestamp IS NOT NULL AND coalesce(event_name, '') <> ''
+    AND coalesce(regexp_full_match(table_suffix, '[0-9]{8}'), false)
+    AND coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id')), 0) < 2),
+firsts AS (
+  SELECT ecommerce.transaction_id AS id, min(event_timestamp) AS first_ts FROM good
+  WHERE event_name = 'purchase' AND ecommerce.transaction_id <> '(not set)' GROUP BY 1)
+SELECT event_date, make_timestamp(event_timestamp) AS hit_time, event_name, user_pseudo_id,
+  list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS session_id,
+  list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
+  device.category AS device_category, ecommerce.transaction_id AS transaction_id,
+  ecommerce.purchase_revenue AS revenue, coalesce(len(items), 0) AS item_count
+FROM good LEFT JOIN firsts ON event_name = 'purchase' AND ecommerce.transaction_id = id
+WHERE first_ts IS NULL OR event_timestamp = first_ts"""
+
 CO_VIEWED_ITEMS_SQL = _SESSION_ROWS + """,
 v AS (SELECT DISTINCT user_pseudo_id, sid, unnest(items).item_id AS item_id FROM e
       WHERE event_name = 'view_item' AND sid IS NOT NULL),

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import actions as A
+from clickpath.operators import alerts as AL
 from clickpath.operators import attribution as AT
+from clickpath.operators import credit as CR
+from clickpath.operators import curation as CU
 from clickpath.operators import events as EV
 from clickpath.operators import graph as GR
 from clickpath.operators import models as MO
@@ -23,7 +26,9 @@ from clickpath.operators import journey as J
 from clickpath.operators import approx as AP
 from clickpath.operators import commerce as CO
 from clickpath.operators import quality as Q_
+from clickpath.operators import reach as RE
 from clickpath.operators import reports as R
+from clickpath.operators import search as SH
 from clickpath.operators import sessions as SE
 from clickpath.rules import DEFAULT_END, DEFAULT_START, DEFAULT_RULES
 from clickpath.sources.events import dedupe_events as dedupe
@@ -34,10 +39,11 @@ from clickpath.sources.events import (
     read_promotions,
     restrict_shard_dates,
 )
+from clickpath.plans.publish import publish_tables
 from clickpath.plans.refresh import refresh_journey
 from clickpath.session import stage_table, stream_checkpoint_root
 from clickpath.streaming import jobs as ST
-from clickpath.sources.tables import commit_properties, read_table, replace_table, table_location
+from clickpath.sources.tables import commit_properties, read_table, replace_parts, replace_table, table_location
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -195,6 +201,24 @@ def linear_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     return AT.linear_credit(purchases, A.discovery_rows(events))
 
 
+def attribution_model_comparison(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Orders and revenue that each discovery method earns under four attribution models."""
+    orders = stage_table(CR.orders_by_place(events_in_range(spark, data_dir, start, end)), "orders")
+    return CR.model_comparison(orders, *_funnel_and_discovery(spark, data_dir, start, end))
+
+
+def shapley_attribution(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Conversions credited to discovery methods by what each adds to the others."""
+    events = events_in_range(spark, data_dir, start, end)
+    return CR.shapley_attribution(events, A.discovery_rows(events))
+
+
+def purchase_time_curve(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Share of sessions that have not bought yet, by time and first discovery method."""
+    events = events_in_range(spark, data_dir, start, end)
+    return CR.purchase_time_curve(events, A.discovery_rows(events))
+
+
 # Journey and Sankey ----------------------------------------------------------
 
 
@@ -224,33 +248,42 @@ def journey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=
 
 
 def _journey_source(spark, data_dir, start, end) -> dict:
-    """What a journey is built from: the export, the shard range, and each shard's row count and content."""
-    events = events_in_range(spark, data_dir, start, end)
-    # As JSON, since a hash of columns skips NULLs and so cannot tell which column holds a value.
-    content = F.xxhash64(F.to_json(F.struct(*J.core_columns(DEFAULT_RULES))))
-    shards = (
-        events.select("table_suffix", content.cast("decimal(20,0)").alias("content"))
-        .groupBy("table_suffix")
-        .agg(F.count(F.lit(1)), F.sum("content").cast("string"))  # a sum, so that equal rows do not cancel out
-        .orderBy("table_suffix")
-        .collect()  # one row per day
-    )
-    return {"export": table_path(data_dir, "web_events"), "start": start, "end": end, "shards": [list(s) for s in shards]}
+    """What a journey is built from: the shard range and the export's files, by path, size and time of change.
 
+    This lists the files and opens none. A shard that is exported again is another file.
+    """
+    path = table_path(data_dir, "web_events")
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(path)
+    known = files.select("length", F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("file"))
+    n, size, mark = known.agg(F.count(F.lit(1)), F.sum("length"), F.sum("file").cast("string")).first()
+    return {"export": path, "start": start, "end": end, "files": [n, size, mark]}
 
-def stored_journey(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
-    """The stored journey table; built first where it is missing or the export's shards have changed."""
+
+def _current_journey(spark, data_dir, start, end):
+    """The stored journey table if it still belongs to the export and the range, else None."""
     target = table_location(spark, "journey_grouped")
-    if commit_properties(spark, target) == _journey_source(spark, data_dir, start, end):
-        return read_table(spark, target)
-    return journey_table(spark, data_dir, start, end)
+    current = commit_properties(spark, target) == _journey_source(spark, data_dir, start, end)
+    return read_table(spark, target) if current else None
+
+
+def stored_journey(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """The stored journey table; built first where it is missing or the export's files have changed."""
+    current = _current_journey(spark, data_dir, start, end)
+    return journey_table(spark, data_dir, start, end) if current is None else current
 
 
 def sankey_table(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, target=None):
-    """Build the Sankey edge table, store it (atomic replace) and return the stored rows."""
+    """Build the Sankey edge table, store it (atomic replace) and return the stored rows.
+
+    The stored journey table is rolled up where it is current; else the events are attributed.
+    """
     name = None if target else "sankey_grouped"
     target = target or table_location(spark, name)
-    rows = J.sankey_rows(events_in_range(spark, data_dir, start, end))
+    current = _current_journey(spark, data_dir, start, end)
+    if current is None:
+        rows = J.sankey_rows(events_in_range(spark, data_dir, start, end))
+    else:
+        rows = J.sankey_of_journey(current)
     replace_table(rows, target, {"start": start, "end": end}, name)
     return read_table(spark, target)
 
@@ -320,6 +353,17 @@ def category_funnel_report(spark, data_dir):
     return R.category_funnel_report(stored_journey(spark, data_dir), products(spark, data_dir))
 
 
+def channel_funnel_report(spark, data_dir):
+    """Sessions at each journey stage by traffic channel and campaign for every discovery method."""
+    return R.channel_funnel_report(stored_journey(spark, data_dir))
+
+
+def publish_reporting_tables(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Publish the journey, its Sankey edges and all reports as named tables for a reporting tool."""
+    source = _journey_source(spark, data_dir, start, end)
+    return publish_tables(journey(spark, data_dir, start, end), products(spark, data_dir), source)
+
+
 # Data quality ---------------------------------------------------------------
 
 
@@ -337,6 +381,26 @@ def validate_events(spark, data_dir, clean_target=None, quarantine_target=None):
     return read_table(spark, quarantine_target)
 
 
+def curated_events(spark, data_dir, days=None, clean_target=None, quarantine_target=None):
+    """Both exports as one clean, flat event table stored by day; failing rows and re-sent orders are set aside.
+
+    With `days` (event dates, yyyyMMdd) only those days of both stored tables are replaced. Returns the clean table.
+    """
+    clean_target = clean_target or table_location(spark, "events_curated")
+    quarantine_target = quarantine_target or table_location(spark, "events_curated_quarantine")
+    raw = merge_intraday_events(spark, data_dir)
+    wanted = raw if days is None else raw.where(CU.day_part(F.col("event_date")).isin(days))
+    checked = stage_table(CU.mark_resent_orders(CU.checked_rows(wanted), CU.first_sendings(raw)), "checked-events")
+    for rows, target in ((CU.quarantined_rows(checked), quarantine_target), (CU.clean_rows(checked), clean_target)):
+        replace_parts(rows.repartitionByRange("part", "hit_time"), target, days, {"source": data_dir})
+    return read_table(spark, clean_target)
+
+
+def collection_alerts(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Days on which a kind of event stopped arriving or dropped sharply."""
+    return AL.collection_alerts(events_in_range(spark, data_dir, start, end), start)
+
+
 def data_quality_audit(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Collection gaps per daily shard: missing sessions, items, skus and unanchored actions."""
     return Q_.data_quality_audit(events_in_range(spark, data_dir, start, end))
@@ -426,6 +490,11 @@ def search_term_report(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     return SE.search_term_report(events_in_range(spark, data_dir, start, end))
 
 
+def search_term_products(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Products viewed and bought after each site search."""
+    return SH.search_term_products(events_in_range(spark, data_dir, start, end))
+
+
 def cart_abandonment(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Sessions with a basket add but no purchase, per device class."""
     return SE.cart_abandonment(events_in_range(spark, data_dir, start, end))
@@ -459,6 +528,16 @@ def transaction_revenue_daily(spark, data_dir):
     return CO.transaction_revenue_daily(all_events(spark, data_dir))
 
 
+def basket_composition(spark, data_dir):
+    """Lines, distinct items and units of each order."""
+    return CO.basket_composition(all_events(spark, data_dir))
+
+
+def open_baskets(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Products that browsers still have in their basket since their last purchase."""
+    return CO.open_baskets(events_in_range(spark, data_dir, start, end), products(spark, data_dir))
+
+
 def browser_value_rfm(spark, data_dir, as_of="2021-01-31"):
     """Recency, frequency and monetary value of each buying browser's orders."""
     return CO.browser_value_rfm(all_events(spark, data_dir), as_of)
@@ -487,6 +566,13 @@ def approx_daily_browsers(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END)
     return AP.approx_daily_browsers(events_in_range(spark, data_dir, start, end))
 
 
+def rolling_reach(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, spans=(1, 7, 28), target=None):
+    """Distinct browsers per discovery method and stage over spans of days, from stored daily sketches."""
+    target = target or table_location(spark, "daily_reach")
+    replace_parts(RE.daily_reach(attribute_actions(spark, data_dir, start, end)), target)
+    return RE.rolling_reach(read_table(spark, target), spans)
+
+
 def approx_session_duration_quantiles(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Median, 90th and 99th percentile session duration per device class."""
     return AP.approx_session_duration_quantiles(events_in_range(spark, data_dir, start, end))

@@ -30,6 +30,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -70,17 +71,37 @@ def replace_table(
     `name` is given the session catalog shows the new version under that name
     (see `take_names`). Returns the data path of the new version.
     """
-    version = _new_version()
-    data_path = f"{location.rstrip('/')}/data/v_{version}"
-    df.write.mode("errorifexists").parquet(data_path)
-    with take_names(df.sparkSession, {name: data_path} if name else {}):
-        _commit(df.sparkSession, location, version, data_path, properties or {})
-    return data_path
+    written = write_version(df, location)
+    with take_names(df.sparkSession, {name: written.data_path} if name else {}):
+        commit(df.sparkSession, written, properties or {})
+    return written.data_path
+
+
+class Version(NamedTuple):
+    """A complete data set of the table at `location`, current once it is committed."""
+
+    location: str
+    version: str
+    data_path: str
+
+
+def write_version(df: DataFrame, location: str) -> Version:
+    """Write `df` as a new version that nobody reads yet."""
+    location, version = location.rstrip("/"), _new_version()
+    written = Version(location, version, f"{location}/data/v_{version}")
+    df.write.mode("errorifexists").parquet(written.data_path)
+    return written
+
+
+def read_version(spark: SparkSession, written: Version) -> DataFrame:
+    """The rows of a version, committed or not."""
+    return spark.read.parquet(written.data_path)
 
 
-def _commit(spark: SparkSession, location: str, version: str, data_path: str, properties: dict) -> None:
-    row = Row(version, data_path, datetime.now(timezone.utc), json.dumps(properties))
-    spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_commits")
+def commit(spark: SparkSession, written: Version, properties: dict) -> None:
+    """Make a written version the current one."""
+    row = Row(written.version, written.data_path, datetime.now(timezone.utc), json.dumps(properties))
+    spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{written.location}/_commits")
 
 
 def replace_parts(
@@ -112,7 +133,7 @@ def replace_parts(
     if unexpected:
         raise ValueError(f"rows outside the parts to replace: {sorted(unexpected)[:5]}")
     schema = df.drop("part").schema.json()
-    _commit(spark, location, version, data, {**(properties or {}), "parts": parts, "schema": schema})
+    commit(spark, Version(location.rstrip("/"), version, data), {**(properties or {}), "parts": parts, "schema": schema})
     return version
 
 
@@ -176,21 +197,21 @@ def read_table(
     spark: SparkSession, location: str, parts: list[str] | None = None, version: str | None = None
 ) -> DataFrame:
     """The current version of the table at `location`, or an earlier one; of a table in parts, only `parts` if given."""
-    commit = current_commit(spark, location, version)
-    if commit is None:
+    found = current_commit(spark, location, version)
+    if found is None:
         raise FileNotFoundError(f"no committed table at {location}")
-    properties = json.loads(commit.properties or "{}")
+    properties = json.loads(found.properties or "{}")
     if "parts" not in properties:
-        return spark.read.parquet(commit.data_path)
+        return spark.read.parquet(found.data_path)
     schema = T.StructType.fromJson(json.loads(properties["schema"]))
     held = {p: v for p, v in properties["parts"].items() if parts is None or p in set(parts)}
     if not held:
         return spark.createDataFrame([], schema)
-    paths = [f"{commit.data_path}/version={v}/part={p}" for p, v in sorted(held.items())]
+    paths = [f"{found.data_path}/version={v}/part={p}" for p, v in sorted(held.items())]
     return spark.read.schema(schema).parquet(*paths)
 
 
 def commit_properties(spark: SparkSession, location: str, version: str | None = None) -> dict:
     """Properties recorded with the current version, or an earlier one ({} when there is none)."""
-    commit = current_commit(spark, location, version)
-    return json.loads(commit.properties) if commit is not None and commit.properties else {}
+    found = current_commit(spark, location, version)
+    return json.loads(found.properties) if found is not None and found.properties else {}

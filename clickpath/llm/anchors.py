@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickpath.llm.textblocks import mix
 
@@ -85,6 +86,25 @@ def _neighbours(key: str):
     return run
 
 
+# Slots of the bitmap that keeps texts out of a join: 8 MB in all, whatever the size of the corpus.
+SLOTS = 1 << 26
+
+
+def keep_likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id may be among `ids`; none of those that are is missing.
+
+    A bitmap of hashed ids is broadcast, so texts that a join with `ids` would drop need not be shuffled for it.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bitmap = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")
+    )
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return docs.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket").where(marked).select(docs.columns)
+
+
 def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows that are `known` to repeat or whose `key` (a long, never NULL) occurs more than once.
 

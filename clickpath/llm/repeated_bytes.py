@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.anchors import repeated_rows, spread_repeats, window_anchors
+from clickpath.llm.anchors import keep_likely, repeated_rows, spread_repeats, window_anchors
 from clickpath.llm.textblocks import mix, prefix_hashes, substring_hashes, text_blocks
 from clickpath.session import stage_table
 
@@ -262,8 +262,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = repeated_rows(plain.mapInArrow(_anchors(length), "anchor long, known boolean, doc_id long, place int"), "anchor")
     # A document's places are fewer than its bytes. Later copies of a whole text go without a search.
     places = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    places = places.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")
-    candidates = stage_table(plain.join(places, "doc_id"), "texts-with-repeats")
+    places = stage_table(places.join(first.select(F.col("first_id").alias("doc_id")), "doc_id"), "repeated-places")
+    candidates = stage_table(keep_likely(plain, places).join(places, "doc_id"), "texts-with-repeats")
     suffixes = candidates.mapInArrow(_suffixes(length), "anchor long, doc_id long, start int, before int, text binary")
     hits = (
         suffixes.repartition("anchor").sortWithinPartitions("anchor", "doc_id")

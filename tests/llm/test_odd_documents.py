@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from clickpath.llm import (
-    backoff, decontaminate, exact, licenses, near_duplicates, packing, phrases, quality, repeated_bytes, sharding,
+    anchors, backoff, decontaminate, exact, licenses, near_duplicates, packing, phrases, quality, repeated_bytes, sharding,
 )
 
 _random = random.Random(5)
@@ -274,3 +274,11 @@ def test_backoff_looks_at_two_words_before(spark):
     for i, text in enumerate(asked, start=len(learned)):
         tokens = ["<", "<", *text.split(), ">"]
         assert scores[i] == pytest.approx(sum(math.log10(chance(tuple(tokens[j - 2 : j]), tokens[j])) for j in range(2, len(tokens))))
+
+
+def test_bitmap_keeps_every_wanted_document(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id as doc_id", "'t' as text")
+    wanted = docs.where("doc_id % 7 = 0").select("doc_id")
+    kept = anchors.keep_likely(docs, wanted)
+    assert kept.columns == docs.columns and kept.join(wanted, "doc_id").count() == wanted.count()
+    assert kept.count() < wanted.count() + 10

@@ -58,7 +58,12 @@ def _anchors(length: int):
 
 
 def _suffixes(length: int):
-    """The text around each repeated anchor: all windows that picked it."""
+    """The text around each repeated anchor: all windows that picked it.
+
+    Where an earlier document of the same block has the same text there, all these windows are known to
+    repeat. Such a row goes anywhere and without its text, so a passage that many documents share
+    costs one row with text per block.
+    """
 
     def run(batches):
         for batch in batches:
@@ -69,6 +74,14 @@ def _suffixes(length: int):
                 keep = np.isin(place, wanted)
                 anchor, place, first, last, document = (v[keep] for v in (anchor, place, first, last, document))
                 size = last + length - first
+                doc_id = batch.column("doc_id").to_numpy()[document + block.first]
+                whole = substring_hashes(prefix_hashes(block.data), first, last + length)
+                kind, of = np.unique(_surroundings(anchor, whole, size, place - first), return_inverse=True)
+                earliest = np.full(len(kind), np.iinfo(np.int64).max)
+                np.minimum.at(earliest, of, doc_id)
+                known = np.where(doc_id > earliest[of], size - length + 1, 0)
+                anchor = np.where(known > 0, mix(whole + mix(np.arange(len(of), dtype=np.uint64))).view(np.int64), anchor)
+                size = np.where(known > 0, 0, size)
                 offsets = np.concatenate([[0], np.cumsum(size)])
                 data = block.data[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], size)]
                 text = pa.Array.from_buffers(
@@ -77,17 +90,23 @@ def _suffixes(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchor),
-                        batch.column("doc_id").take(pa.array(document + block.first)),
+                        pa.array(doc_id),
                         pa.array((first - block.offsets[document]).astype(np.int32)),
                         pa.array((place - first).astype(np.int32)),
+                        pa.array(known.astype(np.int32)),
                         text,
                     ],
-                    names=["anchor", "doc_id", "start", "before", "text"],
+                    names=["anchor", "doc_id", "start", "before", "known", "text"],
                 )
 
     return run
 
 
+def _surroundings(anchor: np.ndarray, text: np.ndarray, size: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One key for an anchor, the hash and size of the text around it, and the bytes before it."""
+    return mix(anchor.view(np.uint64) + mix(text + (size * 64 + before).astype(np.uint64)))
+
+
 class Suffixes:
     """Suffixes of one byte array, compared over their first `length` bytes."""
 
@@ -166,6 +185,14 @@ def _later_copies(length: int):
     def run(batches):
         seen = None  # rows of the anchor at hand that brought something new
         for batch in batches:
+            known = batch.column("known").to_numpy()
+            told = np.flatnonzero(known)
+            if len(told):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(told)), batch.column("start").take(pa.array(told)), pa.array((1 << known[told].astype(np.int64)) - 1)],
+                    names=["doc_id", "start", "windows"],
+                )
+                batch = batch.filter(pa.array(known == 0))
             if not batch.num_rows:
                 continue
             old = 0
@@ -178,27 +205,29 @@ def _later_copies(length: int):
             size = np.diff(block.offsets)
             # Rows with the same surroundings are sorted once; rows ascend by doc_id within an anchor.
             whole = substring_hashes(prefix_hashes(block.data), block.offsets[:-1], block.offsets[1:])
-            keys = np.stack([anchor.view(np.uint64), whole, (size * 64 + before).astype(np.uint64)], axis=1)
-            keys = np.ascontiguousarray(keys).view([("", np.uint64)] * 3).ravel()
-            _, distinct, of = np.unique(keys, return_index=True, return_inverse=True)
+            _, distinct, of = np.unique(_surroundings(anchor, whole, size, before), return_index=True, return_inverse=True)
             count = size[distinct] - length + 1
-            row = np.repeat(distinct, count)
-            inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            # Windows can only be equal if they hold the anchor at the same place.
-            place = before[row] - inside
-            sorting = np.lexsort((doc_id[row], place, anchor[row]))
-            row, inside, place = row[sorting], inside[sorting], place[sorting]
-            group = np.cumsum(np.append(True, (anchor[row][1:] != anchor[row][:-1]) | (place[1:] != place[:-1]))) - 1
-            suffixes = Suffixes(block.data, block.offsets[row] + inside, length)
-            order = suffixes.sort(group)
-            kind = suffixes.classes(order, group)
-            heads = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
-            earliest = np.empty(len(row), dtype=np.int64)
-            earliest[order] = np.minimum.reduceat(doc_id[row[order]], heads)[kind]
-            # Back to every row: its windows' earliest documents, those of its distinct surroundings.
-            table = np.full((len(distinct), int(count.max())), np.iinfo(np.int64).max)
-            table[_rank(distinct, row), inside] = earliest
-            later = table[of] < doc_id[:, None]
+            # Where an anchor has the same surroundings everywhere, the first row has the earliest document.
+            earliest_of = np.where(np.arange(count.max()) < count[:, None], doc_id[distinct][:, None], np.iinfo(np.int64).max)
+            number = np.cumsum(np.append(False, anchor[1:] != anchor[:-1]))[distinct]
+            several = np.flatnonzero(np.bincount(number)[number] > 1)
+            if len(several):
+                at = np.repeat(several, count[several])
+                inside = np.arange(len(at)) - np.repeat(np.cumsum(count[several]) - count[several], count[several])
+                row = distinct[at]
+                # Windows can only be equal if they hold the anchor at the same place.
+                place = before[row] - inside
+                group = number[at] * 128 + place + 64
+                sorting = np.argsort(group, kind="stable")
+                at, row, inside, group = at[sorting], row[sorting], inside[sorting], group[sorting]
+                suffixes = Suffixes(block.data, block.offsets[row] + inside, length)
+                order = suffixes.sort(group)
+                kind = suffixes.classes(order, group)
+                heads = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
+                earliest = np.empty(len(row), dtype=np.int64)
+                earliest[order] = np.minimum.reduceat(doc_id[row[order]], heads)[kind]
+                earliest_of[at, inside] = earliest
+            later = earliest_of[of] < doc_id[:, None]
             bits = (later.astype(np.uint64) << np.arange(later.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
             hit = np.flatnonzero(bits[old:]) + old
             yield pa.RecordBatch.from_arrays(
@@ -211,13 +240,6 @@ def _later_copies(length: int):
     return run
 
 
-def _rank(distinct: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Position in `distinct` of each of `rows`."""
-    rank = np.empty(int(distinct.max()) + 1, dtype=np.int64)
-    rank[distinct] = np.arange(len(distinct))
-    return rank[rows]
-
-
 def _cut(length: int):
     def run(batches):
         for batch in batches:
@@ -264,7 +286,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     places = stage_table(places.join(first.select(F.col("first_id").alias("doc_id")), "doc_id"), "repeated-places")
     candidates = stage_table(keep_likely(plain, places).join(places, "doc_id"), "texts-with-repeats")
-    suffixes = candidates.mapInArrow(_suffixes(length), "anchor long, doc_id long, start int, before int, text binary")
+    suffixes = candidates.mapInArrow(_suffixes(length), "anchor long, doc_id long, start int, before int, known int, text binary")
     hits = (
         suffixes.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(_later_copies(length), "doc_id long, start int, windows long")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.anchors import keep_likely, repeated_rows, spread_repeats, window_anchors
+from clickpath.llm.steps import finished_step
 from clickpath.llm.textblocks import mix, prefix_hashes, substring_hashes, text_blocks
 from clickpath.session import stage_table
 
@@ -281,19 +282,27 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "text-digests",
     )
     first = stage_table(texts.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "distinct-texts")
-    anchors = repeated_rows(plain.mapInArrow(_anchors(length), "anchor long, known boolean, doc_id long, place int"), "anchor")
-    # A document's places are fewer than its bytes. Later copies of a whole text go without a search.
-    places = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    places = stage_table(places.join(first.select(F.col("first_id").alias("doc_id")), "doc_id"), "repeated-places")
-    candidates = stage_table(keep_likely(plain, places).join(places, "doc_id"), "texts-with-repeats")
-    suffixes = candidates.mapInArrow(_suffixes(length), "anchor long, doc_id long, start int, before int, known int, text binary")
-    hits = (
-        suffixes.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_later_copies(length), "doc_id long, start int, windows long")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("hits"))
-    )
-    shortened = stage_table(
-        candidates.select("doc_id", "text").join(hits, "doc_id")
+
+    def repeated_places() -> DataFrame:
+        anchors = repeated_rows(plain.mapInArrow(_anchors(length), "anchor long, known boolean, doc_id long, place int"), "anchor")
+        # A document's places are fewer than its bytes. Later copies of a whole text go without a search.
+        places = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        return places.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")
+
+    def repeated_windows() -> DataFrame:
+        suffixes = candidates.mapInArrow(
+            _suffixes(length), "anchor long, doc_id long, start int, before int, known int, text binary"
+        )
+        hits = suffixes.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
+            _later_copies(length), "doc_id long, start int, windows long"
+        )
+        return hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("hits"))
+
+    places = finished_step(repeated_places, "repeated-places")
+    candidates = finished_step(lambda: keep_likely(plain, places).join(places, "doc_id"), "texts-with-repeats")
+    hits = finished_step(repeated_windows, "repeated-windows")
+    shortened = finished_step(
+        lambda: candidates.select("doc_id", "text").join(hits, "doc_id")
         .mapInArrow(_cut(length), "doc_id long, n_removed long, n_spans long, kept binary"),
         "shortened",
     )

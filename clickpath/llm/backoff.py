@@ -16,6 +16,7 @@ word sequence of any frequency costs one entry per block. Two exchanges are made
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +26,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.llm.steps import finished_step
 from clickpath.llm.textblocks import mix, text_blocks, words
 from clickpath.session import stage_table
 
-MODEL_BLOCK_BYTES = 16 << 20
+MODEL_BLOCK_BYTES = 8 << 20
 # Keys meet in this many buckets per block of text, so a bucket stays a few MB.
 BLOCKS_PER_BUCKET = 2
 # Words in the longest sequences counted.
@@ -188,12 +190,11 @@ def _totals(kind: str, width: int):
     return run
 
 
-def corpus_totals(sent: DataFrame, kind: str, width: int, name: str) -> DataFrame:
+def corpus_totals(sent: Callable[[], DataFrame], kind: str, width: int, name: str) -> DataFrame:
     """Totals over the corpus for rows (bucket, block, keys, values), returned to each block."""
-    answer = sent.groupBy("bucket").applyInPandas(
+    return finished_step(lambda: sent().groupBy("bucket").applyInPandas(
         _totals(kind, width), "block long, bucket int, totals binary, owned binary, shared binary, stats array<long>"
-    )
-    return stage_table(answer, name)
+    ), name)
 
 
 def _answers(totals: DataFrame, name: str) -> DataFrame:
@@ -272,12 +273,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         counts = [(g.keys, np.bincount(g.of[learned], minlength=len(g.keys)).astype("<u4")) for g in block.grams()]
         return _sent(counts, row["block"], buckets)
 
-    counted = corpus_totals(coded.mapInArrow(_rows(send_counts), SENT), "<u4", 1, "counts")
+    counted = corpus_totals(lambda: coded.mapInArrow(_rows(send_counts), SENT), "<u4", 1, "counts")
     stats = _stats(counted, buckets)
     tokens, distinct, *_ = stats[0]
     floor = tokens + SMOOTHING * (distinct + 1)
     ratios = [discounts(s[2:]) for s in stats]
-    joined = coded.join(_answers(counted, "counts"), "block")
+
+    def joined() -> DataFrame:
+        return coded.join(_answers(counted, "counts"), "block")
 
     def weigh(row, grams):
         """Counts of all levels, and for each level of histories: times seen, masses of this block's own, shared ones, and the chance of what was seen."""
@@ -301,7 +304,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         sent = [(g.keys[shared], masses[shared]) for g, (_, masses, shared, _) in zip(grams, histories, strict=False)]
         return _sent(sent, row["block"], buckets)
 
-    weighed = corpus_totals(joined.mapInArrow(_rows(send_histories), SENT), "<f8", 2, "history-masses")
+    weighed = corpus_totals(lambda: joined().mapInArrow(_rows(send_histories), SENT), "<f8", 2, "history-masses")
 
     def score(row):
         block = Block.read(row)
@@ -325,7 +328,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
         )
 
-    scored = joined.join(_answers(weighed, "histories"), "block", "left").mapInArrow(
+    scored = joined().join(_answers(weighed, "histories"), "block", "left").mapInArrow(
         _rows(score), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

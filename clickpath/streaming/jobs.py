@@ -14,7 +14,7 @@ import time
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -24,6 +24,7 @@ from clickpath.plans.refresh import add_events
 from clickpath.rules import DEFAULT_RULES, SANKEY_LABELS, Rules
 from clickpath.sources.schema import WEB_EVENTS
 from clickpath.sources.tables import commit_properties, current_commit, read_table, replace_table
+from clickpath.streaming import live
 
 LATENESS_DAYS = 4
 
@@ -107,18 +108,19 @@ def hourly_funnel(
 ) -> DataFrame:
     """Funnel-stage events per UTC hour; a window is stored once, when it is final.
 
-    Files may arrive in any order, so no row is judged by the order it is read in:
+    A job that keeps running (`trigger_once=False`) is that of `streaming.live`. For a replay, files may arrive in any order, so no row is judged by the order it is read in:
     every micro-batch stores its own hourly counts under its batch number, and `close_hourly_windows` adds
     them up once the available shards are read.
     """
 
+    if not trigger_once:
+        return live.hourly_funnel(event_stream(spark, events_path), f"{output}/closed", checkpoint, lateness_days)
+
     def store(batch: DataFrame, number: int) -> None:
         _store_batch(_hourly(hourly_stage_counts(batch)), f"{output}/parts", number)
 
     writer = event_stream(spark, events_path).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-    query = _run(writer, trigger_once)
-    if not trigger_once:
-        return query
+    _run(writer, trigger_once)
     return close_hourly_windows(spark, output, lateness_days)
 
 
@@ -186,30 +188,35 @@ _SESSION_PARTS = (
 )
 
 
-def session_parts(events: DataFrame, purchase_event: str = "purchase") -> DataFrame:
-    """Mergeable per-session aggregates of a batch of events."""
+def session_rows(events: DataFrame) -> DataFrame:
+    """What the session aggregates read of every event with a session id."""
     keys = F.col("event_params.key")
     strings = F.col("event_params.value.string_value")
     engaged = F.exists(F.arrays_zip(keys.alias("k"), strings.alias("v")),
                        lambda p: (p["k"] == "session_engaged") & (p["v"] == "1"))
+    return events.select(
+        "user_pseudo_id", session_id().alias("session_id"), "event_timestamp", "event_name",
+        engaged.alias("engaged"), F.col("ecommerce.purchase_revenue").alias("revenue"),
+    ).where(F.col("session_id").isNotNull())
+
+
+def session_aggregates(purchase_event: str = "purchase") -> list[Column]:
+    """Aggregates of which those of a whole session follow from those of its parts."""
     is_purchase = F.col("event_name") == purchase_event
-    return (
-        events.select(
-            "user_pseudo_id", session_id().alias("session_id"), "event_timestamp", "event_name",
-            engaged.alias("engaged"), F.col("ecommerce.purchase_revenue").alias("revenue"),
-        )
-        .where(F.col("session_id").isNotNull())
-        .groupBy("user_pseudo_id", "session_id")
-        .agg(
-            F.min("event_timestamp").alias("first_ts"),
-            F.max("event_timestamp").alias("last_ts"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("event_name") == "page_view").alias("page_views"),
-            F.coalesce(F.bool_or("engaged"), F.lit(False)).alias("engaged"),
-            F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, F.col("revenue"))).alias("revenue"),
-        )
-    )
+    return [
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_name") == "page_view").alias("page_views"),
+        F.coalesce(F.bool_or("engaged"), F.lit(False)).alias("engaged"),
+        F.count_if(is_purchase).alias("purchases"),
+        F.sum(F.when(is_purchase, F.col("revenue"))).alias("revenue"),
+    ]
+
+
+def session_parts(events: DataFrame, purchase_event: str = "purchase") -> DataFrame:
+    """Mergeable per-session aggregates of a batch of events."""
+    return session_rows(events).groupBy("user_pseudo_id", "session_id").agg(*session_aggregates(purchase_event))
 
 
 def merge_session_parts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -275,7 +282,12 @@ def session_rollup(
     Each micro-batch is reduced to per-session aggregates and merged into the
     stored table, which is replaced atomically with the batch id recorded; a
     batch replayed after a restart finds its id already stored and is skipped.
+    A job that keeps running (`trigger_once=False`) is that of `streaming.live`, which
+    stores a session when it is closed.
     """
+    events = event_stream(spark, events_path).where(F.col("table_suffix").between(start, end))
+    if not trigger_once:
+        return live.session_pieces(events, target, checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state = commit_properties(spark, target)
@@ -286,11 +298,8 @@ def session_rollup(
             parts = merge_session_parts(read_table(spark, target), parts)
         replace_table(parts, target, {"batch_id": batch_id})
 
-    events = event_stream(spark, events_path).where(F.col("table_suffix").between(start, end))
     writer = events.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    query = _run(writer, trigger_once)
-    if not trigger_once:
-        return query
+    _run(writer, trigger_once)
     if current_commit(spark, target) is None:
         return present_sessions(spark.createDataFrame([], _SESSION_PARTS))
     return present_sessions(read_table(spark, target))

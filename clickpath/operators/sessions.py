@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from clickpath.functions.joins import join_null_safe
 from clickpath.functions.params import event_param, page_path, session_id
 from clickpath.operators.actions import funnel_stage, label_of
-from clickpath.operators.ordered import ordered_scan
 from clickpath.rules import DEFAULT_RULES, SANKEY_LABELS, Rules
+from clickpath.session import materialize
 
 SESSION = ["user_pseudo_id", "session_id"]
 GAP_MICROS = 30 * 60 * 1_000_000
@@ -69,33 +69,43 @@ def session_summary(events: DataFrame, purchase_event: str = "purchase") -> Data
     )
 
 
+def with_session_start(rows: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
+    """Add start_ts, when the browser's session at hand began, to rows of user_pseudo_id and ts (neither NULL).
+
+    Rows are cut into slices by (browser, time), so a browser with much of the data is spread over many
+    tasks, and are sorted and written once. Within a slice all but the start of its first session is
+    known. That follows from one summary row per slice and browser: its first and last time and the last
+    start inside.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.repartitionByRange(slices, "user_pseudo_id", "ts").withColumn("slice", F.spark_partition_id())
+    inside = Window.partitionBy("slice", "user_pseudo_id").orderBy("ts")
+    starts = sliced.withColumn("start", F.when(F.col("ts") - F.lag("ts").over(inside) > gap_micros, F.col("ts")))
+    # The window includes rows of the same time, which therefore share a session whatever their order.
+    local = materialize(starts.withColumn("start", F.max("start").over(inside)))
+
+    earlier = Window.partitionBy("user_pseudo_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = local.groupBy("slice", "user_pseudo_id").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.max("start").alias("inner")
+    )
+    before = F.max("last").over(earlier)
+    heads = ends.withColumn("head", F.when(before.isNull() | (F.col("first") - before > gap_micros), F.col("first")))
+    carried = F.max(F.coalesce("inner", "head")).over(earlier)
+    heads = heads.select("slice", "user_pseudo_id", F.coalesce("head", carried).alias("head"))
+    return local.join(heads, ["slice", "user_pseudo_id"]).withColumn("start_ts", F.coalesce("start", "head")).drop("slice", "start", "head")
+
+
 def gap_sessionization(events: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
     """Sessions rebuilt from inactivity gaps per browser.
 
     A row opens a new session when it is the browser's first or comes more
-    than `gap_micros` after the previous row; equal times never split. The
-    previous time and the running session start both come from the skew-safe
-    ordered scan, so the monitoring agent's rows are spread over many tasks.
-    Rows without a timestamp cannot be placed in time and are left out.
+    than `gap_micros` after the previous row; equal times never split. Rows
+    without a timestamp cannot be placed in time and are left out.
     """
     rows = with_session(events, F.col("event_timestamp").alias("ts")).where(
         F.col("user_pseudo_id").isNotNull() & F.col("ts").isNotNull()
     )
-    with_prev = ordered_scan(
-        rows, by=["user_pseudo_id"], order=[F.col("ts").asc()], previous_max={"prev_ts": "ts"}
-    )
-    opens = with_prev.withColumn(
-        "open_ts",
-        F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_micros), F.col("ts")),
-    )
-    # Among rows at one instant the opening row sorts first, so the others join its session.
-    started = ordered_scan(
-        opens,
-        by=["user_pseudo_id"],
-        order=[F.col("ts").asc(), F.col("open_ts").asc_nulls_last()],
-        running_max={"start_ts": "open_ts"},
-    )
-    g = started.groupBy("user_pseudo_id", "start_ts").agg(
+    g = with_session_start(rows, gap_micros).groupBy("user_pseudo_id", "start_ts").agg(
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("session_id").alias("supplied_ids"),

@@ -491,7 +491,7 @@ x AS (SELECT sid, user_pseudo_id, ecommerce.transaction_id AS transaction_id,
         len(items) AS n_items, unnest(items) AS it
       FROM e WHERE event_name = 'purchase')
 SELECT sid AS session_id, user_pseudo_id, transaction_id, it.item_id AS sku, it.quantity AS quantity,
-  order_revenue * CASE WHEN total_weight > 0 THEN coalesce(it.price * it.quantity, 0.0) / total_weight
+  order_revenue * CASE WHEN total_weight <> 0 THEN coalesce(it.price * it.quantity, 0.0) / total_weight
                        ELSE 1.0 / n_items END AS item_revenue
 FROM x"""
 

@@ -50,3 +50,19 @@ def test_hot_key_is_split(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, ts long")
     assert ordered_scan(df, by=["k"], order=[F.col("ts")], row_number="rn").count() == 0
+
+
+def test_sessions_by_gap_across_slices(spark):
+    from clickpath.operators.sessions import with_session_start
+
+    random = __import__("random").Random(4)
+    rows = [(f"u{int(random.random() ** 3 * 5)}", random.randrange(0, 4000)) for _ in range(3000)]
+    expected, last, start = {}, {}, {}
+    for user, ts in sorted(rows):
+        if user not in last or ts - last[user] > 3:
+            start[user] = ts
+        last[user] = ts
+        expected[user, ts] = start[user]
+    df = spark.createDataFrame(rows, "user_pseudo_id string, ts long")
+    found = with_session_start(df, 3).collect()
+    assert len(found) == 3000 and all(expected[r.user_pseudo_id, r.ts] == r.start_ts for r in found)

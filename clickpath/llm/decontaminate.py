@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from clickpath.llm.textblocks import mix, text_blocks, words
 from clickpath.session import stage_table
 
-# Word places each seed looks at; eight words within at most twelve.
+# Word places each seed looks at. Whatever words of a passage of up to 22 words are changed, one of them fits
+# between the changes as long as the passage still counts as an overlap.
 SEEDS = (
-    (0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 5, 6, 7, 9, 10), (0, 1, 2, 3, 4, 5, 6, 7),
-    (0, 1, 3, 4, 5, 6, 7, 9),  # fits where every sixth word differs
+    (0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 2, 4, 7, 8, 9), (0, 1, 2, 7, 10, 11, 12), (0, 1, 2, 4, 5, 8, 10),
+    (0, 3, 5, 6, 7, 8, 9), (0, 1, 2, 3, 4, 7, 11),
 )
-SPAN = 12
+SPAN = 13
 # Equal words in place that make an overlap, and how many of them each differing
 # word needs: at least four in five words of an overlap are equal.
 MIN_EQUAL, EQUAL_PER_CHANGE = 13, 4

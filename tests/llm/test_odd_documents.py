@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -114,6 +115,16 @@ def test_short_benchmark_item_with_a_changed_word(spark):
     assert [tuple(r) for r in decontaminate.find_benchmark_overlaps(docs, items).collect()] == [(1, 7, 1, 16, 15)]
 
 
+@pytest.mark.parametrize("length", range(13, 23))
+def test_a_seed_fits_wherever_words_are_changed(length):
+    """Every placement of changed words that leaves a passage an overlap: 13 equal words, four for each changed one."""
+    changes = min(length // 5, length - 13)
+    seeds = [sum(1 << (start + place) for place in seed) for seed in decontaminate.SEEDS for start in range(length - seed[-1])]
+    for places in combinations(range(1, length - 1), changes):
+        changed = sum(1 << place for place in places)
+        assert any(not seed & changed for seed in seeds), places
+
+
 @pytest.mark.parametrize("period", range(5, 14))
 def test_a_seed_fits_between_regular_changes(period):
     fits = [all((start + place) % period for place in seed) for seed in decontaminate.SEEDS for start in range(period)]

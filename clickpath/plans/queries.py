@@ -22,6 +22,7 @@ from clickpath.operators import curation as CU
 from clickpath.operators import events as EV
 from clickpath.operators import graph as GR
 from clickpath.operators import models as MO
+from clickpath.operators import patterns as PA
 from clickpath.operators import journey as J
 from clickpath.operators import approx as AP
 from clickpath.operators import commerce as CO
@@ -219,6 +220,11 @@ def purchase_time_curve(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
     return CR.purchase_time_curve(events, A.discovery_rows(events))
 
 
+def frequent_action_sequences(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END, least_percent=5):
+    """Sequences of actions, gaps allowed, that at least 5 % of the sessions share, and how many of those sessions buy."""
+    return PA.frequent_sequences(*_funnel_and_discovery(spark, data_dir, start, end), least_percent)
+
+
 # Journey and Sankey ----------------------------------------------------------
 
 

@@ -1,10 +1,11 @@
 """Remove passages that occur more than once, located with Aho-Corasick automata.
 
 1. Short phrases are picked from every text so that each window of `WINDOW` words
-   holds one (see `anchors`); phrases that occur twice or more are kept.
+   holds one (see `anchors`); documents learn which of theirs occur twice or more,
+   but not where.
 2. Every task compiles the repeated phrases of its documents into an automaton
-   over word numbers and streams the documents through it. Each place found
-   proposes the windows around it.
+   over word numbers and streams the documents through it. That finds every place
+   of every phrase, and each place proposes the windows around it.
 3. A proposed window is confirmed when its whole word sequence occurs again.
 
 Automata are compiled per block of documents, so their size is bounded and each
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.anchors import repeated_rows, spread_repeats, window_anchors
-from clickpath.llm.textblocks import text_blocks, window_hashes, words
+from clickpath.llm.textblocks import mix, text_blocks, window_hashes, words
 from clickpath.session import stage_table
 
 WINDOW = 35
@@ -57,15 +58,17 @@ def _phrases(window: int):
                 grams = window_hashes(found.hashes, PHRASE)
                 at, _, _ = window_anchors(grams, window - PHRASE + 1, _inside(found.first, len(found.hashes), window))
                 document = np.searchsorted(found.first, at, side="right") - 1
-                phrase, known = spread_repeats(grams[at])
+                to, known = spread_repeats(grams[at])
+                # A phrase that a document repeats is named once.
+                _, named = np.unique(mix(grams[at]) + mix(document.astype(np.uint64)), return_index=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(phrase.view(np.int64)),
-                        pa.array(known),
-                        batch.column("doc_id").take(pa.array(document + block.first)),
-                        pa.array((at - found.first[document]).astype(np.int32)),
+                        pa.array(to[named].view(np.int64)),
+                        pa.array(known[named]),
+                        batch.column("doc_id").take(pa.array(document[named] + block.first)),
+                        pa.array(grams[at[named]].view(np.int64)),
                     ],
-                    names=["phrase", "known", "doc_id", "place"],
+                    names=["to", "known", "doc_id", "phrase"],
                 )
 
     return run
@@ -79,10 +82,11 @@ def _proposed(window: int):
                 _, numbers = np.unique(found.hashes, return_inverse=True)
                 numbers = numbers.tolist()
                 automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-                for d in range(len(block)):
-                    for place in batch.column("places")[block.first + d].values.to_pylist():
-                        at = int(found.first[d]) + place
-                        automaton.add_word(tuple(numbers[at : at + PHRASE]))
+                # A phrase's words are read at one of its places; the automaton finds the others.
+                grams, example = np.unique(window_hashes(found.hashes, PHRASE), return_index=True)
+                phrases = np.unique(batch.column("phrases").slice(block.first, len(block)).flatten().to_numpy().view(np.uint64))
+                for at in example[np.searchsorted(grams, phrases)].tolist():
+                    automaton.add_word(tuple(numbers[at : at + PHRASE]))
                 automaton.make_automaton()
                 n = len(numbers)
                 marks = np.zeros(n + 1, dtype=np.int64)
@@ -145,11 +149,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     distinct = stage_table(
         texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct-texts"
     )
-    phrases = repeated_rows(plain.mapInArrow(_phrases(window), "phrase long, known boolean, doc_id long, place int"), "phrase")
-    # A document's places are fewer than its words.
-    places = phrases.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    places = places.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id")
-    candidates = stage_table(plain.join(places, "doc_id"), "texts-with-repeats")
+    repeated = repeated_rows(plain.mapInArrow(_phrases(window), "to long, known boolean, doc_id long, phrase long"), "to")
+    # A document's phrases are fewer than its words.
+    phrases = repeated.groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
+    phrases = phrases.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id")
+    candidates = stage_table(plain.join(phrases, "doc_id"), "texts-with-repeats")
     windows = repeated_rows(candidates.mapInArrow(_proposed(window), "window long, known boolean, doc_id long, start int"), "window")
     starts = windows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     shortened = candidates.select("doc_id", "text").join(starts, "doc_id").mapInArrow(

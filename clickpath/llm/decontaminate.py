@@ -28,8 +28,8 @@ SPAN = 13
 # Equal words in place that make an overlap, and how many of them each differing
 # word needs: at least four in five words of an overlap are equal.
 MIN_EQUAL, EQUAL_PER_CHANGE = 13, 4
-# The bitmap has 2**24 bits (2 MB).
-FILTER_BITS = 24
+# The bitmap has 2**26 bits (8 MB).
+FILTER_BITS = 26
 # Words kept on either side of a hit for the comparison.
 MARGIN = 64
 
@@ -171,14 +171,11 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "item_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_place")
     )
-    bytes_set = (
-        seeds.select(F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot"))
-        .groupBy(F.shiftright("slot", 3).cast("int").alias("byte"))
-        .agg(F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("bits"))
-        .toPandas()
-    )
+    slot = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1  # Spark numbers bitmap places from 1
+    slices = seeds.groupBy(F.bitmap_bucket_number(slot).alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
-    bits[bytes_set["byte"].to_numpy(dtype=np.int64)] = bytes_set["bits"].to_numpy(dtype=np.uint8)
+    for number, part in slices.collect():  # 4 KB each, 8 MB in all
+        bits[(number - 1) * len(part) : number * len(part)] = np.frombuffer(part, dtype=np.uint8)
     bitmap = spark.sparkContext.broadcast(bits)
 
     runs = stage_table(

@@ -792,3 +792,55 @@ n AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS sessions
 SELECT item_id, rank::INTEGER AS rank, other_item_id, sessions FROM (
   SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY sessions DESC, other_item_id) AS rank FROM n) x
 WHERE rank <= 10"""
+
+BROWSER_ORDERS_CTE = """p AS (SELECT user_pseudo_id, ecommerce.transaction_id AS tid, ts, ecommerce.purchase_revenue AS revenue
+      FROM e WHERE event_name = 'purchase'),
+o AS (SELECT tid, ts, max(user_pseudo_id) AS u, max(revenue) AS revenue FROM p
+      WHERE tid <> '(not set)' AND ts = (SELECT min(q.ts) FROM p q WHERE q.tid = p.tid) GROUP BY tid, ts
+      UNION ALL SELECT tid, ts, user_pseudo_id, revenue FROM p WHERE coalesce(tid, '(not set)') = '(not set)')"""
+
+ORDER_JOURNEYS_SQL = _SESSION_ROWS + f""", {DISCOVERY_CTE}, {BROWSER_ORDERS_CTE},
+k AS (SELECT DISTINCT u, ts AS t, coalesce((SELECT max(q.ts) FROM o q WHERE q.u = o.u AND q.ts < o.ts), 0) AS since
+      FROM o WHERE u IS NOT NULL),
+j AS (SELECT u, t, min(ts) AS started, count(DISTINCT sid) AS sessions
+      FROM k JOIN e ON e.user_pseudo_id = u AND ts <= t AND ts > since GROUP BY u, t),
+d AS (SELECT u, t, ts, rule, lag(rule) OVER (PARTITION BY u, t ORDER BY ts, rule) AS last
+      FROM k JOIN disc ON disc.user_pseudo_id = u AND ts <= t AND ts > since),
+w AS (SELECT u, t, string_agg({_sql_list(JOURNEY_LABELS.discovery)}[rule], ' > ' ORDER BY ts, rule) AS path
+      FROM d WHERE last IS DISTINCT FROM rule GROUP BY u, t)
+SELECT tid AS transaction_id, o.u AS user_pseudo_id, make_timestamp(o.ts) AS ordered_at, revenue,
+  make_timestamp(started) AS started, sessions, coalesce(path, 'navigation') AS path
+FROM o JOIN j ON j.u = o.u AND j.t = o.ts LEFT JOIN w ON w.u = o.u AND w.t = o.ts"""
+
+BROWSER_PROFILES_SQL = LAST_TOUCH_ATTRIBUTION_SQL.replace("\nSELECT f.", f""", {BROWSER_ORDERS_CTE},
+touched AS (SELECT f.""", 1) + """),
+m AS (SELECT user_pseudo_id, disco_action, count(*) AS n FROM touched GROUP BY ALL),
+v AS (SELECT user_pseudo_id, event_name, ts, unnest(items).item_id AS item_id FROM e WHERE event_name IN ('view_item', 'purchase')),
+c AS (SELECT user_pseudo_id, item_category, count(*) AS n FROM v JOIN products USING (item_id)
+      WHERE event_name = 'view_item' AND item_category <> '(not set)' GROUP BY ALL)
+SELECT user_pseudo_id, make_timestamp(min(ts)) AS first_seen, make_timestamp(max(ts)) AS last_seen, count(DISTINCT sid) AS sessions,
+  (SELECT count(*) FROM o WHERE u = e.user_pseudo_id) AS orders,
+  coalesce((SELECT sum(revenue) FROM o WHERE u = e.user_pseudo_id), 0.0) AS revenue,
+  (SELECT disco_action FROM m WHERE m.user_pseudo_id = e.user_pseudo_id ORDER BY n DESC, disco_action LIMIT 1) AS discovery_method,
+  (SELECT item_category FROM c WHERE c.user_pseudo_id = e.user_pseudo_id ORDER BY n DESC, item_category LIMIT 1) AS favourite_category,
+  (SELECT v.item_id FROM v JOIN products p USING (item_id) WHERE v.user_pseudo_id = e.user_pseudo_id AND event_name = 'view_item' AND is_active
+     AND NOT EXISTS (SELECT 1 FROM v b WHERE b.user_pseudo_id = v.user_pseudo_id AND b.event_name = 'purchase' AND b.item_id = v.item_id)
+   ORDER BY ts DESC, v.item_id LIMIT 1) AS reminder_item
+FROM e WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id"""
+
+REPAIRED_FUNNEL_ACTIONS_SQL = _SESSION_ROWS + f""",
+f AS (SELECT user_pseudo_id, sid, ts, {STAGE_CASE} AS stage, unnest(items) AS it FROM e),
+s AS (SELECT user_pseudo_id, ts, (
+        SELECT n.sid FROM e n WHERE n.user_pseudo_id = g.user_pseudo_id AND n.sid IS NOT NULL AND abs(n.ts - g.ts) <= 1800000000
+        ORDER BY abs(n.ts - g.ts), n.ts, n.sid DESC LIMIT 1) AS near
+      FROM (SELECT DISTINCT user_pseudo_id, ts FROM f WHERE sid IS NULL AND stage IS NOT NULL) g),
+named AS (SELECT item_name, min(item_id) AS id FROM products GROUP BY 1 HAVING count(*) = 1),
+folded AS (SELECT lower(item_id) AS low, min(item_id) AS id FROM products GROUP BY 1 HAVING count(*) = 1),
+r AS (SELECT f.*, CASE WHEN sid IS NULL THEN near END AS near, CASE
+        WHEN it.item_id IN (SELECT item_id FROM products) THEN NULL
+        WHEN coalesce(it.item_id, '(not set)') = '(not set)' THEN named.id ELSE folded.id END AS id
+      FROM f LEFT JOIN s ON s.user_pseudo_id = f.user_pseudo_id AND s.ts = f.ts
+      LEFT JOIN named ON named.item_name = it.item_name LEFT JOIN folded ON low = lower(it.item_id) WHERE stage IS NOT NULL)
+SELECT user_pseudo_id, coalesce(sid, near) AS session_id, make_timestamp(ts) AS hit_time,
+  {_sql_list(JOURNEY_LABELS.stages)}[stage] AS funnel_action, coalesce(id, it.item_id) AS sku,
+  near IS NOT NULL AS session_repaired, id IS NOT NULL AS sku_repaired FROM r"""

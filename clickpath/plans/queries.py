@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import actions as A
 from clickpath.operators import alerts as AL
 from clickpath.operators import attribution as AT
+from clickpath.operators import browsers as BR
 from clickpath.operators import credit as CR
 from clickpath.operators import curation as CU
 from clickpath.operators import events as EV
@@ -28,6 +29,7 @@ from clickpath.operators import approx as AP
 from clickpath.operators import commerce as CO
 from clickpath.operators import quality as Q_
 from clickpath.operators import reach as RE
+from clickpath.operators import repair as RP
 from clickpath.operators import reports as R
 from clickpath.operators import search as SH
 from clickpath.operators import sessions as SE
@@ -564,6 +566,25 @@ def frequently_bought_together(spark, data_dir, min_baskets=5):
     return CO.frequently_bought_together(all_events(spark, data_dir), min_baskets)
 
 
+# Browsers ------------------------------------------------------------------
+
+
+def order_journeys(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Each order with the discovery methods its browser used since its previous order, across sessions."""
+    return BR.order_journeys(events_in_range(spark, data_dir, start, end))
+
+
+def browser_profiles(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """One profile per browser: activity, orders, preferred method, favourite category, product to remind it of."""
+    credited = last_touch_attribution(spark, data_dir, start, end)
+    return BR.browser_profiles(events_in_range(spark, data_dir, start, end), products(spark, data_dir), credited)
+
+
+def repaired_funnel_actions(spark, data_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Funnel rows with lost session ids and product ids restored."""
+    return RP.repaired_funnel_actions(events_in_range(spark, data_dir, start, end), products(spark, data_dir))
+
+
 # Estimates -----------------------------------------------------------------
 
 

@@ -43,7 +43,7 @@ PHRASES = (
     Template("mit", "mit license", base=True),
 )
 
-# Opening words of widely used licence notices.
+# Widely used licence notices, by telling words of each.
 NOTICES = (
     Template("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
              ("apache license", "in compliance with the license")),
@@ -55,9 +55,37 @@ NOTICES = (
              ("redistribution and use in source and binary forms",)),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license",
              ("mozilla public license",)),
+    Template("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+             ("person or organization obtaining a copy",)),
+    Template("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license",
+             ("eclipse public license",)),
+    Template("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license",
+             ("gnu free documentation license",)),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+             ("copy modify and or distribute this software",)),
+    Template("ofl", "this font software is licensed under the sil open font license", ("open font license",)),
+    Template("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted",
+             ("without a written agreement",)),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", ("unencumbered software",)),
+    Template("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+             ("will the authors be held liable",)),
+    # Names that stand for a licence without its notice; every word counts.
+    Template("agpl", "gnu affero general public license"),
+    Template("artistic", "artistic license 2 0"),
+    Template("cc-by", "creative commons attribution 4 0 international"),
     Template("cc-by-nc", "cc by nc"),
-    Template("cc-by-sa", "cc by sa"),
+    Template("cc-by-nc", "creative commons attribution noncommercial"),
     Template("cc-by-nd", "cc by nd"),
+    Template("cc-by-nd", "creative commons attribution noderivatives"),
+    Template("cc-by-sa", "cc by sa"),
+    Template("cc-by-sa", "creative commons attribution sharealike"),
+    Template("cc0", "cc0 1 0"),
+    Template("cddl", "common development and distribution license"),
+    Template("eupl", "european union public licence"),
+    Template("lgpl", "gnu lesser general public license"),
+    Template("ms-pl", "microsoft public license"),
+    Template("odbl", "open database license"),
+    Template("psf", "python software foundation license"),
 )
 
 # Share of a notice's index weight that must stand in place; the rest may be edited.

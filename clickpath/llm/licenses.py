@@ -140,24 +140,21 @@ def _starts(words: Column, hits: Column, template: Template, weights: dict[str,
         F.filter(hits, lambda h: h["word"] == parts[anchor]), lambda h: h["at"] - F.lit(anchor)
     )
 
-    def stands(start: Column) -> Column:
-        def at(i: int) -> Column:
-            # get() is NULL outside the text, before its first word and after its last
-            return F.coalesce(F.get(words, start + F.lit(i)) == parts[i], F.lit(False))
+    # One literal array per template keeps the plan small, however many words its notices have.
+    weighed = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(weights[w]).alias("weight")) for w in parts])
+
+    def holds(start: Column, phrase: list[str], offset: int) -> Column:
+        at = start + F.lit(offset)
+        return F.when(at >= 0, F.slice(words, at + 1, len(phrase)) == F.array(*map(F.lit, phrase))).otherwise(False)
 
+    def stands(start: Column) -> Column:
         if template.base or not template.keys:
-            ok = at(0)
-            for i in range(1, len(parts)):
-                ok = ok & at(i)
-            return ok
-        rare = sorted(range(len(parts)), key=lambda i: -weights[parts[i]])
-        agreed = sum((F.when(at(i), weights[parts[i]]).otherwise(0.0) for i in rare), F.lit(0.0))
-        ok = agreed >= MIN_AGREEMENT * total
+            return holds(start, parts, 0)
+        # get() is NULL outside the text, before its first word and after its last
+        agreed = F.transform(weighed, lambda t, i: F.when(F.get(words, start + i) == t["word"], t["weight"]).otherwise(0.0))
+        ok = F.aggregate(agreed, F.lit(0.0), lambda x, y: x + y) >= MIN_AGREEMENT * total
         for phrase in template.keys:
-            key = phrase.split()
-            offset = _offset(parts, key)
-            for i in range(offset, offset + len(key)):
-                ok = ok & at(i)
+            ok = ok & holds(start, phrase.split(), _offset(parts, phrase.split()))
         return ok
 
     return F.filter(proposed, stands)

@@ -98,13 +98,18 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(folded, NOT_WORD), "")
 
 
+def _listed(words: list[str]) -> Column:
+    """Words without blanks as one array literal."""
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def word_weights(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, float]:
     """Inverse document frequency of each template word over all documents.
 
     The result has one entry per distinct template word, whatever the corpus size.
     """
     vocabulary = sorted({w for t in templates for w in t.text.split()})
-    wanted = F.array(*[F.lit(w) for w in vocabulary])
+    wanted = _listed(vocabulary)
     seen = F.array_intersect(text_words(F.col("text")), wanted)
     counts = docs.select(F.explode(F.concat(seen, F.array(F.lit("")))).alias("word")).groupBy("word").count().collect()
     found = {r["word"]: r["count"] for r in counts}
@@ -140,18 +145,18 @@ def _starts(words: Column, hits: Column, template: Template, weights: dict[str,
         F.filter(hits, lambda h: h["word"] == parts[anchor]), lambda h: h["at"] - F.lit(anchor)
     )
 
-    # One literal array per template keeps the plan small, however many words its notices have.
-    weighed = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(weights[w]).alias("weight")) for w in parts])
+    # One literal per template keeps the plan quick to build, however many words its notices have.
+    shares = _listed([repr(weights[w]) for w in parts]).cast("array<double>")
 
     def holds(start: Column, phrase: list[str], offset: int) -> Column:
         at = start + F.lit(offset)
-        return F.when(at >= 0, F.slice(words, at + 1, len(phrase)) == F.array(*map(F.lit, phrase))).otherwise(False)
+        return F.when(at >= 0, F.slice(words, at + 1, len(phrase)) == _listed(phrase)).otherwise(False)
 
     def stands(start: Column) -> Column:
         if template.base or not template.keys:
             return holds(start, parts, 0)
         # get() is NULL outside the text, before its first word and after its last
-        agreed = F.transform(weighed, lambda t, i: F.when(F.get(words, start + i) == t["word"], t["weight"]).otherwise(0.0))
+        agreed = F.transform(_listed(parts), lambda w, i: F.when(F.get(words, start + i) == w, F.get(shares, i)).otherwise(0.0))
         ok = F.aggregate(agreed, F.lit(0.0), lambda x, y: x + y) >= MIN_AGREEMENT * total
         for phrase in template.keys:
             ok = ok & holds(start, phrase.split(), _offset(parts, phrase.split()))

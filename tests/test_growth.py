@@ -33,3 +33,9 @@ def test_repeats_are_found_by_hash_and_confirmed_on_whole_rows(spark, monkeypatc
     assert _rows(EV.dedupe_events(events, events_df(spark, alike[1:]))) == [r for r in expected if r != tuple(events_df(spark, alike[1:]).first())]
     monkeypatch.setattr(EV, "MOST_REPEATED", 0)
     assert _rows(EV.dedupe_events(events)) == expected
+
+
+def test_journey_unfolds_items_after_all_joins(spark):
+    core = J.event_core(events_df(spark, golden_events()))
+    plan = _plan(J.journey_of_core(core, number_discoveries(J.core_discovery(core))))
+    assert plan.index("Generate explode") < plan.index("Join ")

@@ -39,3 +39,8 @@ def test_journey_unfolds_items_after_all_joins(spark):
     core = J.event_core(events_df(spark, golden_events()))
     plan = _plan(J.journey_of_core(core, number_discoveries(J.core_discovery(core))))
     assert plan.index("Generate explode") < plan.index("Join ")
+
+
+def test_propensity_trains_on_stored_features(spark, small_dir):
+    events = EV.read_event_shards(spark, os.path.join(small_dir, "web_events.parquet"))
+    assert all("session-features" in f for f in purchase_propensity(events).inputFiles())

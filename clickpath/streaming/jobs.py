@@ -1,10 +1,14 @@
 """Structured Streaming jobs over the event export.
 
-The export arrives as daily shard files; each job reads them as a file stream
-(one shard per micro-batch by default), keeps its progress in a checkpoint
-folder and can be stopped and restarted at any point. `trigger_once=True` runs
-the available shards and returns (Trigger.AvailableNow); otherwise the job
-keeps running and the caller owns the returned StreamingQuery.
+The export arrives as daily shard files; each job reads them as a file stream,
+keeps its progress in a checkpoint folder and can be stopped and restarted at
+any point. `trigger_once=True` runs the available shards and returns
+(Trigger.AvailableNow); otherwise the job keeps running, one shard per
+micro-batch, and the caller owns the returned StreamingQuery.
+
+A micro-batch of a replay is merged into what is stored so far. All new files
+are therefore one micro-batch there: with one each, a long backlog would compare
+with or rewrite the stored rows once per file.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from clickpath.functions.params import hit_time, session_id
 from clickpath.operators.actions import funnel_stage, label_of
 from clickpath.plans.refresh import add_events
 from clickpath.rules import DEFAULT_RULES, SANKEY_LABELS, Rules
+from clickpath.sources.events import dedupe_events
 from clickpath.sources.schema import WEB_EVENTS
 from clickpath.sources.tables import commit_properties, current_commit, read_table, replace_table
 from clickpath.streaming import live
@@ -36,14 +41,12 @@ def stream_path(path: str) -> str:
     return path
 
 
-def event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The event export as a stream, oldest files first, with the declared schema."""
-    return (
-        spark.readStream.schema(WEB_EVENTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(stream_path(path))
-    )
+def event_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The event export as a stream, oldest files first, with the declared schema; None takes all new files at once."""
+    reader = spark.readStream.schema(WEB_EVENTS).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_path(path))
 
 
 def _run(writer, trigger_once: bool):
@@ -119,7 +122,8 @@ def hourly_funnel(
     def store(batch: DataFrame, number: int) -> None:
         _store_batch(_hourly(hourly_stage_counts(batch)), f"{output}/parts", number)
 
-    writer = event_stream(spark, events_path).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    events = event_stream(spark, events_path, None)
+    writer = events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     _run(writer, trigger_once)
     return close_hourly_windows(spark, output, lateness_days)
 
@@ -163,17 +167,15 @@ def dedup_events(
     Repeats name the same shard, so a micro-batch is compared with the stored rows
     of its own shards only; there is no state that could expire.
     """
-    row = F.sha2(F.to_json(F.struct(*WEB_EVENTS.fieldNames())), 256)
-
     def store(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         stored = _stored_batches(session, output, WEB_EVENTS)
         shards = batch.select("table_suffix").distinct()  # one row per day in the batch
         earlier = stored.where(F.col("batch") != number).join(F.broadcast(shards), "table_suffix", "left_semi")
-        new = batch.dropDuplicates().withColumn("_row", row).join(earlier.select(row.alias("_row")), "_row", "left_anti")
-        _store_batch(new.select(*WEB_EVENTS.fieldNames()), output, number)
+        _store_batch(dedupe_events(batch, earlier.drop("batch")), output, number)
 
-    writer = event_stream(spark, events_path).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    events = event_stream(spark, events_path, None if trigger_once else 1)
+    writer = events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     query = _run(writer, trigger_once)
     if not trigger_once:
         return query

@@ -332,7 +332,7 @@ def journey_stream(
             add_events(batch, target, {"batch_id": batch_id}, rules)
 
     writer = (
-        event_stream(spark, events_path).where(F.col("table_suffix").between(start, end))
+        event_stream(spark, events_path, None if trigger_once else 1).where(F.col("table_suffix").between(start, end))
         .writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     )
     query = _run(writer, trigger_once)

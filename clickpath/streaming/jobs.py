@@ -287,7 +287,7 @@ def session_rollup(
     A job that keeps running (`trigger_once=False`) is that of `streaming.live`, which
     stores a session when it is closed.
     """
-    events = event_stream(spark, events_path).where(F.col("table_suffix").between(start, end))
+    events = event_stream(spark, events_path, None if trigger_once else 1).where(F.col("table_suffix").between(start, end))
     if not trigger_once:
         return live.session_pieces(events, target, checkpoint)
 
@@ -295,12 +295,12 @@ def session_rollup(
         state = commit_properties(spark, target)
         if state.get("batch_id", -1) >= batch_id:
             return
-        parts = session_parts(batch)
+        parts = batch.groupBy("user_pseudo_id", "session_id").agg(*session_aggregates())
         if current_commit(spark, target) is not None:
             parts = merge_session_parts(read_table(spark, target), parts)
         replace_table(parts, target, {"batch_id": batch_id})
 
-    writer = events.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = session_rows(events).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     _run(writer, trigger_once)
     if current_commit(spark, target) is None:
         return present_sessions(spark.createDataFrame([], _SESSION_PARTS))

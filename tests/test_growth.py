@@ -21,6 +21,26 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_replay_merges_all_new_files_at_once(spark, scratch_dir):
+    made_up, days = golden_events(), os.path.join(scratch_dir, "web_events")
+    later = [*made_up[:5], event("u1", 100, 9, "view_item", items=["Z"])]  # five repeats and a new row
+    for rows in (made_up[:9], made_up[9:]):
+        events_df(spark, rows).coalesce(1).write.mode("append").parquet(days)
+    place = {n: (f"{scratch_dir}/{n}", f"{scratch_dir}/{n}-progress") for n in ("rows", "sessions", "journey")}
+    for runs in (1, 2):
+        unique = jobs.dedup_events(spark, days, *place["rows"])
+        sessions = jobs.session_rollup(spark, days, *place["sessions"], *RANGE)
+        journey = jobs.journey_stream(spark, days, *place["journey"], *RANGE)
+        events = EV.read_event_shards(spark, days)
+        assert _rows(unique) == _rows(events.dropDuplicates())
+        assert _rows(sessions) == _rows(session_summary(events))
+        assert _rows(journey) == _rows(J.journey_rows(events))
+        for name in ("sessions", "journey"):
+            assert spark.read.parquet(f"{place[name][0]}/_commits").count() == runs
+        if runs == 1:
+            events_df(spark, later).coalesce(1).write.mode("append").parquet(days)
+
+
 def test_repeats_are_found_by_hash_and_confirmed_on_whole_rows(spark, monkeypatch):
     # NULLs do not change the hash, so the first two rows share one and differ all the same.
     alike = [event("u1", 1, 0, "view_item") | {"event_bundle_sequence_id": a, "event_server_timestamp_offset": b}

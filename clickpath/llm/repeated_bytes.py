@@ -2,16 +2,15 @@
 
 Only suffixes that can repeat are sorted: those whose window of `LENGTH` bytes
 picks an anchor (see `anchors`) that occurs twice. Suffixes with the same anchor
-meet in one sorted partition. There they are merge-sorted; two suffixes are
-compared through prefix sums of polynomial hashes: a binary search finds how far
-they agree, and the next byte decides. Neighbours that agree over the whole
-length form a class, confirmed byte by byte, and every member from a later
+meet in one sorted partition. There they are sorted by their first `LENGTH` bytes.
+Neighbours that agree in all of them form a class, and every member from a later
 document than the first is removed.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,76 +107,34 @@ def _surroundings(anchor: np.ndarray, text: np.ndarray, size: np.ndarray, before
     return mix(anchor.view(np.uint64) + mix(text + (size * 64 + before).astype(np.uint64)))
 
 
-class Suffixes:
-    """Suffixes of one byte array, compared over their first `length` bytes."""
-
-    def __init__(self, data: np.ndarray, starts: np.ndarray, length: int):
-        self.data, self.starts, self.length = data, starts, length
-        self.sums = prefix_hashes(data)
-
-    def _same(self, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return substring_hashes(self.sums, a, a + n) == substring_hashes(self.sums, b, b + n)
-
-    def common(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Length of the common prefix of suffixes i and j, by binary search over hashes."""
-        a, b = self.starts[i], self.starts[j]
-        low = np.where(self._same(a, b, np.full(len(a), self.length)), self.length, 0)
-        high = np.where(low == self.length, self.length, self.length - 1)
-        while True:
-            open_ = np.flatnonzero(low < high)
-            if not len(open_):
-                return low
-            middle = (low[open_] + high[open_] + 1) // 2
-            same = self._same(a[open_], b[open_], middle)
-            low[open_[same]] = middle[same]
-            high[open_[~same]] = middle[~same] - 1
-
-    def before(self, i: np.ndarray, j: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """Whether suffix i sorts before suffix j; equal ones do where `ties`."""
-        n = self.common(i, j)
-        last = np.minimum(n, self.length - 1)
-        return np.where(n == self.length, ties, self.data[self.starts[i] + last] < self.data[self.starts[j] + last])
-
-    def sort(self, group: np.ndarray) -> np.ndarray:
-        """Order of the suffixes within each group (`group` ascends), by merging runs of all groups at once."""
-        n = len(group)
-        order = np.arange(n)
-        new = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if n else np.zeros(0, dtype=np.int64)
-        size = np.diff(np.append(new, n))
-        begin, end = np.repeat(new, size), np.repeat(new + size, size)
-        run = 1
-        while len(size) and run < size.max():
-            at = np.flatnonzero(end - begin > run)
-            place = at - begin[at]
-            number = place // run
-            other = begin[at] + (number ^ 1) * run
-            low, high = np.minimum(other, end[at]), np.minimum(other + run, end[at])
-            floor = low.copy()
-            right = number % 2 == 1  # of equal suffixes those of the left run come first
-            while True:
-                open_ = np.flatnonzero(low < high)
-                if not len(open_):
-                    break
-                middle = (low[open_] + high[open_]) // 2
-                less = self.before(order[middle], order[at[open_]], right[open_])
-                low[open_[less]] = middle[less] + 1
-                high[open_[~less]] = middle[~less]
-            target = begin[at] + number // 2 * 2 * run + place % run + low - floor
-            order[target] = order[at].copy()
-            run *= 2
-        return order
-
-    def classes(self, order: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Class number of every sorted suffix; neighbours share one if all their bytes agree."""
-        same = np.zeros(len(order), dtype=bool)
-        if len(order) > 1:
-            same[1:] = (group[order[1:]] == group[order[:-1]]) & (self.common(order[1:], order[:-1]) == self.length)
-            check = np.flatnonzero(same)
-            span = np.arange(self.length)
-            for part in np.array_split(check, len(check) // 50_000 + 1):
-                a, b = self.starts[order[part]], self.starts[order[part - 1]]
-                same[part] = (self.data[a[:, None] + span] == self.data[b[:, None] + span]).all(axis=1)
-        return np.cumsum(~same) - 1
+def sorted_suffixes(data: np.ndarray, starts: np.ndarray, length: int, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of suffixes by group and their first `length` bytes, and the places in it where other bytes begin.
+
+    Eight bytes are compared at a time, as one big-endian number.
+    """
+    text = np.zeros((len(starts), -(-length // 8) * 8), dtype=np.uint8)
+    text[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
+    numbers = text.view(">u8").astype(np.uint64).T
+    order = np.lexsort((*numbers[::-1], group))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.diff(group[order]) != 0
+    for number in numbers:
+        new[1:] |= np.diff(number[order]) != 0
+    return order, np.flatnonzero(new)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], least: Callable[[], int]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `least()` rows, asked anew for each; the last one may have fewer."""
+    waiting, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            rows += batch.num_rows
+        if waiting and rows >= least():
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, rows = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
 def _later_copies(length: int):
@@ -185,7 +142,8 @@ def _later_copies(length: int):
 
     def run(batches):
         seen = None  # rows of the anchor at hand that brought something new
-        for batch in batches:
+        # They are sorted again with every batch, so a batch has as many rows: each is then sorted a few times only.
+        for batch in _gathered(batches, lambda: seen.num_rows if seen is not None else 0):
             known = batch.column("known").to_numpy()
             told = np.flatnonzero(known)
             if len(told):
@@ -212,22 +170,16 @@ def _later_copies(length: int):
             earliest_of = np.where(np.arange(count.max()) < count[:, None], doc_id[distinct][:, None], np.iinfo(np.int64).max)
             number = np.cumsum(np.append(False, anchor[1:] != anchor[:-1]))[distinct]
             several = np.flatnonzero(np.bincount(number)[number] > 1)
-            if len(several):
-                at = np.repeat(several, count[several])
-                inside = np.arange(len(at)) - np.repeat(np.cumsum(count[several]) - count[several], count[several])
-                row = distinct[at]
-                # Windows can only be equal if they hold the anchor at the same place.
-                place = before[row] - inside
-                group = number[at] * 128 + place + 64
-                sorting = np.argsort(group, kind="stable")
-                at, row, inside, group = at[sorting], row[sorting], inside[sorting], group[sorting]
-                suffixes = Suffixes(block.data, block.offsets[row] + inside, length)
-                order = suffixes.sort(group)
-                kind = suffixes.classes(order, group)
-                heads = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
-                earliest = np.empty(len(row), dtype=np.int64)
-                earliest[order] = np.minimum.reduceat(doc_id[row[order]], heads)[kind]
-                earliest_of[at, inside] = earliest
+            # Windows can only be equal if they hold the anchor at the same place.
+            for place in range(length - GRAM + 1) if len(several) else ():
+                inside = before[distinct[several]] - place
+                held = (inside >= 0) & (inside < count[several])
+                at, inside = several[held], inside[held]
+                if len(at):
+                    row = distinct[at]
+                    order, heads = sorted_suffixes(block.data, block.offsets[row] + inside, length, number[at])
+                    earliest = np.minimum.reduceat(doc_id[row[order]], heads)
+                    earliest_of[at[order], inside[order]] = np.repeat(earliest, np.diff(np.append(heads, len(order))))
             later = earliest_of[of] < doc_id[:, None]
             bits = (later.astype(np.uint64) << np.arange(later.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
             hit = np.flatnonzero(bits[old:]) + old

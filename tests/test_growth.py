@@ -3,7 +3,7 @@
 import os
 
 from clickpath.operators import journey as J
-from clickpath.operators.attribution import number_discoveries
+from clickpath.operators.attribution import credited_instants, number_discoveries
 from clickpath.operators.models import purchase_propensity
 from clickpath.operators.sessions import session_summary
 from clickpath.sources import events as EV
@@ -64,3 +64,30 @@ def test_journey_unfolds_items_after_all_joins(spark):
 def test_propensity_trains_on_stored_features(spark, small_dir):
     events = EV.read_event_shards(spark, os.path.join(small_dir, "web_events.parquet"))
     assert all("session-features" in f for f in purchase_propensity(events).inputFiles())
+
+
+def _executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scanned_rows_stay_where_they_are(spark):
+    actions = J.core_discovery(J.event_core(events_df(spark, golden_events())))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
+    try:
+        assert "SortMergeJoin" not in _executed(number_discoveries(actions))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_an_instant_has_one_row_with_all_its_rules(spark):
+    core = J.event_core(events_df(spark, golden_events()))
+    funnel, numbered = J.core_funnel_events(core), number_discoveries(J.core_discovery(core))
+    instants = credited_instants(funnel, numbered)
+    assert instants.count() == funnel.select("session_id", "ts").distinct().count()
+    assert instants.where("size(rules) = 0").count() == 0
+
+
+def test_journey_is_ordered_without_another_shuffle(spark):
+    plan = _executed(J.order_journey(J.journey_rows(events_df(spark, golden_events()))))
+    assert "Exchange" not in plan[: plan.index("Window")]

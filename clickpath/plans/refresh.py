@@ -6,8 +6,8 @@ browsers that share a session id share credit. Three tables keep what is needed
 follow this exactly without going back to the export:
 
 * `<target>`: the journey rows, in parts by the day of their session id;
-* `<target>/state`: one narrow row per event (see `event_core`) in the same parts,
-  discovery actions with their number;
+* `<target>/state`: the events that act and the dimensions of each session (see `compact_core`)
+  in the same parts, discovery actions with their number;
 * `<target>/browsers`: how many discovery actions each browser had after each run.
 
 A run numbers the new discovery actions together with those of the same browsers at
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.joins import join_null_safe
 from clickpath.operators.attribution import number_discoveries
-from clickpath.operators.journey import event_core, journey_of_core
+from clickpath.operators.journey import compact_core, event_core, journey_of_core
 from clickpath.rules import DEFAULT_RULES, Rules
 from clickpath.session import stage_table
 from clickpath.sources.events import read_event_shards
@@ -92,7 +92,7 @@ def add_events(events: DataFrame, target: str, properties: dict, rules: Rules =
     known = read_table(spark, browsers_at, version=done["browsers"]) if "browsers" in done else None
 
     part = session_part(F.col("session_id"), F.col("ts"))
-    new = stage_table(event_core(events, rules).where("session_id is not null or rule is not null"), "new-events")
+    new = compact_core(stage_table(event_core(events, rules), "new-events"))
     numbered, starts = renumbered_discoveries(new.where("rule is not null"), old, known)
     moved = numbered.where(F.col("old_rn").isNull() | (F.col("old_rn") != F.col("lvl_1_rn")))
     touched = [r.part for r in new.select(part.alias("part")).union(moved.select(part)).distinct().collect()]
@@ -106,7 +106,7 @@ def add_events(events: DataFrame, target: str, properties: dict, rules: Rules =
         again = F.col("rule").isNotNull() & (_instant() >= F.col("from_ts"))
         state = state.unionByName(held.where(~F.coalesce(again, F.lit(False))).drop("from_ts"))
     replaced = None if old is None else touched
-    state = _by_part(state.withColumn("part", part), "ts")
+    state = _by_part(state.withColumn("part", part))
     state_version = replace_parts(state, state_at, replaced, base=done.get("state"))
 
     totals = numbered.groupBy(*USER).agg(F.max("lvl_1_rn").alias("actions")).withColumn("part", F.lit(state_version[:13]))
@@ -117,17 +117,18 @@ def add_events(events: DataFrame, target: str, properties: dict, rules: Rules =
     journey = journey_of_core(core.drop("lvl_1_rn"), actions, rules)
     journey = journey.withColumn("part", session_part(F.col("session_id"), F.lit(0)))
     links = {"state": state_version, "browsers": browsers_version}
-    replace_parts(_by_part(journey, "hit_time"), target, replaced, {**properties, **links})
+    # A range of session ids lies in few parts, so the rows are written from where they are.
+    replace_parts(journey.sortWithinPartitions("part", "session_id", "hit_time"), target, replaced, {**properties, **links})
 
 
-def _by_part(rows: DataFrame, time: str) -> DataFrame:
+def _by_part(rows: DataFrame) -> DataFrame:
     """Rows sorted by part, session and time; a large part is cut into several files.
 
     They are written once before, since finding the cuts would otherwise compute them twice.
     """
     rows = stage_table(rows, "unsorted-parts")
     files = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["part", "session_id", time]
+    order = ["part", "session_id", "ts"]
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 

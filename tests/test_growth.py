@@ -6,7 +6,9 @@ from clickpath.operators import journey as J
 from clickpath.operators.attribution import credited_instants, number_discoveries
 from clickpath.operators.models import purchase_propensity
 from clickpath.operators.sessions import session_summary
+from clickpath.plans.refresh import refresh_journey
 from clickpath.sources import events as EV
+from clickpath.sources.tables import read_table
 from clickpath.streaming import jobs
 from tests.builders import event, events_df, golden_events
 
@@ -91,3 +93,13 @@ def test_an_instant_has_one_row_with_all_its_rules(spark):
 def test_journey_is_ordered_without_another_shuffle(spark):
     plan = _executed(J.order_journey(J.journey_rows(events_df(spark, golden_events()))))
     assert "Exchange" not in plan[: plan.index("Window")]
+
+
+def test_refresh_keeps_acting_events_and_one_row_per_session(spark, scratch_dir):
+    made_up, days = [*golden_events(), *[event("u1", 100, 50 + i, "page_view") for i in range(20)]], f"{scratch_dir}/web_events"
+    events_df(spark, made_up).write.parquet(days)
+    stored = refresh_journey(spark, days, f"{scratch_dir}/journey", "20210131")
+    events = EV.read_event_shards(spark, days)
+    assert _rows(stored) == _rows(J.journey_rows(events))
+    idle = read_table(spark, f"{scratch_dir}/journey/state").where("rule is null and stage is null")
+    assert idle.count() == idle.select("session_id").distinct().count() > 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,25 +27,41 @@ END_ID = 2
 # Pieces packed together in one task: a few MB.
 PARTITION_PIECES = 100_000
 EXCHANGES = 3
-# Token runs kept from block to block in a worker (about 100 bytes each).
+# Chunks kept with their ids from block to block in a worker (some 40 bytes each).
 KNOWN_CHUNKS = 1_000_000
 
 _tokenizers: dict = {}
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of runs of the given sizes, one run after the other."""
+    upto = np.cumsum(sizes)
+    return np.arange(upto[-1] if len(upto) else 0) + np.repeat(starts - (upto - sizes), sizes)
+
+
 class ChunkTokenizer:
     """Token ids of whole texts, encoding each distinct chunk once.
 
     The tokenizer splits a text before any single space that a non-blank follows,
     so the ids of a text are those of its chunks in order. Chunks start at such
     spaces; white space outside ASCII is never cut at.
+
+    Known chunks are sorted by hash; `begins` and `sizes` say where in `pool` the ids of each lie.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.spaced[i] = token.startswith("Ġ")  # how byte-level vocabularies write a space
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.begins = self.sizes = np.zeros(0, dtype=np.int64)
+        self.pool = np.zeros(0, dtype=np.uint32)
 
     def encode(self, block: Block) -> Iterator[np.ndarray]:
         """The ids of every document of the block."""
@@ -62,43 +78,44 @@ class ChunkTokenizer:
         hashes = substring_hashes(prefix_hashes(data), starts, ends) ^ (ends - starts).astype(np.uint64)
         distinct, where, of = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
-        runs = [self.known.get(h) for h in distinct.tolist()]
-        missing = [i for i, run in enumerate(runs) if run is None]
-        for i, ids in zip(missing, self._encode([data[starts[where[i]] : ends[where[i]]].tobytes() for i in missing]), strict=True):
-            runs[i] = self.known[int(distinct[i])] = ids
-        sizes = np.fromiter(map(len, runs), dtype=np.int64, count=len(runs))
-        pool = np.concatenate(runs) if runs else np.zeros(0, dtype=np.uint32)
-        begins = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-        lengths = sizes[of]
-        upto = np.concatenate([[0], np.cumsum(lengths)])
-        ids = pool[np.arange(upto[-1]) + np.repeat(begins[of] - upto[:-1], lengths)]
-        first = upto[np.searchsorted(starts, block.offsets)]
+            self._forget()
+        at = np.searchsorted(self.known, distinct)
+        new = at == np.searchsorted(self.known, distinct, side="right")
+        if new.any():
+            self._learn(data, starts[where[new]], ends[where[new]], distinct[new], at[new])
+            at = np.searchsorted(self.known, distinct)
+        lengths = self.sizes[at][of]
+        ids = self.pool[_runs(self.begins[at][of], lengths)]
+        first = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, block.offsets)]
         for d in range(len(block)):
             yield ids[first[d] : first[d + 1]]
 
-    def _encode(self, chunks: list[bytes]) -> list[np.ndarray]:
-        out: list[np.ndarray | None] = [None] * len(chunks)
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> None:
+        """Encode new chunks data[start:end], whose hashes belong before the places `at` of the known ones."""
         # Chunks with one space, at their start, are encoded together: a token that starts with a space begins the next chunk.
-        joined = [i for i, c in enumerate(chunks) if c[:1] == b" " and c.count(b" ") == 1]
-        for at in range(0, len(joined), 500):
-            part = joined[at : at + 500]
-            encoded = self.tokenizer.encode(b"".join(chunks[i] for i in part).decode(), add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype=np.uint32)
-            begins = self._spaced()[ids]
-            for i, run in zip(part, np.split(ids, np.flatnonzero(begins)[1:]), strict=True):
-                out[i] = run
-        alone = [i for i, run in enumerate(out) if run is None]
-        for i, encoded in zip(alone, self.tokenizer.encode_batch([chunks[i].decode() for i in alone], add_special_tokens=False), strict=True):
-            out[i] = np.array(encoded.ids, dtype=np.uint32)
-        return out
-
-    def _spaced(self) -> np.ndarray:
-        if not hasattr(self, "spaced"):
-            self.spaced = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
-            for token, i in self.tokenizer.get_vocab().items():
-                self.spaced[i] = token.startswith("Ġ")  # how byte-level vocabularies write a space
-        return self.spaced
+        spaces = np.concatenate([[0], np.cumsum(data == 32)])
+        together = (data[starts] == 32) & (spaces[ends] - spaces[starts] == 1)
+        joined, alone = np.flatnonzero(together), np.flatnonzero(~together)
+        text = data[_runs(starts[joined], (ends - starts)[joined])].tobytes()
+        upto = np.concatenate([[0], np.cumsum((ends - starts)[joined])])
+        cuts = [*upto[:-1:500].tolist(), len(text)]
+        ids = self._encoded(text[x:y] for x, y in zip(cuts, cuts[1:], strict=False))
+        pool = np.concatenate([np.zeros(0, dtype=np.uint32), *ids])
+        begins, sizes = np.empty_like(starts), np.empty_like(starts)
+        begins[joined] = np.flatnonzero(self.spaced[pool])
+        sizes[joined] = np.diff(begins[joined], append=len(pool))
+        ids = self._encoded(data[starts[i] : ends[i]].tobytes() for i in alone)
+        sizes[alone] = [len(run) for run in ids]
+        begins[alone] = len(pool) + np.cumsum(sizes[alone]) - sizes[alone]
+        self.known = np.insert(self.known, at, hashes)
+        self.begins = np.insert(self.begins, at, begins + len(self.pool))
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.pool = np.concatenate([self.pool, pool, *ids])
+
+    def _encoded(self, texts: Iterable[bytes]) -> list[np.ndarray]:
+        # Only ids are needed, so the tokenizer need not track where in the text each token lies.
+        encode = self.tokenizer.encode_batch_fast
+        return [np.array(encode([text.decode()], add_special_tokens=False)[0].ids, dtype=np.uint32) for text in texts]
 
 
 def _pieces(path: str, capacity: int):

@@ -30,24 +30,36 @@ SPAN = 13
 MIN_EQUAL, EQUAL_PER_CHANGE = 13, 4
 # The bitmap has 2**26 bits (8 MB).
 FILTER_BITS = 26
+# Documents are scanned in blocks of this size, since a scan holds several numbers per byte.
+SCAN_BYTES = 1 << 20
 # Words kept on either side of a hit for the comparison.
 MARGIN = 64
 
 
-def _seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seed hashes at every place of a run of words, and their places."""
+def _seed_hashes(hashes: np.ndarray, number: int) -> np.ndarray:
+    """Hash of one seed at every place of a run of words where it fits."""
+    n = max(0, len(hashes) - SEEDS[number][-1])
+    h = np.full(n, number, dtype=np.uint64)
+    for place in SEEDS[number]:
+        h = mix(h * np.uint64(0x9E3779B97F4A7C15) + hashes[place : place + n])
+    return h
+
+
+def _seeds(hashes: np.ndarray, bits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Seed hashes and their places in a run of words: all of them, or those that pass the bitmap `bits`.
+
+    One seed is hashed and tested at a time, so memory does not grow with their number.
+    """
     found, places = [], []
-    for number, seed in enumerate(SEEDS):
-        n = len(hashes) - seed[-1]
-        if n <= 0:
-            continue
-        h = np.full(n, number, dtype=np.uint64)
-        for place in seed:
-            h = mix(h * np.uint64(0x9E3779B97F4A7C15) + hashes[place : place + n])
+    for number in range(len(SEEDS)):
+        h = _seed_hashes(hashes, number)
+        at = np.arange(len(h))
+        if bits is not None:
+            slot = h & np.uint64((1 << FILTER_BITS) - 1)
+            at = np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
+            h = h[at]
         found.append(h)
-        places.append(np.arange(n))
-    if not found:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        places.append(at)
     return np.concatenate(found), np.concatenate(places)
 
 
@@ -82,13 +94,11 @@ def _document_runs(bitmap):
         for batch in batches:
             ids = batch.column("doc_id")
             rows = {"doc_id": [], "first_word": [], "seeds": [], "places": [], "words": []}
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), SCAN_BYTES):
                 found = words(block, lower=True)
-                seeds, places = _seeds(found.hashes)
-                slot = seeds & np.uint64((1 << FILTER_BITS) - 1)
-                passed = np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-                passed = passed[np.argsort(places[passed], kind="stable")]
-                at, seeds = places[passed], seeds[passed]
+                seeds, at = _seeds(found.hashes, bits)
+                order = np.argsort(at, kind="stable")
+                at, seeds = at[order], seeds[order]
                 document = np.searchsorted(found.first, at, side="right") - 1
                 cuts = np.flatnonzero((np.diff(at) > MARGIN) | (np.diff(document) > 0)) + 1
                 for hits in np.split(np.arange(len(at)), cuts) if len(at) else ():

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from clickpath.operators import journey as J
 from clickpath.operators.attribution import credited_instants, number_discoveries
 from clickpath.operators.models import purchase_propensity
@@ -95,6 +97,15 @@ def test_journey_is_ordered_without_another_shuffle(spark):
     assert "Exchange" not in plan[: plan.index("Window")]
 
 
+def test_a_larger_journey_is_cut_into_more_ranges(spark, monkeypatch):
+    events = events_df(spark, golden_events())
+    expected = _rows(J.journey_rows(events))
+    monkeypatch.setattr(J, "EVENTS_PER_RANGE", 5)
+    journey = J.journey_rows(events)
+    assert _rows(journey) == expected
+    assert journey.select(F.spark_partition_id()).distinct().count() > 2, "each range is sorted in memory, so it has to stay small"
+
+
 def test_refresh_keeps_acting_events_and_one_row_per_session(spark, scratch_dir):
     made_up, days = [*golden_events(), *[event("u1", 100, 50 + i, "page_view") for i in range(20)]], f"{scratch_dir}/web_events"
     events_df(spark, made_up).write.parquet(days)
